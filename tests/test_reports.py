@@ -14,10 +14,27 @@ JOBS = [
     "monthly_top_employee",
     "monthly_report",
     "monthly_report_all_months",
+    "month_index",
+    "customer_profile",
+    "best_customer_on_day",
+    "daily_best_customer",
+    "invoice_quantity",
+    "invoice_status",
+    "customer_lifecycle",
+    "lifecycle_counts_by_year",
+    "customer_purchase_gap",
+    "frequent_customers",
+    "top_product_per_day",
+    "revenue_rollup",
+    "revenue_cube",
+    "revenue_pivot_by_quarter",
+    "employee_monthly_ranking",
+    "revenue_by_origin",
+    "unsold_products",
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", JOBS)
 def test_report_matches_sql(spark, job, scale):
     folder = data_dir(scale)

@@ -9,6 +9,8 @@ current version intact and can simply be run again.
 
 The store root is the session setting ``shopflow.store.root`` when present,
 else ``spark.sql.warehouse.dir`` -- on a cluster both name shared storage.
+Tables live in the catalog namespace ``shopflow.store.namespace`` (default
+``shopflow``).
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ROOT_SETTING = "shopflow.store.root"
+NAMESPACE_SETTING = "shopflow.store.namespace"
 
 
 def _stamp() -> str:
@@ -47,9 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 class TableStore:
     """Catalog tables in one namespace, each backed by immutable version folders."""
 
-    def __init__(self, spark: SparkSession, namespace: str = "shopflow", root: str | None = None):
+    def __init__(self, spark: SparkSession, namespace: str | None = None, root: str | None = None):
         self.spark = spark
-        self.namespace = namespace
+        self.namespace = namespace or spark.conf.get(NAMESPACE_SETTING, "shopflow")
         self.root = (root or store_root(spark)).rstrip("/")
 
     # -- naming ---------------------------------------------------------------

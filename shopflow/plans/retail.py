@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.functions import sql_functions
 from shopflow.operators import reports
 from shopflow.sources.reader import Tables, read_table
 from shopflow.sources.store import TableStore
@@ -128,3 +129,13 @@ def revenue_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
 def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.unsold_products(t.products, t.invoice_lines)
+
+
+def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the SQL routines and use them: the customer profile written in SQL."""
+    t = Tables(spark, base_dir)
+    sql_functions.register(spark, t.invoice_lines, t.invoices, t.shoppers)
+    return spark.sql(
+        "SELECT customer_id, age_in_years(birth_date, registered_date) AS age, "
+        "weekday_of(birth_date) AS birth_weekday FROM current_customers"
+    )

@@ -55,8 +55,12 @@ class Tables:
         raise AttributeError(name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Read a table as a file stream with its declared schema."""
+        """Read a table as a file stream with its declared schema.
+
+        The path is a glob, so the table may be one file or a folder into
+        which new files land; each new file is picked up once.
+        """
         reader = self.spark.readStream.schema(TABLES[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(table_path(self.base_dir, name))
+        return reader.parquet(table_path(self.base_dir, name) + "*")

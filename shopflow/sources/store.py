@@ -25,7 +25,8 @@ ROOT_SETTING = "shopflow.store.root"
 NAMESPACE_SETTING = "shopflow.store.namespace"
 
 
-def _stamp() -> str:
+def version_stamp() -> str:
+    """A unique, time-ordered folder name for one version or run."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -60,16 +61,16 @@ class TableStore:
         return f"`{self.namespace}`.`{name}`"
 
     def new_version_path(self, name: str) -> str:
-        return f"{self.root}/{self.namespace}/{name}/v={_stamp()}"
+        return f"{self.root}/{self.namespace}/{name}/v={version_stamp()}"
 
     def scratch_path(self, name: str) -> str:
         """A fresh folder for intermediate data of one run (never reused)."""
-        return f"{self.root}/{self.namespace}/_work/{name}/{_stamp()}"
+        return f"{self.root}/{self.namespace}/_work/{name}/{version_stamp()}"
 
     # -- namespace ------------------------------------------------------------
     def ensure_namespace(self) -> None:
         if not self.spark.catalog.databaseExists(self.namespace):
-            location = f"{self.root}/{self.namespace}/_catalog/{_stamp()}"
+            location = f"{self.root}/{self.namespace}/_catalog/{version_stamp()}"
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'"
             )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Message texts printed by the original stored procedures and triggers.
+# Vietnamese status and stock notices; the texts must match exactly.
 MSG_NOT_RECORDED = "SLSP chưa được ghi nhận"
 MSG_BELOW = "có SLSP không đạt"
 MSG_HAS = "có "

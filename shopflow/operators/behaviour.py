@@ -29,7 +29,7 @@ def action_rates(
 ) -> DataFrame:
     """Per user, publishes per start and cancels per start.
 
-    With ``truncate`` (the original behaviour) the ratio is an integer
+    With ``truncate`` (the default) the ratio is an integer
     division, so 1 of 2 gives 0.0; otherwise the true fraction. Both are null
     for a user without starts. A null user_id is one group.
     """
@@ -189,7 +189,7 @@ def upgrade_rate(
 ) -> DataFrame:
     """Conversion from a feature to a purchase within ``within_days`` of joining.
 
-    Default (the original formula): the sum over users of feature uses times
+    Default: the sum over users of feature uses times
     qualifying purchases, divided by all users, so it can exceed 1.
     ``per_feature_user``: converters divided by users who used the feature.
     Both are rounded half up to 2 decimals.

@@ -98,7 +98,7 @@ def monthly_top_customer(
 ) -> DataFrame:
     """Per month, the customer with the greatest invoice value, with age in that year.
 
-    With ``weight_by_lines`` (the original behaviour) an invoice's total counts
+    With ``weight_by_lines`` (the default) an invoice's total counts
     once per line it has, and invoices without lines drop out; otherwise each
     invoice counts once. Null and unknown customers drop out; ties go to the
     smallest customer_id; a null score ranks lowest.
@@ -166,8 +166,8 @@ def monthly_report(
 ) -> DataFrame:
     """Revenue, top product, top customer and top employee of every month, side by side.
 
-    By default a month missing from any part is left out, as the original
-    cross join of one-row results does; ``keep_incomplete`` keeps every
+    By default a month missing from any part is left out;
+    ``keep_incomplete`` keeps every
     invoice month with nulls instead. The parts are one row per month, so
     joining them costs nothing next to computing them.
     """
@@ -334,7 +334,7 @@ def invoice_quantity(lines: DataFrame, invoice_id: int | None = None) -> DataFra
 
 
 def invoice_status(invoices: DataFrame, lines: DataFrame, threshold: int = 100) -> DataFrame:
-    """Label every invoice by its recorded units, with the original message text.
+    """Label every invoice by its recorded units, with its Vietnamese status message.
 
     'not_recorded' when units are null (no lines, or only null quantities),
     'below' under ``threshold``, else 'met'. Ids are padded on the right to 30

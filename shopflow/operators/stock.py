@@ -353,7 +353,7 @@ def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
 def stock_alerts(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """Restock alerts for refused lines and low-stock alerts for lines leaving too little.
 
-    The texts are the original notices: a restock notice names the shortfall,
+    The texts are the standard Vietnamese notices: a restock notice names the shortfall,
     the product and its country of origin (null when the origin is unknown);
     a low-stock notice names the product and the units left. Numbers are
     padded on the left to 10 characters and never cut.

@@ -147,10 +147,21 @@ def lines_after_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("_n"))
         .where(F.col("_n") > 0)
     )
-    expanded = counted.select(
-        *LINE_KEY, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
-    ).drop("_one")
-    return untouched.unionByName(expanded)
+    return untouched.unionByName(repeat_rows(counted, "_n").select(*LINE_KEY))
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = 4096) -> DataFrame:
+    """Each row repeated ``count`` times, generated in chunks of at most ``chunk`` rows.
+
+    A row repeated millions of times never becomes one huge array: it first
+    becomes ceil(count / chunk) chunk rows, and each chunk expands on its own.
+    """
+    n = F.col(count).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+    sizes = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    return sizes.withColumn(
+        "_one", F.explode(F.array_repeat(F.lit(True), F.col("_size").cast("int")))
+    ).drop("_chunk", "_size", "_one")
 
 
 def totals_on_line_change(

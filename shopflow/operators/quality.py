@@ -42,8 +42,11 @@ def validate_lines(lines: DataFrame, invoices: DataFrame, products: DataFrame) -
     cols = lines.columns
     known_inv = invoices.select("invoice_id", F.lit(True).alias("_inv")).distinct()
     known_prod = products.select("product_id", F.lit(True).alias("_prod")).distinct()
+    # The row id is taken straight from the scan, before any shuffle, so both
+    # uses of ``checked`` below see the same id on the same row.
     checked = (
-        lines.join(known_inv, "invoice_id", "left")
+        lines.withColumn("_id", F.monotonically_increasing_id())
+        .join(known_inv, "invoice_id", "left")
         .join(known_prod, "product_id", "left")
         .withColumn(
             "_reason",
@@ -51,7 +54,6 @@ def validate_lines(lines: DataFrame, invoices: DataFrame, products: DataFrame) -
             .when(F.col("_prod").isNull(), F.lit("unknown_product"))
             .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad_qty")),
         )
-        .withColumn("_id", F.monotonically_increasing_id())
         .select(*cols, "_reason", "_id")
     )
     firsts = (

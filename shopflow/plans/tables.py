@@ -6,6 +6,7 @@ Every change is written as a new table version (see
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,14 @@ def ingest_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the customer export into the customer dimension as a new version."""
-    store = TableStore(spark)
+    """Upsert the customer export into the customer dimension as a new version.
+
+    The dimension belongs to its source: it lives in a namespace named after
+    the source folder, so exports of different sources never merge together.
+    """
+    base = TableStore(spark).namespace
+    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    store = TableStore(spark, namespace=f"{base}_src_{digest}")
     current = store.table("customers") if store.exists("customers") else None
     merged = quality.merge_latest(current, Tables(spark, base_dir).shoppers)
     return store.write(merged, "customers")

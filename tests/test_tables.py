@@ -38,14 +38,33 @@ def test_table_job_matches_sql(spark, fresh_namespace, job, scale):
     assert_same(getattr(tables, job)(spark, folder), duck_for(folder), SQL[job])
 
 
-def test_merge_keeps_absent_ids_and_takes_newer_versions(spark, fresh_namespace):
-    store = TableStore(spark)
+def test_merge_is_idempotent_and_scoped_to_its_source(spark, fresh_namespace):
     shoppers = read_table(spark, data_dir("odd"), "shoppers")
     first = tables.merge_shoppers(spark, data_dir("odd"))
     n = first.count()
+    assert n == shoppers.select("customer_id").distinct().count()
+    other = tables.merge_shoppers(spark, data_dir("sf0.001"))
+    assert other.count() == read_table(spark, data_dir("sf0.001"), "shoppers").select("customer_id").distinct().count()
     again = tables.merge_shoppers(spark, data_dir("odd"))
-    assert again.count() == n
-    assert store.table("customers").count() == shoppers.select("customer_id").distinct().count()
+    assert again.count() == n and again.exceptAll(first).count() == 0
+
+
+def test_merge_keeps_absent_ids_and_takes_newer_versions(spark):
+    from shopflow.operators import quality
+    from shopflow.sources import schemas
+    import datetime as dt
+    # Made-up customer versions.
+    current = spark.createDataFrame([
+        ("K1", "Old One", dt.date(1990, 1, 1), dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)),
+        ("K2", "Keep Me", dt.date(1991, 1, 1), dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)),
+    ], schemas.SHOPPERS)
+    export = spark.createDataFrame([
+        ("K1", "New One", dt.date(1990, 1, 1), dt.date(2020, 1, 1), dt.datetime(2024, 6, 1)),
+        ("K1", "Stale", dt.date(1990, 1, 1), dt.date(2020, 1, 1), None),
+        ("K3", "Fresh", None, None, None),
+    ], schemas.SHOPPERS)
+    got = {r.customer_id: r.full_name for r in quality.merge_latest(current, export).collect()}
+    assert got == {"K1": "New One", "K2": "Keep Me", "K3": "Fresh"}
 
 
 def test_add_then_drop_restores_invoices(spark, fresh_namespace):

@@ -177,3 +177,29 @@ def totals_on_line_change(
         "invoice_id", F.coalesce(F.col("line_total"), F.lit(0)).cast("decimal(38,2)").alias("line_total")
     )
     return _revalue(invoices, new_totals)
+
+
+def price_change_impact(lines: DataFrame, products: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """How much the list-price value of all invoice lines moves with each product's latest price.
+
+    One row per catalogue product with a usable price change: old and new
+    price, the units on its lines (repeats counted, null quantities ignored)
+    and value_change = units x (new price - old price). Units are summed per
+    product before the join, so the join sees one row per product.
+    """
+    changed = current_prices(products, price_changes).where(F.col("price_changed_at").isNotNull())
+    old = products.select("product_id", F.col("price").alias("old_price"))
+    units = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("qty").cast("bigint").alias("units")
+    )
+    return (
+        changed.select("product_id", F.col("price").alias("new_price"))
+        .join(old, "product_id")
+        .join(units, "product_id", "left")
+        .select(
+            "product_id", "old_price", "new_price",
+            F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
+            (F.coalesce(F.col("units"), F.lit(0)) * (F.col("new_price") - F.col("old_price")))
+            .cast("decimal(38,2)").alias("value_change"),
+        )
+    )

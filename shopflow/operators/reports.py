@@ -458,3 +458,25 @@ def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue products on no invoice line; null codes on lines are ignored."""
     sold = lines.select("product_id").where(F.col("product_id").isNotNull())
     return products.join(sold, "product_id", "left_anti").select("product_id", "product_name")
+
+
+def monthly_customer_counts(invoices: DataFrame) -> DataFrame:
+    """Per month ('MM-yyyy'), distinct buying customers and how many bought for the first time.
+
+    Exact counts, next to the approximate ones: a customer is new in the
+    month of its first invoice. Null customers are left out. Customers are
+    reduced to one row per (customer, month) before anything else.
+    """
+    active = invoices.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", _month().alias("m")
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("m").alias("_first"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy("m")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("m") == F.col("_first")).alias("new_customers"),
+        )
+        .select(month_text("m").alias("month"), "customers", "new_customers")
+    )

@@ -139,3 +139,7 @@ def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
         "SELECT customer_id, age_in_years(birth_date, registered_date) AS age, "
         "weekday_of(birth_date) AS birth_weekday FROM current_customers"
     )
+
+
+def monthly_customer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_customer_counts(Tables(spark, base_dir).invoices)

@@ -136,3 +136,8 @@ def truncate_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     store = TableStore(spark)
     store.write(_opening(spark, base_dir), "stock")
     return store.truncate("stock")
+
+
+def price_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return maintenance.price_change_impact(t.invoice_lines, t.products, t.price_changes)

@@ -31,6 +31,7 @@ JOBS = [
     "employee_monthly_ranking",
     "revenue_by_origin",
     "unsold_products",
+    "monthly_customer_counts",
 ]
 
 

@@ -30,6 +30,7 @@ JOBS = [
     "shortage_by_origin",
     "low_stock_products",
     "truncate_stock",
+    "price_change_impact",
 ]
 
 

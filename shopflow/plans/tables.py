@@ -29,19 +29,32 @@ SALES_SCHEMA = T.StructType([
 ])
 
 
-def load_retail_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+# Tables joined on invoice_id in most reports; stored bucketed on it.
+BUCKETED_ON_INVOICE = ("invoices", "invoice_lines")
+
+
+def load_retail_tables(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Reset the retail namespace and load the five raw retail files unchanged.
 
     Each file's own schema must equal the declared one, else the load fails
-    before anything is written. Returns the row count of every loaded table.
+    before anything is written. Invoices and invoice lines are stored
+    bucketed on invoice_id (``buckets``, default the shuffle partition
+    count), so reports over the loaded tables (``CatalogTables(spark,
+    'retail')``) join them without shuffling either side. Returns the row
+    count of every loaded table.
     """
     for name in RETAIL_TABLES:
         read_table(spark, base_dir, name, strict=True)
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = TableStore(spark, namespace=RETAIL_NAMESPACE)
     store.reset_namespace()
     counts = []
     for name in RETAIL_TABLES:
-        loaded = store.write(read_table(spark, base_dir, name), name)
+        raw = read_table(spark, base_dir, name)
+        if name in BUCKETED_ON_INVOICE:
+            loaded = store.write_bucketed(raw, name, ["invoice_id"], n_buckets)
+        else:
+            loaded = store.write(raw, name)
         counts.append(loaded.groupBy().count().select(F.lit(name).alias("table_name"),
                                                       F.col("count").alias("rows")))
     return reduce(DataFrame.unionByName, counts)

@@ -64,3 +64,16 @@ class Tables:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(table_path(self.base_dir, name) + "*")
+
+
+class CatalogTables:
+    """The same access as :class:`Tables`, over tables loaded into a catalog namespace."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        self.spark = spark
+        self.namespace = namespace
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLES:
+            return self.spark.table(f"`{self.namespace}`.`{name}`")
+        raise AttributeError(name)

@@ -96,6 +96,19 @@ class TableStore:
             f"{self.namespace}.{name}", path=path, source="parquet", schema=schema
         )
 
+    def write_bucketed(self, df: DataFrame, name: str, columns: list[str], buckets: int) -> DataFrame:
+        """Write ``df`` as the newest version of ``name``, hash-bucketed and sorted on ``columns``.
+
+        Two tables bucketed on the same join key with the same bucket count
+        join without a shuffle, and Spark reads the buckets as its partitions.
+        """
+        path = self.new_version_path(name)
+        self.ensure_namespace()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        (df.write.format("parquet").bucketBy(buckets, *columns).sortBy(*columns)
+         .option("path", path).saveAsTable(f"{self.namespace}.{name}"))
+        return self.table(name)
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and return the stored rows."""
         path = self.new_version_path(name)

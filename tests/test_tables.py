@@ -92,3 +92,24 @@ def test_truncate_keeps_schema(spark, fresh_namespace):
     empty = upkeep.truncate_stock(spark, data_dir("odd"))
     assert empty.count() == 0 and empty.columns == ["product_id", "on_hand"]
     assert TableStore(spark).exists("stock")
+
+
+def test_loaded_tables_join_on_invoice_without_shuffle(spark, capsys):
+    from shopflow.operators import reports
+    from shopflow.sources.reader import CatalogTables, Tables
+
+    folder = data_dir("sf0.01")
+    tables.load_retail_tables(spark, folder, buckets=8)
+    loaded = CatalogTables(spark, tables.RETAIL_NAMESPACE)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = loaded.invoice_lines.join(loaded.invoices, "invoice_id")
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(invoice_id" not in plan, plan
+        via_catalog = reports.monthly_top_product(loaded.invoice_lines, loaded.invoices, loaded.products)
+        raw = Tables(spark, folder)
+        via_files = reports.monthly_top_product(raw.invoice_lines, raw.invoices, raw.products)
+        assert via_catalog.exceptAll(via_files).count() == 0 and via_files.exceptAll(via_catalog).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -38,10 +38,6 @@ def month_text(d: str | Column) -> Column:
     return F.date_format(col(d), "MM-yyyy")
 
 
-def year_month_text(d: str | Column) -> Column:
-    """'yyyy-MM' text of a date."""
-    return F.date_format(col(d), "yyyy-MM")
-
 
 def weekday(d: str | Column) -> Column:
     """Weekday with Sunday = 1 to Saturday = 7."""
@@ -53,10 +49,6 @@ def years_between_boundaries(start: str | Column, end: str | Column) -> Column:
     return (F.year(col(end)) - F.year(col(start))).cast("int")
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Days from start to end."""
-    return F.datediff(col(end), col(start))
-
 
 def pad_right(value: Column, width: int) -> Column:
     """Text of a value padded on the right with spaces to ``width``; longer text is kept whole."""
@@ -80,8 +72,3 @@ def ratio(num: Column, den: Column, truncate: bool) -> Column:
     exact = num.cast("double") / den.cast("double")
     value = F.floor(exact).cast("double") if truncate else exact
     return F.when(den > 0, value)
-
-
-def nulls_low_desc(c: str | Column) -> Column:
-    """Descending order with nulls after every number."""
-    return col(c).desc_nulls_last()

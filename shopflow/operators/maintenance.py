@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shopflow.operators.dimensions import latest_prices
 
 LINE_KEY = ("invoice_id", "line_no", "product_id", "qty")
-INVOICE_COLUMNS = ("invoice_id", "invoice_date", "customer_id", "employee_id", "total")
 
 
 def patch_values(
@@ -39,11 +38,9 @@ def _line_value(qty: Column, price: Column) -> Column:
     return F.coalesce(qty * price, F.lit(0))
 
 
-def _valued_by_invoice(lines: DataFrame, prices: DataFrame, weight: Column | None = None) -> DataFrame:
+def _valued_by_invoice(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Sum of qty x price per invoice id; unknown products and null prices add 0."""
     term = _line_value(F.col("qty"), F.col("price"))
-    if weight is not None:
-        term = term * weight
     return (
         lines.join(prices.select("product_id", "price"), "product_id", "left")
         .groupBy("invoice_id")

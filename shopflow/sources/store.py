@@ -63,10 +63,6 @@ class TableStore:
     def new_version_path(self, name: str) -> str:
         return f"{self.root}/{self.namespace}/{name}/v={version_stamp()}"
 
-    def scratch_path(self, name: str) -> str:
-        """A fresh folder for intermediate data of one run (never reused)."""
-        return f"{self.root}/{self.namespace}/_work/{name}/{version_stamp()}"
-
     # -- namespace ------------------------------------------------------------
     def ensure_namespace(self) -> None:
         if not self.spark.catalog.databaseExists(self.namespace):
@@ -130,13 +126,6 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
 
-    def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return row[1]
-        raise KeyError(name)
-
     def truncate(self, name: str) -> DataFrame:
         """Empty a table, keeping it and its schema: point it at a new empty version."""
         current = self.table(name)

@@ -55,6 +55,8 @@ def _release(feed, table, files):
     ("invoice_totals", "line_changes", ["arrived_at"]),
     ("stock_alerts", "invoice_lines", ["entered_at", "invoice_id", "line_no", "qty"]),
     ("net_flow", "transfers", ["transfer_id"]),
+    ("action_rates", "user_actions", ["action_id"]),
+    ("monthly_revenue", "invoices", ["invoice_id"]),
 ])
 def test_stream_survives_restart_and_batches(spark, scratch, job, table, order_by):
     folder = data_dir("odd")
@@ -69,3 +71,25 @@ def test_stream_survives_restart_and_batches(spark, scratch, job, table, order_b
     _release(feed, table, files[3:])
     result = start(spark, feed, *extra, location, max_files_per_trigger=2).wait()
     assert_same(result, duck_for(folder), SQL[f"stream_{job}"])
+
+
+@pytest.mark.parametrize("job,table,key", [
+    ("net_flow", "transfers", "transfer_id"),
+    ("stock_balance", "line_changes", "change_id"),
+    ("action_rates", "user_actions", "action_id"),
+])
+def test_redelivered_rows_count_once(spark, scratch, job, table, key):
+    folder = data_dir("odd")
+    feed, files = _split_feed(spark, scratch, folder, table, 3, [key])
+    location = os.path.join(scratch, "loc-" + uuid.uuid4().hex[:8])
+    start = getattr(jobs, f"start_{job}")
+    extra = (folder,) if job == "stock_balance" else ()
+    _release(feed, table, files)
+    start(spark, feed, *extra, location).wait()
+    # A later file repeats rows that were already processed.
+    again = read_table(spark, folder, table).orderBy(key).limit(200)
+    again.coalesce(1).write.parquet(os.path.join(feed, "redelivery"))
+    part = next(f for f in os.listdir(os.path.join(feed, "redelivery")) if f.endswith(".parquet"))
+    os.replace(os.path.join(feed, "redelivery", part), os.path.join(feed, f"{table}.parquet", "zz-" + part))
+    result = start(spark, feed, *extra, location).wait()
+    assert_same(result, duck_for(folder), SQL[f"stream_{job}"])

@@ -95,18 +95,34 @@ def current_prices(products: DataFrame, price_changes: DataFrame) -> DataFrame:
     )
 
 
+def _last_line_value(changed_lines: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
+    """Per invoice, qty x price of its last changed line by ``order_by``: an overwrite per line."""
+    return changed_lines.groupBy("invoice_id").agg(
+        F.max_by(
+            F.coalesce(F.col("qty") * F.col("price"), F.lit(0)).cast("decimal(38,2)"),
+            F.struct(*[F.col(c) for c in order_by]),
+        ).alias("line_total")
+    )
+
+
 def totals_on_price_change(
-    invoices: DataFrame, lines: DataFrame, products: DataFrame, price_changes: DataFrame
+    invoices: DataFrame, lines: DataFrame, products: DataFrame, price_changes: DataFrame,
+    mode: str = "sum", order_by: tuple[str, ...] = ("invoice_id", "line_no", "entered_at"),
 ) -> DataFrame:
     """Revalue every invoice that holds a product whose list price changed, at the new prices.
 
     One grouped pass over the lines yields both each invoice's value at the
     new prices and whether it holds a changed product; untouched invoices
-    keep their stored total.
+    keep their stored total. ``mode='last_line'`` instead sets the total to
+    qty x new price of the invoice's last re-priced line by ``order_by``, as a
+    per-line overwrite of the total would leave it.
     """
     prices = current_prices(products, price_changes).select(
         "product_id", "price", F.col("price_changed_at").isNotNull().alias("_changed")
     )
+    if mode == "last_line":
+        changed = lines.join(prices.where(F.col("_changed")), "product_id")
+        return _revalue(invoices, _last_line_value(changed, order_by))
     per_invoice = (
         lines.join(prices, "product_id", "left")
         .groupBy("invoice_id")
@@ -162,12 +178,19 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = 4096) -> DataFrame:
 
 
 def totals_on_line_change(
-    invoices: DataFrame, lines_after: DataFrame, products: DataFrame, changes: DataFrame
+    invoices: DataFrame, lines_after: DataFrame, products: DataFrame, changes: DataFrame,
+    mode: str = "sum", order_by: tuple[str, ...] = ("changed_at", "change_id"),
 ) -> DataFrame:
     """Revalue every invoice named by a change from its lines after the changes, at list price.
 
-    An invoice whose lines were all removed is worth 0.
+    An invoice whose lines were all removed is worth 0. ``mode='last_line'``
+    instead sets the total to qty x price of the invoice's last new line image
+    by ``order_by``, as a per-line overwrite of the total would leave it.
     """
+    if mode == "last_line":
+        new_images = changes.dropDuplicates(["change_id"]).where(F.col("image") == "inserted")
+        priced = new_images.join(products.select("product_id", "price"), "product_id")
+        return _revalue(invoices, _last_line_value(priced, order_by))
     touched = changes.select("invoice_id").distinct()
     valued = _valued_by_invoice(lines_after.join(touched, "invoice_id", "left_semi"), products)
     new_totals = touched.join(valued, "invoice_id", "left").select(

@@ -268,11 +268,14 @@ def allocate(
     lines: DataFrame,
     low_below: int = LOW_BELOW,
     partitions: int | None = None,
+    order_by: tuple[str, ...] = ALLOCATION_ORDER,
 ) -> DataFrame:
     """Take every line in allocation order against the stock; return the ledger.
 
-    Lines of a product are taken by (entered_at, invoice_id, line_no, qty
-    nulls first); a null qty counts 0. A line larger than the stock left is a
+    Lines of a product are taken by ``order_by`` ascending with nulls first
+    (default: entered_at, invoice_id, line_no, qty). The order must separate
+    any two lines that differ, so the result does not depend on how ties are
+    broken. A null qty counts 0. A line larger than the stock left is a
     'shortage' (shortfall = qty - stock, stock unchanged); otherwise the stock
     drops by qty and the line is 'low' below ``low_below`` left, else 'ok'.
     Lines whose product is null or has no stock row are 'untracked'. One
@@ -291,7 +294,7 @@ def allocate(
         F.lit(0).cast("bigint").alias("shortfall"),
         F.lit(None).cast("bigint").alias("remaining"),
     )
-    order = [F.col("product_id")] + [F.col(c).asc_nulls_first() for c in ALLOCATION_ORDER]
+    order = [F.col("product_id")] + [F.col(c).asc_nulls_first() for c in order_by]
     ordered = (
         joined.where(F.col("_open").isNotNull())
         .withColumn("_q", F.coalesce(F.col("qty"), F.lit(0)).cast("bigint"))
@@ -331,7 +334,9 @@ def allocate(
     return tracked.unionByName(untracked).select(*LEDGER_COLUMNS)
 
 
-def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
+def closing_stock(
+    stock: DataFrame, ledger: DataFrame, order_by: tuple[str, ...] = ALLOCATION_ORDER
+) -> DataFrame:
     """Stock after each product's last allocated line; products without lines keep theirs.
 
     Lines tied on the whole allocation order are identical, and among them
@@ -339,7 +344,7 @@ def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     stock left breaks the tie.
     """
     later = F.when(F.col("qty") < 0, F.col("remaining")).otherwise(-F.col("remaining"))
-    order_key = F.struct(*[F.col(c) for c in ALLOCATION_ORDER], later)
+    order_key = F.struct(*[F.col(c) for c in order_by], later)
     last = (
         ledger.where(F.col("status") != "untracked")
         .groupBy("product_id")

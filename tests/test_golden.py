@@ -275,3 +275,24 @@ def test_allocation_alert_texts(spark, shop):
     ]
     closing = stock.closing_stock(stock.stock_init(lines), ledger).first()
     assert closing.on_hand == 0
+
+
+def test_last_line_modes_reproduce_the_overwrite(spark, shop):
+    changes = frame(spark, schemas.PRICE_CHANGES, [(1, "P1", Decimal(12), dt.datetime(2025, 1, 1))])
+    out = maintenance.totals_on_price_change(shop["invoices"], shop["lines"], shop["products"], changes,
+                                             mode="last_line")
+    assert {r.invoice_id: r.total for r in out.collect()} == {1: 120, 2: 600, 3: 1200, 4: 50, 5: 0}
+    line_changes = _change(spark, [("UPDATE", "deleted", 1, 2, "P2", 5), ("UPDATE", "inserted", 1, 2, "P2", 7)])
+    after = maintenance.lines_after_changes(shop["lines"], line_changes)
+    out = maintenance.totals_on_line_change(shop["invoices"], after, shop["products"], line_changes,
+                                            mode="last_line")
+    assert {r.invoice_id: r.total for r in out.collect()}[1] == 350
+
+
+def test_allocation_order_is_a_parameter(spark):
+    rows = [(1, 1, "P", 30, T0), (2, 1, "P", 25, T0 + dt.timedelta(minutes=1))]
+    lines = frame(spark, schemas.INVOICE_LINES, rows)
+    reverse = lines.withColumn("rank_desc", -lines.invoice_id)
+    ledger = stock.allocate(stock.stock_init(reverse), reverse, order_by=("rank_desc",))
+    got = {r.invoice_id: (r.status, r.remaining) for r in ledger.collect()}
+    assert got == {2: ("ok", 25), 1: ("shortage", 25)}

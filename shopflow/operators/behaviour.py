@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import action_is, ratio, utc_date
-from shopflow.operators.reports import last_two_gap
+from shopflow.operators.ranking import last_two_gap, top_items_per_day
 
 
 def _once(df: DataFrame, key: str) -> DataFrame:
@@ -63,22 +63,8 @@ def net_flow(transfers: DataFrame) -> DataFrame:
 
 
 def top_page_per_day(actions: DataFrame) -> DataFrame:
-    """The most visited page address of each UTC day, keeping all ties.
-
-    A null address counts 0, so it only shows on a day with no address at all.
-    The rank filter keeps a few rows per day and map task before the shuffle.
-    """
-    counted = (
-        _once(actions, "action_id")
-        .groupBy(utc_date("action_at").alias("day"), "page_url")
-        .agg(F.count("page_url").alias("n"))
-    )
-    w = Window.partitionBy("day").orderBy(F.col("n").desc())
-    return (
-        counted.withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .select("day", "page_url")
-    )
+    """The most visited page address of each UTC day, keeping all ties."""
+    return top_items_per_day(_once(actions, "action_id"), utc_date("action_at"), "page_url")
 
 
 def last_action_gap(actions: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from shopflow.functions.columns import (
     years_between_boundaries,
 )
 from shopflow.operators.dimensions import latest_shoppers
+from shopflow.operators.ranking import last_two_gap, top_items_per_day, top_per
 
 
 def _month(c: str = "invoice_date") -> Column:
@@ -32,16 +33,6 @@ def _month(c: str = "invoice_date") -> Column:
     return F.trunc(F.col(c), "month")
 
 
-def _top_per(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Keep the first row of each ``key`` group by ``order``.
-
-    A ``row_number() == 1`` filter is planned with a partial window-group limit
-    before the shuffle, so only a few rows per map task and key are moved.
-    """
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 # ---------------------------------------------------------------------------
 # Monthly report and its four parts
 # ---------------------------------------------------------------------------
@@ -70,7 +61,7 @@ def monthly_top_product(lines: DataFrame, invoices: DataFrame, products: DataFra
             F.sum(F.col("qty") * F.col("price")).cast("decimal(38,2)").alias("product_sales"),
         )
     )
-    best = _top_per(sold, "m", [F.col("units").desc_nulls_last(), F.col("product_name").asc()])
+    best = top_per(sold, "m", [F.col("units").desc_nulls_last(), F.col("product_name").asc()])
     return best.select(
         month_text("m").alias("month"), "product_name", "units", "product_sales"
     )
@@ -78,7 +69,7 @@ def monthly_top_product(lines: DataFrame, invoices: DataFrame, products: DataFra
 
 def _customer_pick(scored: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Best customer per month from (m, customer_id, score), with name and age that year."""
-    best = _top_per(
+    best = top_per(
         scored, "m", [F.col("score").desc_nulls_last(), F.col("customer_id").asc()]
     )
     resolved = latest_shoppers(shoppers).select("customer_id", "full_name", "birth_date")
@@ -139,7 +130,7 @@ def monthly_top_employee(invoices: DataFrame, staff: DataFrame) -> DataFrame:
         .groupBy("m", "staff_id", "employee_name")
         .agg(F.sum("value").alias("value"))
     )
-    best = _top_per(
+    best = top_per(
         pooled, "m", [F.col("value").desc_nulls_last(), F.col("staff_id").asc_nulls_last()]
     )
     return best.select(
@@ -245,7 +236,7 @@ def best_customer_on_day(
 def daily_best_customer(lines: DataFrame, invoices: DataFrame, shoppers: DataFrame) -> DataFrame:
     """The best customer by units of every sales day at once."""
     scored = _units_by_customer_day(lines, invoices, shoppers)
-    best = _top_per(
+    best = top_per(
         scored, "invoice_date", [F.col("units").desc_nulls_last(), F.col("customer_id").asc()]
     )
     return best.select(
@@ -286,26 +277,6 @@ def lifecycle_counts_by_year(invoices: DataFrame) -> DataFrame:
     )
 
 
-def last_two_gap(df: DataFrame, key: str, order_col: Column, date_col: Column) -> DataFrame:
-    """Days between the dates of each key's two latest rows; 0 on one day, null for one row.
-
-    ``row_number() <= 2`` lets Spark keep two rows per key in each map task
-    before shuffling, so a key with millions of rows moves two rows per task.
-    """
-    w = Window.partitionBy(key).orderBy(F.col("_o").desc())
-    top2 = (
-        df.select(key, order_col.alias("_o"), date_col.alias("_d"))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= 2)
-    )
-    return top2.groupBy(key).agg(
-        F.datediff(
-            F.max(F.when(F.col("_rn") == 1, F.col("_d"))),
-            F.max(F.when(F.col("_rn") == 2, F.col("_d"))),
-        ).alias("days_elapsed")
-    )
-
-
 def customer_purchase_gap(invoices: DataFrame) -> DataFrame:
     """Days between each customer's last two invoices."""
     known = invoices.where(F.col("customer_id").isNotNull())
@@ -359,22 +330,11 @@ def invoice_status(invoices: DataFrame, lines: DataFrame, threshold: int = 100)
 
 
 def top_product_per_day(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The product code on the most invoice lines of each sales day, keeping all ties.
-
-    A null product counts 0, so it only shows on a day whose every line lacks one.
-    """
-    counted = (
-        lines.select("invoice_id", "product_id")
-        .join(invoices.select("invoice_id", "invoice_date"), "invoice_id")
-        .groupBy("invoice_date", "product_id")
-        .agg(F.count("product_id").alias("n"))
-    )
-    w = Window.partitionBy("invoice_date").orderBy(F.col("n").desc())
-    return (
-        counted.withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .select(F.col("invoice_date").alias("day"), "product_id")
+    """The product code on the most invoice lines of each sales day, keeping all ties."""
+    dated = lines.select("invoice_id", "product_id").join(
+        invoices.select("invoice_id", "invoice_date"), "invoice_id"
     )
+    return top_items_per_day(dated, "invoice_date", "product_id")
 
 
 # ---------------------------------------------------------------------------

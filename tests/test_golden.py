@@ -296,3 +296,41 @@ def test_allocation_order_is_a_parameter(spark):
     ledger = stock.allocate(stock.stock_init(reverse), reverse, order_by=("rank_desc",))
     got = {r.invoice_id: (r.status, r.remaining) for r in ledger.collect()}
     assert got == {2: ("ok", 25), 1: ("shortage", 25)}
+
+
+def test_empty_inputs(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.TABLES.items()}
+    zero_rows = [
+        behaviour.action_rates(empty["user_actions"]),
+        behaviour.net_flow(empty["transfers"]),
+        behaviour.top_page_per_day(empty["user_actions"]),
+        behaviour.last_action_gap(empty["user_actions"]),
+        behaviour.task_chains(empty["tasks"]),
+        behaviour.score_rank(empty["scores"]),
+        behaviour.product_pair_counts(empty["invoice_lines"]),
+        behaviour.product_pairs(empty["invoice_lines"], empty["products"]),
+        reports.monthly_report(empty["invoices"], empty["invoice_lines"], empty["products"],
+                               empty["shoppers"], empty["staff"]),
+        reports.month_index(empty["invoices"]),
+        reports.invoice_status(empty["invoices"], empty["invoice_lines"]),
+        stock.allocate(stock.stock_init(empty["invoice_lines"]), empty["invoice_lines"]),
+        maintenance.totals_on_line_change(
+            empty["invoices"], empty["invoice_lines"].select("invoice_id", "line_no", "product_id", "qty"),
+            empty["products"], empty["line_changes"]),
+    ]
+    assert [df.count() for df in zero_rows] == [0] * len(zero_rows)
+    overlap = behaviour.channel_overlap(empty["user_actions"]).collect()
+    assert [tuple(r) for r in overlap] == [(None, None, None)]
+    rate = behaviour.upgrade_rate(empty["app_users"], empty["user_actions"]).collect()
+    assert [tuple(r) for r in rate] == [(None,)]
+
+
+def test_task_chains_without_groups_and_chronological_months(spark, shop):
+    rows = [(1, 1, "t", D(2020, 10, 1), D(2020, 10, 2)), (2, 2, "t", D(2020, 10, 2), D(2020, 10, 5))]
+    df = frame(spark, schemas.TASKS, rows)
+    together = [tuple(r) for r in behaviour.task_chains(df, by=()).collect()]
+    assert together == [(D(2020, 10, 1), D(2020, 10, 5), 4)]
+    per_team = sorted(tuple(r) for r in behaviour.task_chains(df).collect())
+    assert per_team == [(1, D(2020, 10, 1), D(2020, 10, 2), 1), (2, D(2020, 10, 2), D(2020, 10, 5), 3)]
+    months = [r.month for r in reports.month_index(shop["invoices"], chronological=True).orderBy("month_id").collect()]
+    assert months == ["02-2021", "01-2021", "12-2020"]

@@ -2,8 +2,9 @@
 
 They are SQL functions, not Python UDFs, so Spark inlines their bodies into
 the calling plan: filters still reach the Parquet scan and nothing leaves
-the JVM. The table functions read the session views ``invoice_lines``,
-``invoices`` and ``current_customers`` registered by :func:`register`.
+the JVM. The table functions read the session views
+``shopflow_invoice_lines``, ``shopflow_invoices`` and ``shopflow_customers``
+registered by :func:`register`.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ COMMENT 'The customer who bought the most units on a day'
 RETURN
   SELECT c.customer_id, c.full_name, date_format(i.invoice_date, 'dd/MM/yyyy'),
          CAST(sum(l.qty) AS BIGINT) AS units
-  FROM invoice_lines l
-  JOIN invoices i ON i.invoice_id = l.invoice_id
-  JOIN current_customers c ON c.customer_id = i.customer_id
+  FROM shopflow_invoice_lines l
+  JOIN shopflow_invoices i ON i.invoice_id = l.invoice_id
+  JOIN shopflow_customers c ON c.customer_id = i.customer_id
   WHERE i.invoice_date = best_customer.day
   GROUP BY c.customer_id, c.full_name, i.invoice_date
   ORDER BY units DESC NULLS LAST, c.customer_id
@@ -48,16 +49,23 @@ RETURNS TABLE (invoice_id BIGINT, units BIGINT)
 COMMENT 'Units per invoice, for all invoices (no argument) or for one'
 RETURN
   SELECT invoice_id, CAST(sum(qty) AS BIGINT)
-  FROM invoice_lines
+  FROM shopflow_invoice_lines
   WHERE invoice_quantity.id IS NULL OR invoice_id = invoice_quantity.id
   GROUP BY invoice_id
 """
 
 
+def register_scalars(spark: SparkSession) -> None:
+    """Register ``weekday_of(date)`` and ``age_in_years(born, at)``."""
+    for statement in (WEEKDAY, AGE):
+        spark.sql(statement)
+
+
 def register(spark: SparkSession, invoice_lines: DataFrame, invoices: DataFrame, shoppers: DataFrame) -> None:
     """Register the session views and the four routines."""
-    invoice_lines.createOrReplaceTempView("invoice_lines")
-    invoices.createOrReplaceTempView("invoices")
-    latest_shoppers(shoppers).createOrReplaceTempView("current_customers")
-    for statement in (WEEKDAY, AGE, BEST_CUSTOMER, INVOICE_QUANTITY):
+    invoice_lines.createOrReplaceTempView("shopflow_invoice_lines")
+    invoices.createOrReplaceTempView("shopflow_invoices")
+    latest_shoppers(shoppers).createOrReplaceTempView("shopflow_customers")
+    register_scalars(spark)
+    for statement in (BEST_CUSTOMER, INVOICE_QUANTITY):
         spark.sql(statement)

@@ -62,11 +62,15 @@ def month_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age at registration and weekday of birth; the two rules are also registered for SQL."""
+    sql_functions.register_scalars(spark)
     return reports.customer_profile(Tables(spark, base_dir).shoppers)
 
 
 def best_customer_on_day(spark: SparkSession, base_dir: str, day=BEST_CUSTOMER_DAY) -> DataFrame:
+    """Best customer of one day; also registered as the SQL table function ``best_customer(day)``."""
     t = Tables(spark, base_dir)
+    sql_functions.register(spark, t.invoice_lines, t.invoices, t.shoppers)
     return reports.best_customer_on_day(t.invoice_lines, t.invoices, t.shoppers, day)
 
 
@@ -76,7 +80,10 @@ def daily_best_customer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invoice_quantity(spark: SparkSession, base_dir: str, invoice_id: int | None = None) -> DataFrame:
-    return reports.invoice_quantity(Tables(spark, base_dir).invoice_lines, invoice_id)
+    """Units per invoice; also registered as the SQL table function ``invoice_quantity([id])``."""
+    t = Tables(spark, base_dir)
+    sql_functions.register(spark, t.invoice_lines, t.invoices, t.shoppers)
+    return reports.invoice_quantity(t.invoice_lines, invoice_id)
 
 
 def invoice_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +144,7 @@ def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     sql_functions.register(spark, t.invoice_lines, t.invoices, t.shoppers)
     return spark.sql(
         "SELECT customer_id, age_in_years(birth_date, registered_date) AS age, "
-        "weekday_of(birth_date) AS birth_weekday FROM current_customers"
+        "weekday_of(birth_date) AS birth_weekday FROM shopflow_customers"
     )
 
 

@@ -3,9 +3,10 @@
 Every job reads its feed as a file stream with the declared schema, keeps its
 state in the checkpoint folder it is given (so a stopped job resumes where it
 left off, counting nothing twice), and writes through an exactly-once sink.
-No watermark is used: state is one small record per key, and a late change is
-applied when it arrives, as the batch forms do. Repeated deliveries of one
-id are dropped with a stateful de-duplication, across batches and restarts.
+No watermark is used, so a late change is applied when it arrives, as the
+batch forms do. Aggregation state is one small record per key; repeated
+deliveries of one id are dropped with a stateful de-duplication that remembers
+every id seen, across batches and restarts (use the RocksDB state store).
 
 Each ``start_*`` function returns a :class:`StreamRun`; ``run.result()``
 reads the current output table.

@@ -286,7 +286,8 @@ def parse_action_days(actions: DataFrame, column: str = "action_day") -> DataFra
     is done on the parts, so no parser error or lenient rollover can occur.
     """
     text = F.col(column)
-    shape = text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$")
+    # \z is the absolute end: unlike $, it does not allow a trailing newline.
+    shape = text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z")
     parts = F.split(F.when(shape, text), "-")
     m, d, yy = (parts.getItem(i).cast("int") for i in range(3))
     year = F.when(yy < 50, yy + 2000).otherwise(yy + 1900)

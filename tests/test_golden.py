@@ -137,13 +137,15 @@ def test_repeated_basket_line_multiplies_pairs(spark):
 
 
 def test_parse_action_days(spark):
-    texts = ["1-7-20", "12-31-49", "02-29-50", "2-29-24", "13-1-20", "1-1-2020", " 1-1-20", "x", None]
+    texts = ["1-7-20", "12-31-49", "02-29-50", "2-29-24", "13-1-20", "1-1-2020", " 1-1-20", "x", None,
+             "1-1-20\n", "0-1-20", "1-0-20", "٣-1-20"]
     df = frame(spark, schemas.USER_ACTIONS, [(i, 1, "view", None, None, T0, t) for i, t in enumerate(texts)])
     got = {r.action_day: (r.action_date, r.parsed) for r in behaviour.parse_action_days(df).collect()}
     assert got == {
         "1-7-20": (D(2020, 1, 7), True), "12-31-49": (D(2049, 12, 31), True),
         "02-29-50": (None, False), "2-29-24": (D(2024, 2, 29), True), "13-1-20": (None, False),
         "1-1-2020": (None, False), " 1-1-20": (None, False), "x": (None, False), None: (None, None),
+        "1-1-20\n": (None, False), "0-1-20": (None, False), "1-0-20": (None, False), "٣-1-20": (None, False),
     }
 
 

@@ -160,14 +160,18 @@ def start_invoice_totals(
         "invoice_id", _tuple_key().alias("tk"),
         F.coalesce(F.col("qty") * F.col("price"), F.lit(0)).cast("decimal(38,2)").alias("value"),
     )
-    base_counts = _opening_summary(
+    # One pass over the lines: copies per (invoice, line tuple) with the tuple's value;
+    # the per-invoice opening totals are then summed from that much smaller table.
+    base_tuples = _opening_summary(
         spark, f"{location}/opening_tuples",
-        lambda: valued.groupBy("invoice_id", "tk").agg(F.count(F.lit(1)).alias("base_count")),
+        lambda: valued.groupBy("invoice_id", "tk", "value").agg(F.count(F.lit(1)).alias("base_count")),
     )
+    base_counts = base_tuples.select("invoice_id", "tk", "base_count")
     base_totals = _opening_summary(
         spark, f"{location}/opening_totals",
         lambda: t.invoices.select("invoice_id")
-        .join(valued.groupBy("invoice_id").agg(F.sum("value").alias("base_total")), "invoice_id", "left")
+        .join(base_tuples.groupBy("invoice_id")
+              .agg(F.sum(F.col("value") * F.col("base_count")).alias("base_total")), "invoice_id", "left")
         .select("invoice_id", F.coalesce("base_total", F.lit(0)).cast("decimal(38,2)").alias("base_total")),
     )
 

@@ -93,3 +93,27 @@ def test_redelivered_rows_count_once(spark, scratch, job, table, key):
     os.replace(os.path.join(feed, "redelivery", part), os.path.join(feed, f"{table}.parquet", "zz-" + part))
     result = start(spark, feed, *extra, location).wait()
     assert_same(result, duck_for(folder), SQL[f"stream_{job}"])
+
+
+def test_long_running_triggers(spark, scratch):
+    folder = data_dir("odd")
+    con = duck_for(folder)
+    trigger = {"processingTime": "1 second"}
+
+    balance = jobs.start_stock_balance(spark, folder, folder, os.path.join(scratch, "live-" + uuid.uuid4().hex[:8]),
+                                       trigger=trigger)
+    balance.queries[0].processAllAvailable()
+    try:
+        assert_same(balance.result(), con, SQL["stream_stock_balance"])
+    finally:
+        balance.stop()
+
+    alerts = jobs.start_stock_alerts(spark, folder, folder, os.path.join(scratch, "live-" + uuid.uuid4().hex[:8]),
+                                     trigger=trigger)
+    ledger_query, alert_query = alerts.queries
+    ledger_query.processAllAvailable()
+    alert_query.processAllAvailable()
+    try:
+        assert_same(alerts.result(), con, SQL["stream_stock_alerts"])
+    finally:
+        alerts.stop()

@@ -47,6 +47,7 @@ from shopflow.sources.store import ensure_checkpoint_dir
 
 OPENING_STOCK = 50
 LOW_BELOW = 10
+LINES_PER_PARTITION = 4_000_000
 ALLOCATION_ORDER = ("entered_at", "invoice_id", "line_no", "qty")
 LEDGER_COLUMNS = (
     "invoice_id", "line_no", "product_id", "qty", "entered_at", "status", "shortfall", "remaining",
@@ -279,10 +280,18 @@ def allocate(
     'shortage' (shortfall = qty - stock, stock unchanged); otherwise the stock
     drops by qty and the line is 'low' below ``low_below`` left, else 'ok'.
     Lines whose product is null or has no stock row are 'untracked'. One
-    ledger row per line row, repeats included.
+    ledger row per line row, repeats included. ``partitions`` sets the number
+    of range partitions; by default it grows with the number of lines.
     """
     spark = lines.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions:
+        n_parts = partitions
+    else:
+        # One range partition per LINES_PER_PARTITION lines, and never fewer than the shuffle
+        # partitions: the Python passes stay short however large the input grows.
+        n_rows = lines.count()
+        n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                      -(-n_rows // LINES_PER_PARTITION))
     ensure_checkpoint_dir(spark)
 
     joined = lines.join(

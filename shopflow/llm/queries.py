@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, language_id, mixing, quality_rules, simhash, url_filter
-from shopflow.llm.common import saved
+from shopflow.llm import (decontamination, language_id, line_dedup, mixing, page_text,
+                          passage_dedup, quality_rules, simhash, url_filter, web_archive)
+from shopflow.llm.common import saved, shared_folder
 
 #: The site policy: which addresses a crawl allows and blocks, apart from the word rules.
 ADDRESS_RULES = (
@@ -39,6 +42,37 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, url_filter.url_rules(spark, ADDRESS_RULES)).drop("url")
 
 
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, or nearly has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.mark_lines(docs).select(
+        "doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"),
+        line_dedup.without_dropped(F.col("text")).alias("text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier passage, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return passage_dedup.cut_repeats(docs).select(
+        "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as web archives, then read every record back through the index."""
+    archive = f"{shared_folder(spark)}/archive-{uuid.uuid4()}"
+    index = web_archive.write_archives(_table(spark, folder, "pages"), archive)
+    return web_archive.read_records(index, archive, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = page_text.extract_texts(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return simhash.group_near_copies(_table(spark, folder, "documents"))

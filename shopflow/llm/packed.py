@@ -17,17 +17,25 @@ SCHEMA = "bucket int, data binary"
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that occurs, with its records stored field by field."""
+    """One row for each bucket that occurs, with its records stored byte by byte of each field.
+
+    Bytes of one kind stand together, so the leading zeros of small numbers compress to nothing.
+    """
     order = np.argsort(buckets, kind="stable")
     records, buckets = records[order], buckets[order]
     cuts = np.flatnonzero(np.diff(buckets)) + 1
     parts = np.split(records, cuts) if len(records) else []
-    data = [b"".join(np.ascontiguousarray(p[f]).tobytes() for f in p.dtype.names) for p in parts]
+    data = [b"".join(_bytes(p[f]).T.tobytes() for f in p.dtype.names) for p in parts]
     names = buckets[np.concatenate([[0], cuts]).astype(np.int64)] if len(records) else buckets
     return pa.RecordBatch.from_arrays(
         [pa.array(names.astype(np.int32)), pa.array(data, pa.binary())], ["bucket", "data"])
 
 
+def _bytes(values: np.ndarray) -> np.ndarray:
+    """A row of bytes for each value."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
+
+
 def unpack(table: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of all rows of a bucket."""
     values = [v.as_py() for v in table.column("data")]
@@ -36,9 +44,10 @@ def unpack(table: pa.Table, dtype: np.dtype) -> np.ndarray:
     for value in values:
         n, offset = len(value) // dtype.itemsize, 0
         for name in dtype.names:
-            field = dtype[name]
-            out[name][at:at + n] = np.frombuffer(value, field, n, offset)
-            offset += n * field.itemsize
+            size = dtype[name].itemsize
+            part = np.frombuffer(value, np.uint8, n * size, offset).reshape(size, n)
+            out[name][at:at + n] = np.ascontiguousarray(part.T).view(dtype[name])[:, 0]
+            offset += n * size
         at += n
     return out
 

@@ -42,7 +42,7 @@ _NO_ID = (1 << 63) - 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uint64)
 
-PLACES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("n", "i4")])
+PLACES = np.dtype([("name", "u8"), ("around", "u4"), ("doc", "i8"), ("start", "i4"), ("n", "u1")])
 SUFFIXES = np.dtype([("name", "u8"), ("doc", "i8"), ("start", "i4")])
 _SPANS = "doc long, start int, n int, route int"
 
@@ -95,7 +95,8 @@ def _places(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.nda
     text = np.searchsorted(starts, first, side="right") - 1
     out = np.empty(len(new), PLACES)
     out["name"], out["n"] = seeds[picked[new]], last - first + 1
-    out["around"] = _mix(_windows(seeds, first) * _A + _windows(seeds, last)) + out["n"].astype("u8")
+    around = _mix(_windows(seeds, first) * _A + _windows(seeds, last) + out["n"])
+    out["around"] = np.maximum(around >> np.uint64(32), np.uint64(1))  # zero marks settled repeats
     out["doc"], out["start"] = docs[text], first - starts[text] + offsets[text]
     return out
 
@@ -147,12 +148,10 @@ def _sample(buckets: int):
         def send() -> tuple:
             places, later = _later(np.concatenate(held), ["name", "around"])
             # A settled repeat travels by its document and carries no name.
-            settled = places[later]
-            settled["name"] = settled["around"] = 0
-            spread = _mix(settled["doc"].astype("u8")) % np.uint64(buckets)
-            named = places[~later]
-            return (np.concatenate([named, settled]),
-                    np.concatenate([named["name"] % np.uint64(buckets), spread]).astype(np.int64))
+            places["name"][later], places["around"][later] = 0, 0
+            places = places[np.lexsort([places["start"], places["doc"]])]
+            by = np.where(places["around"] == 0, _mix(places["doc"].astype("u8")), places["name"])
+            return places, (by % np.uint64(buckets)).astype(np.int64)
 
         for batch in batches:
             for piece in _text_pieces(batch):
@@ -182,7 +181,7 @@ def _settle_places(buckets: int):
         return {
             "doc": np.concatenate([settled["doc"], named["doc"][keep]]),
             "start": np.concatenate([settled["start"], named["start"][keep]]),
-            "n": np.concatenate([settled["n"], named["n"][keep]]),
+            "n": np.concatenate([settled["n"], named["n"][keep]]).astype(np.int32),
             "route": np.concatenate([np.full(len(settled), -1), np.where(later, -1, route)[keep]])
             .astype(np.int32),
         }
@@ -243,6 +242,10 @@ def _settle_suffixes(suffixes: np.ndarray) -> dict:
             "route": np.full(len(at), -1, np.int32)}
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "text")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, start, n): from each of the n bytes at `start`, `SPAN` bytes repeat an earlier string.
 
@@ -250,7 +253,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     is earlier if its doc_id is smaller, or in the same document if it starts earlier.
     """
     buckets = 4 * shuffle_partitions(docs.sparkSession)
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "text")
+    texts = _texts(docs)
     places = gather(scatter(texts, _sample(buckets)), PLACES, _settle_places(buckets), _SPANS)
     found = saved(places)
     open_spans = found.where("route <> -1").groupBy("doc").agg(
@@ -285,6 +288,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_spans(docs).groupBy("doc").agg(
         F.collect_list(F.struct("start", "n")).alias("spans"))
-    out = docs.withColumn("doc", F.coalesce("doc_id", F.lit(_NO_ID))).join(spans, "doc", "left")
+    # The same texts by the same key as in `repeated_spans`, so one shuffle of them serves both.
+    out = _texts(docs).join(spans, "doc", "left")
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.select("doc_id", cut("text", "spans.start", "spans.n").alias("cut"))
+    return out.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), cut("text", "spans.start", "spans.n").alias("cut"))

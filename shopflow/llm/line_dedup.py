@@ -25,8 +25,10 @@ MIN_CHARS = 40
 #: Lines under one segment are compared in pieces of about so many.
 PIECE = 500
 
-_KEYS = np.dtype([("key", "i8"), ("line", "i8"), ("probe", "u1")])
+#: Half a hash is enough within a bucket: lines that meet by chance do not pass the comparison.
+_KEYS = np.dtype([("key", "u4"), ("line", "i8"), ("probe", "u1")])
 _HELD = 400_000
+_NO_ID = (1 << 63) - 1
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -75,7 +77,7 @@ def _plain_distance(a: str, b: str) -> int:
 
 
 def segment_keys(line: str, edits: int) -> Iterator[tuple[int, int]]:
-    """Hashes under which a line is filed (0) and those that it looks up (1)."""
+    """Hashes under which a line is filed (0), and others that it looks up (1)."""
     parts = edits + 1
     for size in range(max(len(line) - edits, parts), len(line) + 1):
         more = len(line) - size
@@ -87,7 +89,8 @@ def segment_keys(line: str, edits: int) -> Iterator[tuple[int, int]]:
             low = max(0, start - i, start + more - (edits - i))
             high = min(len(line) - (end - start), start + i, start + more + (edits - i))
             for at in range(low, high + 1):
-                yield _key(size, i, line[at:at + end - start]), 1
+                if more or at != start:
+                    yield _key(size, i, line[at:at + end - start]), 1
 
 
 def _key(size: int, i: int, part: str) -> int:
@@ -103,10 +106,9 @@ def _file(buckets: int, edits: int, min_chars: int):
         keys, lines, probes, seen = [], [], [], set()
 
         def send() -> tuple:
-            out = np.empty(len(keys), _KEYS)
-            out["key"] = np.array(keys, np.uint64).view(np.int64)
-            out["line"], out["probe"] = lines, probes
-            return out, (np.array(keys, np.uint64) % np.uint64(buckets)).astype(np.int64)
+            out, whole = np.empty(len(keys), _KEYS), np.array(keys, np.uint64)
+            out["key"], out["line"], out["probe"] = whole >> np.uint64(32), lines, probes
+            return out, ((whole & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
 
         for batch in batches:
             for text in batch.column(0):
@@ -131,7 +133,7 @@ def _file(buckets: int, edits: int, min_chars: int):
 
 
 def _meet(records: np.ndarray) -> dict:
-    """Keys under which different lines are filed and looked up, with those lines."""
+    """Keys under which different lines meet, at least one of them filed there, with those lines."""
     records = records[np.lexsort([records["probe"], records["line"], records["key"]])]
     new_key = np.ones(len(records), bool)
     new_key[1:] = records["key"][1:] != records["key"][:-1]
@@ -141,26 +143,33 @@ def _meet(records: np.ndarray) -> dict:
     lines = np.bincount(group, weights=new_line)
     filed = np.bincount(group, weights=records["probe"] == 0)
     keep = new_line & (lines > 1)[group] & (filed > 0)[group] if len(records) else new_line
-    return {"key": records["key"][keep], "line": records["line"][keep]}
+    # A key of its own for each group: its first line and the hash.
+    first = records["line"][new_key][group] if len(records) else records["line"]
+    return {"key": (first ^ records["key"].astype(np.int64) << 31)[keep],
+            "line": records["line"][keep]}
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, at, line, text) for every line that is long enough; `line` is its hash."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    return split.where(F.length("text") >= min_chars).select(
-        "doc_id", "at", F.xxhash64("text").alias("line"), "text")
+def _texts(docs: DataFrame) -> DataFrame:
+    """`docs` with the key `_id` for its doc_id; rows without one come last."""
+    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"),
+                       *(docs[c] for c in docs.columns if c != "doc_id"))
 
 
-def _similar(docs: DataFrame, firsts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+def _similar(texts: DataFrame, firsts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Distinct lines that have a similar one with an earlier first place."""
-    buckets = 4 * shuffle_partitions(docs.sparkSession)
-    met = saved(gather(scatter(docs.select("text"), _file(buckets, edits, min_chars)),
+    buckets = 4 * shuffle_partitions(texts.sparkSession)
+    met = saved(gather(scatter(texts.select("text"), _file(buckets, edits, min_chars)),
                        _KEYS, _meet, "key long, line long"))
-    texts = (
-        _lines(docs, min_chars).join(met.select("line").distinct(), "line", "left_semi")
-        .groupBy("line").agg(F.first("text").alias("text"))
-        .join(firsts.select("line", "first"), "line")
+    wanted = (
+        firsts.join(met.select("line").distinct(), "line").select("first._id", "first.at", "line")
+        .groupBy("_id").agg(F.collect_list(F.struct("at", "line")).alias("wanted"))
     )
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+        "wanted", lambda w: F.struct(w["at"].alias("at"), w["line"].alias("line"),
+                                     F.get(lines, w["at"]).alias("text"))))[0]
+    texts = texts.select("_id", "text").join(wanted, "_id").select(
+        "_id", F.explode(found).alias("l")).select(
+        "l.line", F.struct("_id", "l.at").alias("first"), F.coalesce("l.text", F.lit("")).alias("text"))
     pieces = F.ceil(F.count("*").over(Window.partitionBy("key")) / PIECE).cast("int")
     mine = F.pmod(F.xxhash64("line"), F.col("_n")).cast("int")
     groups = (
@@ -182,27 +191,30 @@ def _similar(docs: DataFrame, firsts: DataFrame, edits: int, min_chars: int) ->
     return groups.select(F.explode(later("group.line", "group.text")).alias("line")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS,
-                   min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, at): the lines, by place from 0, that repeat an earlier line or nearly do.
-
-    Earlier is by doc_id, null first, then by place. Rows that share a doc_id count as one text.
-    """
-    lines = saved(_lines(docs, min_chars).drop("text"))
+def _repeated(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """(_id, at): the lines, by place from 0, that repeat an earlier line or nearly do."""
+    split = texts.select("_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    lines = saved(split.where(F.length("text") >= min_chars).select(
+        "_id", "at", F.xxhash64("text").alias("line")))
     firsts = lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-    similar = _similar(docs, firsts, edits, min_chars).withColumn("similar", F.lit(True))
+        F.min(F.struct("_id", "at")).alias("first"), F.count("*").alias("n"))
+    similar = _similar(texts, firsts, edits, min_chars).withColumn("similar", F.lit(True))
     known = firsts.join(similar, "line", "left").where("n > 1 or similar")
-    place = F.struct("doc_id", "at")
     return lines.join(known, "line").where(
-        F.col("similar") | ~place.eqNullSafe(F.col("first"))).select("doc_id", "at")
+        F.col("similar") | (F.struct("_id", "at") != F.col("first"))).select("_id", "at")
 
 
 def mark_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """`docs` plus `_dropped`, the places of lines to drop; null where a text loses none."""
-    gone = repeated_lines(docs, edits, min_chars).groupBy(F.col("doc_id").alias("_id")).agg(
+    """`docs` plus `_dropped`, the places of lines to drop; null where a text loses none.
+
+    A line goes if an earlier one is equal or within `edits` edits. Earlier is by doc_id, null last,
+    then by place in the text. Rows that share a doc_id count as one text.
+    """
+    texts = _texts(docs)
+    gone = _repeated(texts, edits, min_chars).groupBy("_id").agg(
         F.collect_set("at").alias("_dropped"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left").drop("_id")
+    out = texts.join(gone, "_id", "left").withColumn("doc_id", F.nullif("_id", F.lit(_NO_ID)))
+    return out.select(*docs.columns, "_dropped")
 
 
 def without_dropped(text: Column) -> Column:

@@ -15,6 +15,27 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
+def boxed(docs: DataFrame, *apart: str) -> DataFrame:
+    """The columns named, and all others in one column `_rest`, where no name can clash."""
+    rest = [docs[c].alias(c) for c in docs.columns if c not in apart]
+    return docs.select(*apart, F.struct(*rest, F.lit(0).alias("_")).alias("_rest"))
+
+
+def unboxed(df: DataFrame, columns: list[str], apart: tuple[str, ...], **new: Column) -> DataFrame:
+    """`columns` as they were before `boxed`, apart from those given anew."""
+    return df.select(*(
+        (new[c] if c in new else F.col(c) if c in apart else F.col("_rest")[c]).alias(c)
+        for c in columns))
+
+
+def text_length(text: Column, changed: Column, columns: DataFrame) -> dict[str, Column]:
+    """A new value for `n_chars`, where the table has it: the length of a changed text."""
+    if "n_chars" not in columns.columns:
+        return {}
+    return {"n_chars": F.when(changed, F.length(text)).otherwise(F.col("_rest")["n_chars"])
+            .cast(columns.schema["n_chars"].dataType)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, which a cluster sizes to its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.common import boxed, text_length, unboxed
+
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
 #: Items are matched in blocks of so many words, which bounds the size of one automaton.
@@ -209,15 +211,12 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     A document of which more than `max_coverage` is test material goes altogether. Texts without a
     hit stay as they are, null included. `n_chars`, where there is one, follows the text.
     """
-    out = docs.select(*(docs[c] for c in docs.columns), F.lit(0).alias("_hit"))
+    out = boxed(docs, "text").withColumn("_hit", F.lit(0))
     for index in _indexes(items, window):
         found = out.withColumn("_leak", _matcher(index, True)(F.col("text")))
         hit = F.aggregate(F.zip_with("_leak.ends", "_leak.starts", lambda end, start: end - start),
                           F.lit(0), lambda n, x: n + x)
-        out = found.where(hit <= max_coverage * F.col("_leak.n_words")).withColumn(
-            "text", F.col("_leak.kept")).withColumn("_hit", F.col("_hit") + hit).drop("_leak")
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(
-            F.col("_hit") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)
-        ).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        out = found.where(hit <= max_coverage * F.col("_leak.n_words")).select(
+            F.col("_leak.kept").alias("text"), "_rest", (F.col("_hit") + hit).alias("_hit"))
+    return unboxed(out, docs.columns, ("text",),
+                   **text_length(F.col("text"), F.col("_hit") > 0, docs))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import saved, shuffle_partitions
+from shopflow.llm.common import boxed, saved, shuffle_partitions, text_length, unboxed
 from shopflow.llm.packed import gather, scatter
 
 MAX_EDITS = 2
@@ -149,6 +149,20 @@ def _meet(records: np.ndarray) -> dict:
             "line": records["line"][keep]}
 
 
+def _followers(group: list[str], edits: int) -> Iterator[int]:
+    """Places of the lines that are similar to one before them.
+
+    An edit changes the counts of a line's characters by two at most, which rules out most pairs of
+    a large group before their distance is taken.
+    """
+    counts = np.stack([np.bincount(np.frombuffer(
+        line.encode("utf-32-le", "replace"), np.uint32) % 32, minlength=32) for line in group])
+    for k in range(1, len(group)):
+        near = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(axis=1) <= 2 * edits)
+        if any(within_edits(group[i], group[k], edits) for i in near):
+            yield k
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """`docs` with the key `_id` for its doc_id; rows without one come last."""
     return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"),
@@ -182,11 +196,8 @@ def _similar(texts: DataFrame, firsts: DataFrame, edits: int, min_chars: int) ->
 
     @F.pandas_udf("array<long>")
     def later(lines: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series([
-            [int(names[k]) for k in range(1, len(group))
-             if any(within_edits(group[i], group[k], edits) for i in range(k))]
-            for names, group in zip(lines, texts)
-        ], dtype=object)
+        return pd.Series([[int(names[k]) for k in _followers(list(group), edits)]
+                          for names, group in zip(lines, texts)], dtype=object)
 
     return groups.select(F.explode(later("group.line", "group.text")).alias("line")).distinct()
 
@@ -230,10 +241,9 @@ def drop_similar_lines(docs: DataFrame, edits: int = MAX_EDITS,
     A document that loses all its text goes. Null texts and texts without repeated lines stay as
     they are. `n_chars`, where there is one, follows the text.
     """
-    out = mark_lines(docs, edits, min_chars).withColumn("text", without_dropped(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(
-            F.col("_dropped").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)
-        ).otherwise(F.col("n_chars")))
-    return out.where(F.col("_dropped").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
-        *docs.columns)
+    apart = ("doc_id", "text")
+    marked = mark_lines(boxed(docs, *apart), edits, min_chars).withColumn(
+        "text", without_dropped(F.col("text")))
+    same = F.col("_dropped").isNull()
+    return unboxed(marked.where(same | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns, apart,
+                   **text_length(F.col("text"), ~same, docs))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import WHITE_SPACE, saved
+from shopflow.llm.common import boxed, saved, unboxed
 
 ROWS_PER_SLOT = 50_000
 
@@ -99,6 +99,6 @@ def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeat: int = 3
     )
     copies = plan_copies(sizes, weights, max_repeat).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *(docs[c] for c in docs.columns))
+    taken = boxed(docs, "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return unboxed(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))),
+                   docs.columns, ("doc_id",))

@@ -40,7 +40,10 @@ _MARKS = re.compile(
     r"""comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|"""
     r"""navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sidebar|"""
     r"""social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
-#: Neighbours that share more of their text than this are copies and say nothing of a template.
+#: Ranges hold so many pages at least, so that few pages lie at their ends.
+PAGES_PER_RANGE = 200
+#: Neighbours without an article that share more of their text than this are copies, which say
+#: nothing of a template.
 _COPY = 0.5
 
 
@@ -117,7 +120,8 @@ def _text(page: tuple, others: list[tuple]) -> str:
         other = max(near, key=lambda o: len(commonprefix([path, o[3]])))
         own = [line for line, _ in lines]
         shared = shared_lines(own, [line for line, _ in other[4]])
-        if sum(len(own[i]) for i in shared) <= _COPY * sum(map(len, own)):
+        if len(outside) < len(own) or (
+                sum(len(own[i]) for i in shared) <= _COPY * sum(map(len, own))):
             gone = shared.intersection(outside)
             return " ".join(line for i, line in enumerate(own) if i not in gone)
     return " ".join(line for line, _ in lines)
@@ -160,6 +164,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
                          url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                          "html")
     order = ["host", "path", "page_id"]
-    dealt = keyed.repartitionByRange(shuffle_partitions(pages.sparkSession), *order)
+    ranges = min(shuffle_partitions(pages.sparkSession), pages.count() // PAGES_PER_RANGE + 1)
+    dealt = keyed.repartitionByRange(ranges, *order)
     return dealt.sortWithinPartitions(*order).mapInArrow(
         _compare, "page_id long, url string, text string")

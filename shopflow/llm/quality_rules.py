@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import text_words
+from shopflow.llm.common import boxed, text_words, unboxed
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_HOST_FAILURE_RATE = 0.7
+#: The rate of all hosts counts as much as this many documents of a host, at least.
+MIN_PRIOR = 2.0
 
 
 def _bound(value: Column, body) -> Column:
@@ -97,7 +99,7 @@ def host_verdicts(measured: DataFrame, host: str = "source",
          / F.nullif("freedom", F.lit(0.0))).alias("variance"),
     ).select("mean", F.when(
         F.col("variance") > 0,
-        F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(0.0)),
+        F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(MIN_PRIOR)),
     ).otherwise(F.lit(1e12)).alias("weight")).select(F.struct("mean", "weight"))
     prior = spread.scalar()
     rate = (F.col("failed") + prior["mean"] * prior["weight"]) / (F.col("n") + prior["weight"])
@@ -118,6 +120,7 @@ def judge(measured: DataFrame, host: str = "source",
         *(measured[c] for c in measured.columns), F.col("_kept").alias("kept"))
 
 
-def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they came."""
-    return judge(measure(docs, text), host).where("kept").select(*(docs[c] for c in docs.columns))
+    apart = ("source", "text")
+    return unboxed(judge(measure(boxed(docs, *apart))).where("kept"), docs.columns, apart)

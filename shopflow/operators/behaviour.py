@@ -122,7 +122,8 @@ def task_chains(tasks: DataFrame, by: tuple[str, ...] = ("team_id",)) -> DataFra
     open_starts = starts.join(ends, keys + ["d"], "left_anti").withColumn("_end", F.lit(False))
     open_ends = ends.join(starts, keys + ["d"], "left_anti").withColumn("_end", F.lit(True))
     bounds = open_starts.unionByName(open_ends)
-    after = Window.partitionBy(*keys).orderBy("d").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, so the minimum of all later dates is a running one.
+    after = Window.partitionBy(*keys).orderBy(F.desc("d")).rowsBetween(Window.unboundedPreceding, -1)
     paired = bounds.withColumn(
         "_next_end", F.min(F.when(F.col("_end"), F.col("d"))).over(after)
     )

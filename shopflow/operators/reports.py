@@ -103,10 +103,11 @@ def monthly_top_customer(
         )
     else:
         weighted = heads.select("m", "customer_id", F.col("total").alias("value"))
+    # Summed first, so that a customer with very many invoices meets the join as one row a month.
     scored = (
-        weighted.join(known, "customer_id")
-        .groupBy("m", "customer_id")
+        weighted.groupBy("m", "customer_id")
         .agg(F.sum("value").alias("score"))
+        .join(known, "customer_id")
     )
     return _customer_pick(scored, shoppers)
 
@@ -416,7 +417,7 @@ def revenue_by_origin(lines: DataFrame, invoices: DataFrame, products: DataFrame
 
 def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue products on no invoice line; null codes on lines are ignored."""
-    sold = lines.select("product_id").where(F.col("product_id").isNotNull())
+    sold = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return products.join(sold, "product_id", "left_anti").select("product_id", "product_name")
 
 

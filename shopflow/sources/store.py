@@ -100,9 +100,14 @@ class TableStore:
         """
         path = self.new_version_path(name)
         self.ensure_namespace()
+        written = f"{name}_{uuid.uuid4().hex}"
+        # One task for each bucket, so each bucket is one file however many tasks made the rows.
+        (df.repartition(buckets, *columns).write.format("parquet")
+         .bucketBy(buckets, *columns).sortBy(*columns)
+         .option("path", path).saveAsTable(f"{self.namespace}.{written}"))
+        # The current table goes only once the new one is complete.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        (df.write.format("parquet").bucketBy(buckets, *columns).sortBy(*columns)
-         .option("path", path).saveAsTable(f"{self.namespace}.{name}"))
+        self.spark.sql(f"ALTER TABLE {self.qualified(written)} RENAME TO {self.qualified(name)}")
         return self.table(name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

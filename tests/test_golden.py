@@ -33,24 +33,23 @@ def actions(spark, rows):
 
 def test_action_rates_truncate_and_fraction(spark):
     df = actions(spark, [
-        (1, "start", None), (1, "cancel", None), (2, "start", None), (2, "publish", None),
-        (3, "start", None), (3, "cancel", None), (4, "start", None),
-        (5, "start", None), (5, "START ", None), (5, "publish", None),  # two starts, one publish
-        (6, "publish", None),                                           # no start at all
+        (21, "start", None), (21, "publish", None), (21, "publish", None),
+        (22, "start", None), (22, "start", None), (22, "start", None), (22, "cancel", None),
+        (23, "Start  ", None), (23, "start", None), (23, "publish", None), (23, "publish", None),
+        (23, "PUBLISH", None), (24, "cancel", None),  # never started anything
     ])
     got = {r.user_id: (r.publish_rate, r.cancel_rate) for r in behaviour.action_rates(df).collect()}
-    assert got == {1: (0.0, 1.0), 2: (1.0, 0.0), 3: (0.0, 1.0), 4: (0.0, 0.0),
-                   5: (0.0, 0.0), 6: (None, None)}
+    assert got == {21: (2.0, 0.0), 22: (0.0, 0.0), 23: (1.0, 0.0), 24: (None, None)}
     frac = {r.user_id: r.publish_rate for r in behaviour.action_rates(df, truncate=False).collect()}
-    assert frac[5] == 0.5 and frac[6] is None
+    assert frac[23] == 1.5 and frac[24] is None
 
 
 def test_net_flow_including_one_sided_and_null_accounts(spark):
-    rows = [(1, 5, 2, 10), (2, 1, 3, 15), (3, 2, 1, 20), (4, 2, 3, 25), (5, 3, 1, 20),
-            (6, 3, 2, 15), (7, 1, 4, 5), (7, 1, 4, 5), (8, None, 1, 7), (9, 6, 6, 9)]
-    df = frame(spark, schemas.TRANSFERS, [(i, s, r, a, D(2020, 2, 12)) for i, s, r, a in rows])
+    rows = [(11, 31, 32, 400), (12, 32, 33, 150), (13, 33, 31, 90), (14, 34, 31, 60),
+            (14, 34, 31, 60), (15, None, 33, 25), (16, 35, 35, 70), (17, 32, None, 5)]
+    df = frame(spark, schemas.TRANSFERS, [(i, s, r, a, D(2023, 8, 9)) for i, s, r, a in rows])
     got = {r.account: r.net_change for r in behaviour.net_flow(df).collect()}
-    assert got == {1: 27, 2: -20, 3: 5, 4: 5, 5: -10, 6: 0, None: -7}
+    assert got == {31: -250, 32: 245, 33: 85, 34: -60, 35: 0, None: -20}
     assert sum(got.values()) == 0
 
 
@@ -58,76 +57,76 @@ def test_top_page_per_day_keeps_ties(spark):
     df = frame(spark, schemas.USER_ACTIONS, [
         (i, 1, "view", "web", page, dt.datetime.combine(day, dt.time(3)), None)
         for i, (day, page) in enumerate(
-            [(D(2020, 1, 1), "apple")] * 2 + [(D(2020, 1, 1), "pear")] * 2
-            + [(D(2020, 1, 2), "pear")] * 3 + [(D(2020, 1, 2), "orange"), (D(2020, 1, 3), None)]
+            [(D(2023, 5, 4), "/cart")] * 3 + [(D(2023, 5, 4), "/help")] * 3
+            + [(D(2023, 5, 4), "/home"), (D(2023, 5, 6), "/cart"), (D(2023, 5, 7), None)]
+            + [(D(2023, 5, 6), "/home")] * 2
         )
     ])
     got = sorted((r.day, r.page_url) for r in behaviour.top_page_per_day(df).collect())
-    assert got == [(D(2020, 1, 1), "apple"), (D(2020, 1, 1), "pear"), (D(2020, 1, 2), "pear"),
-                   (D(2020, 1, 3), None)]
+    assert got == [(D(2023, 5, 4), "/cart"), (D(2023, 5, 4), "/help"), (D(2023, 5, 6), "/home"),
+                   (D(2023, 5, 7), None)]
 
 
 def test_last_action_gap(spark):
     df = actions(spark, [
-        (1, "start", D(2020, 2, 12)), (1, "cancel", D(2020, 2, 13)), (1, "publish", D(2020, 2, 19)),
-        (2, "start", D(2020, 2, 11)), (2, "publish", D(2020, 2, 14)),
-        (3, "start", D(2020, 2, 15)), (3, "cancel", D(2020, 2, 15)), (4, "start", D(2020, 2, 18)),
+        (41, "view", D(2023, 4, 9)), (41, "start", D(2023, 3, 30)), (41, "view", D(2023, 4, 2)),
+        (42, "start", D(2022, 12, 28)), (42, "publish", D(2023, 1, 3)),
+        (43, "view", D(2023, 7, 7)), (43, "view", D(2023, 7, 7)), (44, "cancel", D(2023, 9, 1)),
     ])
     got = {r.user_id: r.days_elapsed for r in behaviour.last_action_gap(df).collect()}
-    assert got == {1: 6, 2: 3, 3: 0, 4: None}
+    assert got == {41: 7, 42: 6, 43: 0, 44: None}
 
 
 def test_channel_overlap_shares_sum_to_one(spark):
-    mobile = [(u, "mobile") for u in (1, 2, 3, 4, 9, 2, 10)]
-    web = [(u, "web") for u in (6, 2, 3, 7, 4, 8, 5)]
+    mobile = [(u, "mobile") for u in (51, 52, 53, 54, 55, 51)]
+    web = [(u, "web") for u in (54, 55, 56, 57, 58, 59, 60)]
     df = frame(spark, schemas.USER_ACTIONS, [
-        (i, u, "view", c, None, T0, None) for i, (u, c) in enumerate(mobile + web + [(None, "web"), (11, None)])
+        (i, u, "view", c, None, T0, None) for i, (u, c) in enumerate(mobile + web + [(None, "web"), (61, None)])
     ])
     r = behaviour.channel_overlap(df).first()
-    assert (r.mobile_fraction, r.web_fraction, r.both_fraction) == (0.3, 0.4, 0.3)
+    assert (r.mobile_fraction, r.web_fraction, r.both_fraction) == (0.3, 0.5, 0.2)
 
 
 def test_task_chains_link_equal_endpoints_only(spark):
-    starts = [D(2020, 10, d) for d in (1, 2, 3, 13, 14, 28, 30)]
-    rows = [(i, 1, "t", s, s + dt.timedelta(days=1)) for i, s in enumerate(starts)]
-    rows += [(99, 1, "t", None, D(2020, 10, 5)), (100, None, "t", D(2020, 1, 1), D(2020, 1, 2))]
+    spans = [((3, 8), (3, 15)), ((3, 3), (3, 6)), ((4, 20), (4, 21)), ((4, 1), (4, 2)),
+             ((3, 6), (3, 8)), ((4, 10), (4, 20))]
+    rows = [(i, 7, "t", D(2023, *a), D(2023, *b)) for i, (a, b) in enumerate(spans)]
+    rows += [(99, 7, "t", None, D(2023, 3, 20)), (100, None, "t", D(2023, 1, 1), D(2023, 1, 2))]
     df = frame(spark, schemas.TASKS, rows)
     got = sorted((r.start_date, r.end_date, r.duration_days) for r in behaviour.task_chains(df).collect())
-    assert got == [(D(2020, 10, 1), D(2020, 10, 4), 3), (D(2020, 10, 13), D(2020, 10, 15), 2),
-                   (D(2020, 10, 28), D(2020, 10, 29), 1), (D(2020, 10, 30), D(2020, 10, 31), 1)]
+    assert got == [(D(2023, 3, 3), D(2023, 3, 15), 12), (D(2023, 4, 1), D(2023, 4, 2), 1),
+                   (D(2023, 4, 10), D(2023, 4, 21), 11)]
 
 
 def test_upgrade_rate_both_forms(spark):
     users = frame(spark, schemas.APP_USERS, [
-        (1, "Jon", D(2020, 2, 14)), (2, "Jane", D(2020, 2, 14)), (3, "Jill", D(2020, 2, 15)),
-        (4, "Josh", D(2020, 2, 15)), (5, "Jean", D(2020, 2, 16)), (6, "Justin", D(2020, 2, 17)),
-        (7, "Jeremy", D(2020, 2, 18)),
-    ])
+        (u, f"user {u}", D(2023, 6, 20) if u == 72 else D(2023, 6, 1)) for u in range(71, 79)])
     events = actions(spark, [
-        (1, "F1", D(2020, 3, 1)), (2, "F2", D(2020, 3, 2)), (2, "P", D(2020, 3, 12)),
-        (3, "F2", D(2020, 3, 15)), (4, "F2", D(2020, 3, 15)), (1, "P", D(2020, 3, 16)),
-        (3, "P", D(2020, 3, 22)),
+        (71, "F2", D(2023, 6, 5)), (71, "P", D(2023, 6, 25)), (72, "F2", D(2023, 6, 21)),
+        (72, "F2", D(2023, 6, 22)), (72, "P", D(2023, 6, 30)), (73, "F2", D(2023, 7, 1)),
+        (73, "P", D(2023, 8, 1)), (74, "P", D(2023, 6, 2)), (75, "F2", D(2023, 6, 9)),
     ])
-    assert behaviour.upgrade_rate(users, events).first().upgrade_rate == 0.14
-    assert behaviour.upgrade_rate(users, events, per_feature_user=True).first().upgrade_rate == 0.33
+    assert behaviour.upgrade_rate(users, events).first().upgrade_rate == 0.38
+    assert behaviour.upgrade_rate(users, events, per_feature_user=True).first().upgrade_rate == 0.5
 
 
 def test_score_rank_is_dense_and_descending(spark):
-    scores = [(1, 3.50), (2, 3.65), (3, 4.00), (4, 3.85), (5, 4.00), (6, 3.65), (6, 3.65), (7, None)]
+    scores = [(81, 7.25), (82, 9.1), (83, 7.25), (84, 2.0), (85, 9.95), (86, 9.1), (86, 9.1), (87, None)]
     df = frame(spark, schemas.SCORES, scores)
     for buckets in (1, 2, 5):
         got = sorted((r.score_id, r.score, r.score_rank) for r in behaviour.score_rank(df, buckets).collect())
-        assert got == [(1, 3.5, 4), (2, 3.65, 3), (3, 4.0, 1), (4, 3.85, 2), (5, 4.0, 1), (6, 3.65, 3)]
+        assert got == [(81, 7.25, 3), (82, 9.1, 2), (83, 7.25, 3), (84, 2.0, 4), (85, 9.95, 1), (86, 9.1, 2)]
 
 
 def test_product_pairs_top_three_with_tie_break(spark):
     lines = frame(spark, schemas.INVOICE_LINES, [
-        (o, i, p, 1, T0) for i, (o, p) in enumerate([(1, "1"), (1, "2"), (1, "3"), (2, "1"), (2, "2"),
-                                                      (2, "4"), (3, "5")])
+        (o, i, p, 1, T0) for i, (o, p) in enumerate(
+            [(501, p) for p in "123"] + [(502, p) for p in "13"] + [(503, p) for p in "234"])
     ])
-    products = frame(spark, schemas.PRODUCTS, [(str(i), n, Decimal(1), None) for i, n in enumerate("ABCDE", 1)])
+    products = frame(spark, schemas.PRODUCTS, [
+        (str(i), n, Decimal(1), None) for i, n in enumerate(("Cup", "Ink", "Pad", "Pen"), 1)])
     got = [(r.product_pair, r.purchase_freq) for r in behaviour.product_pairs(lines, products).collect()]
-    assert got == [("A B", 2), ("A C", 1), ("A D", 1)]
+    assert got == [("Cup Pad", 2), ("Ink Pad", 2), ("Cup Ink", 1)]
 
 
 def test_repeated_basket_line_multiplies_pairs(spark):

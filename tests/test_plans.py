@@ -48,3 +48,16 @@ def test_day_filter_reaches_the_scan(spark, capsys):
 def test_top_per_group_limits_before_the_shuffle(spark, capsys):
     plan = plan_text(behaviour.last_action_gap(spark, data_dir("sf0.001")), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+def test_busy_customers_and_products_are_reduced_before_joins(spark):
+    """With broadcasts off, sums and distinct codes stand below the joins that could be skewed."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        base = data_dir("sf0.001")
+        for job, reduced in ((retail.monthly_top_customer_unweighted, "sum("),
+                             (retail.unsold_products, "keys=[product_id")):
+            plan = job(spark, base)._jdf.queryExecution().sparkPlan().toString()
+            assert reduced in plan[plan.index("SortMergeJoin"):]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -12,8 +12,6 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +59,30 @@ def letter_features(text: str | None) -> np.ndarray | None:
     return counts / norm if norm else None
 
 
-def _pairwise(rows: DataFrame, label: str) -> dict:
+def _machine(x: np.ndarray, positive: np.ndarray, most: float = 10.0,
+             rounds: int = 25) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear support vector machine, by dual coordinate descent."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    sign = np.where(positive, 1.0, -1.0)
+    size = (x * x).sum(axis=1)
+    weights, share = np.zeros(x.shape[1]), np.zeros(len(x))
+    order = np.random.default_rng(1)
+    for _ in range(rounds):
+        for i in order.permutation(len(x)):
+            gain = (1 - sign[i] * (weights @ x[i])) / size[i]
+            new = min(max(share[i] + gain, 0.0), most)
+            weights += (new - share[i]) * sign[i] * x[i]
+            share[i] = new
+    return weights[:-1], float(weights[-1])
+
+
+def _pairwise(x: np.ndarray, labels: np.ndarray) -> dict:
     """Classes and, for each pair of them, the weights of a machine that is positive for the first."""
-    classes = [r[0] for r in rows.select(label).distinct().orderBy(label).collect()]
+    classes = sorted(set(labels))
     machines = []
-    for one, other in combinations(classes, 2):
-        pair = rows.where(F.col(label).isin(one, other)).select(
-            "features", (F.col(label) == one).cast("double").alias("label"))
-        model = LinearSVC(maxIter=25, regParam=1e-4, standardization=False).fit(pair)
-        machines.append((classes.index(one), classes.index(other),
-                         model.coefficients.toArray(), float(model.intercept)))
+    for one, other in combinations(range(len(classes)), 2):
+        pair = np.isin(labels, (classes[one], classes[other]))
+        machines.append((one, other, *_machine(x[pair], labels[pair] == classes[one])))
     return {"classes": classes, "machines": machines}
 
 
@@ -88,23 +100,22 @@ def learn(labelled: DataFrame, families: dict[str, str] | None = None,
     if not shares:
         return {"families": {"classes": [], "machines": []}, "languages": {}}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    family = F.create_map(*(F.lit(x) for lang in shares for x in (lang, families.get(lang, lang))))
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([letter_features(t) for t in texts], dtype=object)
+        found = (letter_features(t) for t in texts)
+        return pd.Series([None if x is None else x.astype(np.float32).tobytes() for x in found],
+                         dtype=object)
 
+    # The sample is bounded, so the driver can hold it: some kilobytes a document.
     spot = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
-    rows = (
-        labelled.where(spot < share).select("lang", family[F.col("lang")].alias("family"),
-                                            features("text").alias("f"))
-        .where("f is not null").select("lang", "family", array_to_vector("f").alias("features"))
-        .coalesce(4).cache()
-    )
-    groups = _pairwise(rows, "family")
-    languages = {g: _pairwise(rows.where(F.col("family") == g), "lang") for g in groups["classes"]}
-    rows.unpersist()
-    return {"families": groups, "languages": languages}
+    rows = [r for r in labelled.where(spot < share).select("lang", features("text")).collect() if r[1]]
+    rows.sort(key=lambda r: (r[0], r[1]))
+    x = np.array([np.frombuffer(r[1], np.float32) for r in rows], np.float64)
+    langs = np.array([r[0] for r in rows], object)
+    groups = np.array([families.get(lang, lang) for lang in langs], object)
+    return {"families": _pairwise(x, groups),
+            "languages": {g: _pairwise(x[groups == g], langs[groups == g]) for g in set(groups)}}
 
 
 def _choose(step: dict, x: np.ndarray) -> tuple[str, float]:

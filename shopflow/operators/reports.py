@@ -441,3 +441,44 @@ def monthly_customer_counts(invoices: DataFrame) -> DataFrame:
         )
         .select(month_text("m").alias("month"), "customers", "new_customers")
     )
+
+
+def invoice_line_reconciliation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Headers without lines ('no_lines') and line groups without a header ('no_header')."""
+    per_invoice = lines.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("qty").cast("bigint").alias("units"))
+    heads = invoices.select("invoice_id", "invoice_date", "total", F.lit(True).alias("_head"))
+    return (
+        heads.join(per_invoice, "invoice_id", "full")
+        .where(F.col("_head").isNull() | F.col("_rows").isNull())
+        .select(
+            "invoice_id",
+            F.when(F.col("_head"), "no_lines").otherwise("no_header").alias("problem"),
+            "invoice_date", "total", F.coalesce("_rows", F.lit(0)).alias("line_rows"), "units",
+        )
+    )
+
+
+def customer_monthly_recency(invoices: DataFrame) -> DataFrame:
+    """Per customer and month since their first, days since they last bought in an earlier month.
+
+    Months without a purchase have a row too, up to the last month with any invoice. Purchases are
+    reduced to one row per customer and month first, so the window sees at most one row a month.
+    """
+    months = invoices.agg(F.struct(F.array_sort(F.collect_set(_month())).alias("all"))).scalar()
+    bought = (
+        invoices.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", _month().alias("m")).agg(F.max("invoice_date").alias("_last"))
+    )
+    every = (
+        bought.groupBy("customer_id").agg(F.min("m").alias("_first"))
+        .withColumn("_months", months["all"])
+        .select("customer_id", "_first", F.explode("_months").alias("m"))
+        .where("m >= _first").drop("_first")
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("m").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return every.join(bought, ["customer_id", "m"], "left").select(
+        "customer_id", month_text("m").alias("month"), F.col("_last").isNotNull().alias("purchased"),
+        F.datediff("m", F.last("_last", ignorenulls=True).over(earlier)).alias("days_since_previous"),
+    )

@@ -150,3 +150,12 @@ def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_customer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_customer_counts(Tables(spark, base_dir).invoices)
+
+
+def invoice_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.invoice_line_reconciliation(t.invoices, t.invoice_lines)
+
+
+def customer_monthly_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_monthly_recency(Tables(spark, base_dir).invoices)

@@ -32,6 +32,8 @@ JOBS = [
     "revenue_by_origin",
     "unsold_products",
     "monthly_customer_counts",
+    "invoice_line_reconciliation",
+    "customer_monthly_recency",
 ]
 
 

@@ -256,6 +256,27 @@ def product_pair_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_pair_lift(lines: DataFrame) -> DataFrame:
+    """Support and lift of every product pair, next to its co-purchase counts.
+
+    support is the share of invoices holding both products. lift compares it with the share that
+    independent purchases would give: above 1, the two are bought together more often.
+    """
+    holding = (
+        lines.where(F.col("product_id").isNotNull()).select("invoice_id", "product_id").distinct()
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    baskets = lines.agg(F.count_distinct("invoice_id").alias("n")).scalar()
+    a = holding.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_na"))
+    b = holding.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"))
+    n, both = baskets.cast("double"), F.col("invoices").cast("double")
+    return (
+        product_pair_counts(lines).join(a, "product_a").join(b, "product_b")
+        .select("product_a", "product_b", "pair_count", "invoices", (both / n).alias("support"),
+                (both * n / (F.col("_na").cast("double") * F.col("_nb"))).alias("lift"))
+    )
+
+
 def product_pairs(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent product pairs on one invoice, labelled 'name_a name_b'.
 
@@ -320,3 +341,36 @@ def approx_monthly_customers(invoices: DataFrame, rsd: float = 0.01) -> DataFram
         .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
         .select(F.date_format("m", "MM-yyyy").alias("month"), "customers")
     )
+
+
+def start_outcomes(actions: DataFrame) -> DataFrame:
+    """How each start ended: with the user's next publish or cancel, unless they start again first.
+
+    So only the next start, publish or cancel matters. It is looked up within the user's day, and
+    for the last action of a day in the first one of the user's next active day. A heavy user's
+    actions are therefore sorted one day at a time.
+    """
+    kinds = [F.when(action_is("action", k), k) for k in ("start", "publish", "cancel")]
+    events = (
+        _once(actions.where(F.col("user_id").isNotNull()), "action_id")
+        .select("action_id", "user_id", "action_at", utc_date("action_at").alias("_day"),
+                F.coalesce(*kinds).alias("_kind"))
+        .where(F.col("_kind").isNotNull())
+    )
+    event, order = F.struct("_kind", "action_at"), F.struct("action_at", "action_id")
+    next_day = (
+        events.groupBy("user_id", "_day").agg(F.min_by(event, order).alias("_first"))
+        .select("user_id", "_day",
+                F.lead("_first").over(Window.partitionBy("user_id").orderBy("_day")).alias("_later"))
+    )
+    in_day = Window.partitionBy("user_id", "_day").orderBy("action_at", "action_id")
+    following = F.coalesce("_next", "_later")
+    ended = following["_kind"].isin("publish", "cancel")
+    return (
+        events.withColumn("_next", F.lead(event).over(in_day))
+        .where(F.col("_kind") == "start")
+        .join(next_day, ["user_id", "_day"])
+        .select("action_id", "user_id", F.col("action_at").alias("started_at"),
+                F.when(ended, following["_kind"]).otherwise("open").alias("outcome"),
+                F.when(ended, following["action_at"]).alias("ended_at"))
+    )

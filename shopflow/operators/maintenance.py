@@ -8,7 +8,7 @@ the result never depends on the order in which changes arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.dimensions import latest_prices
@@ -81,17 +81,19 @@ def _revalue(invoices: DataFrame, new_totals: DataFrame) -> DataFrame:
 def current_prices(products: DataFrame, price_changes: DataFrame) -> DataFrame:
     """The catalogue with each product's latest changed price, and when it changed.
 
-    Products without a usable change keep their price and get a null
-    ``price_changed_at``; changes for products not in the catalogue are ignored.
+    Products without a usable change keep their price and their ``price_changed_at`` (null for a
+    catalogue without that column); so do products that a newer change has already reached.
+    Changes for products not in the catalogue are ignored.
     """
-    latest = latest_prices(price_changes)
-    return products.join(latest, "product_id", "left").select(
+    known = F.col("price_changed_at") if "price_changed_at" in products.columns else F.lit(None)
+    catalogue = products.withColumn("_known", known.cast("timestamp")).drop("price_changed_at")
+    newer = F.col("price_changed_at") >= F.coalesce("_known", "price_changed_at")
+    return catalogue.join(latest_prices(price_changes), "product_id", "left").select(
         "product_id",
         "product_name",
-        F.when(F.col("price_changed_at").isNotNull(), F.col("new_price"))
-        .otherwise(F.col("price")).cast("decimal(18,2)").alias("price"),
+        F.when(newer, F.col("new_price")).otherwise(F.col("price")).cast("decimal(18,2)").alias("price"),
         "origin",
-        "price_changed_at",
+        F.when(newer, F.col("price_changed_at")).otherwise(F.col("_known")).alias("price_changed_at"),
     )
 
 
@@ -223,3 +225,66 @@ def price_change_impact(lines: DataFrame, products: DataFrame, price_changes: Da
             .cast("decimal(38,2)").alias("value_change"),
         )
     )
+
+
+def line_change_values(changes: DataFrame, price_changes: DataFrame, products: DataFrame) -> DataFrame:
+    """Value every line change at the list price in force when it happened.
+
+    The price is the latest one set at or before the change, else the catalogue price. It is looked
+    up within the product's hour, and before that in the last price of an earlier hour. A hot
+    product's changes are therefore sorted one hour at a time.
+    """
+    hour = F.date_trunc("hour", "changed_at").alias("_hour")
+    priced = price_changes.where(F.col("new_price").isNotNull()).select(
+        "product_id", hour, "changed_at", F.col("change_id").alias("_price_id"), "new_price")
+    wanted = changes.dropDuplicates(["change_id"]).select(
+        "change_id", "invoice_id", "product_id", "image", "qty", "changed_at", hour)
+
+    by_hour = priced.groupBy("product_id", "_hour").agg(
+        F.max_by("new_price", F.struct("changed_at", "_price_id")).alias("_last"))
+    hours = by_hour.unionByName(wanted.select("product_id", "_hour").distinct(), allowMissingColumns=True)
+    before = Window.partitionBy("product_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        hours.groupBy("product_id", "_hour").agg(F.max("_last").alias("_last"))
+        .withColumn("_earlier", F.last("_last", ignorenulls=True).over(before))
+        .select("product_id", "_hour", "_earlier")
+    )
+    # A price set at the same moment comes first: line changes have no price id, and nulls sort last.
+    so_far = Window.partitionBy("product_id", "_hour").orderBy(
+        "changed_at", F.col("_price_id").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_hour = (
+        wanted.unionByName(priced, allowMissingColumns=True)
+        .withColumn("_current", F.last("new_price", ignorenulls=True).over(so_far))
+        .where(F.col("change_id").isNotNull())
+    )
+    listed = products.select("product_id", "price", F.lit(True).alias("_listed"))
+    price = F.when(F.col("_listed"), F.coalesce("_current", "_earlier", "price")).cast("decimal(18,2)")
+    sign = F.when(F.col("image") == "inserted", 1).otherwise(-1)
+    return (
+        in_hour.join(earlier, ["product_id", "_hour"], "left").join(listed, "product_id", "left")
+        .select("change_id", "invoice_id", "product_id", "changed_at", price.alias("price"),
+                (sign * F.col("qty") * price).cast("decimal(38,2)").alias("value"))
+    )
+
+
+def refreshed_invoices(
+    invoices: DataFrame, lines_after: DataFrame, catalogue: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Invoices revalued where a line change names them or a product on their lines was re-priced.
+
+    ``lines_after`` are the lines after the changes, and ``catalogue`` holds the new prices with
+    ``price_changed_at`` set on re-priced products. Other invoices keep their stored total.
+    """
+    prices = catalogue.select("product_id", "price", F.col("price_changed_at").isNotNull().alias("_changed"))
+    valued = lines_after.join(prices, "product_id", "left").groupBy("invoice_id").agg(
+        F.sum(_line_value(F.col("qty"), F.col("price"))).alias("_value"),
+        F.max(F.coalesce("_changed", F.lit(False))).alias("_repriced"),
+    )
+    named = changes.select("invoice_id", F.lit(True).alias("_named")).distinct()
+    stale = F.coalesce("_named", F.lit(False)) | F.coalesce("_repriced", F.lit(False))
+    return invoices.join(valued, "invoice_id", "left").join(named, "invoice_id", "left").select(
+        "invoice_id", "invoice_date", "customer_id", "employee_id",
+        F.when(stale, F.coalesce("_value", F.lit(0))).otherwise(F.col("total"))
+        .cast("decimal(38,2)").alias("total"),
+    )

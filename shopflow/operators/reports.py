@@ -482,3 +482,47 @@ def customer_monthly_recency(invoices: DataFrame) -> DataFrame:
         "customer_id", month_text("m").alias("month"), F.col("_last").isNotNull().alias("purchased"),
         F.datediff("m", F.last("_last", ignorenulls=True).over(earlier)).alias("days_since_previous"),
     )
+
+
+def customer_retention_cohorts(invoices: DataFrame) -> DataFrame:
+    """Share of each month's new customers who buy again in each later month.
+
+    A customer's months are collected as a set, which the calendar bounds, so one shuffle on the
+    customer gives both the first month and every later one.
+    """
+    months = (
+        invoices.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.collect_set(_month()).alias("_months"))
+        .select(F.array_min("_months").alias("_first"), F.explode("_months").alias("m"))
+    )
+    after = (F.year("m") - F.year("_first")) * 12 + F.month("m") - F.month("_first")
+    counted = months.groupBy("_first", after.cast("int").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    # Every customer of a cohort bought in its first month.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("_first"))
+    return counted.withColumn("cohort_size", size).select(
+        month_text("_first").alias("cohort"), "months_after", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def product_demand_forecast(
+    lines: DataFrame, invoices: DataFrame, month: _dt.date, history: int = 12
+) -> DataFrame:
+    """Expected units of every product in the month that starts on ``month``.
+
+    The forecast is the product's mean monthly units over the last ``history`` months before it,
+    or over the months since the first invoice if there are fewer. Months without sales count as
+    0, and a product with more returns than sales is expected to sell 0. Later invoices are not read.
+    """
+    past = invoices.where(F.col("invoice_date") < F.lit(month)).select("invoice_id", "invoice_date")
+    since = F.add_months(F.lit(month), -history)
+    known = past.agg(F.ceil(F.months_between(F.lit(month), F.trunc(F.min("invoice_date"), "month")))
+                     .alias("n")).scalar()
+    recent = F.when(F.col("invoice_date") >= since, F.coalesce("qty", F.lit(0))).otherwise(0)
+    return (
+        lines.where(F.col("product_id").isNotNull()).join(past, "invoice_id")
+        .groupBy("product_id").agg(F.sum(recent).alias("_units"))
+        .select("product_id", (F.greatest("_units", F.lit(0)) / F.least(known, F.lit(history)))
+                .cast("double").alias("forecast_units"))
+    )

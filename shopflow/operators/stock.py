@@ -412,3 +412,17 @@ def low_stock_products(closing: DataFrame, products: DataFrame, low_below: int =
         .join(products.select("product_id", "product_name", "origin"), "product_id", "left")
         .select("product_id", "on_hand", "product_name", "origin")
     )
+
+
+def latest_levels(log: DataFrame) -> DataFrame:
+    """Newest logged stock level of every product: latest changed_at, ties to the larger entry_id.
+
+    Entries without a product or a level are ignored. The result has the columns of a log, so it
+    can be folded again together with later entries.
+    """
+    entry = F.struct("changed_at", "entry_id", "on_hand")
+    return (
+        log.where(F.col("product_id").isNotNull() & F.col("on_hand").isNotNull())
+        .groupBy("product_id").agg(F.max(entry).alias("_e"))
+        .select("product_id", "_e.on_hand", "_e.changed_at", "_e.entry_id")
+    )

@@ -76,3 +76,11 @@ def approx_monthly_active_users(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_monthly_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.approx_monthly_customers(Tables(spark, base_dir).invoices)
+
+
+def product_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.product_pair_lift(Tables(spark, base_dir).invoice_lines)
+
+
+def start_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.start_outcomes(Tables(spark, base_dir).user_actions)

@@ -12,6 +12,7 @@ from shopflow.sources.reader import Tables, read_table
 from shopflow.sources.store import TableStore
 
 BEST_CUSTOMER_DAY = _dt.date(2024, 12, 24)
+FORECAST_MONTH = _dt.date(2024, 12, 1)
 
 
 def monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,3 +160,12 @@ def invoice_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 def customer_monthly_recency(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_monthly_recency(Tables(spark, base_dir).invoices)
+
+
+def customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_retention_cohorts(Tables(spark, base_dir).invoices)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str, month=FORECAST_MONTH) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.product_demand_forecast(t.invoice_lines, t.invoices, month)

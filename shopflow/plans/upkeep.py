@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import maintenance, stock
+from shopflow.operators import maintenance, reports, stock
 from shopflow.sources.reader import Tables
 from shopflow.sources.store import TableStore
 
@@ -141,3 +141,30 @@ def truncate_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return maintenance.price_change_impact(t.invoice_lines, t.products, t.price_changes)
+
+
+def line_change_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return maintenance.line_change_values(t.line_changes, t.price_changes, t.products)
+
+
+def stock_ledger_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fold the log of stock levels into one version of the stock table, in few files."""
+    levels = stock.latest_levels(Tables(spark, base_dir).stock_log)
+    return TableStore(spark).write(levels.hint("rebalance"), "stock")
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply both change feeds to catalogue, lines, invoices and stock; rebuild the monthly report.
+
+    Each table is stored before the next one is computed from it.
+    """
+    t, store = Tables(spark, base_dir), TableStore(spark)
+    changes = t.line_changes
+    catalogue = store.write(maintenance.current_prices(t.products, t.price_changes), "catalogue_refreshed")
+    lines = store.write(maintenance.lines_after_changes(t.invoice_lines, changes), "invoice_lines_refreshed")
+    invoices = store.write(
+        maintenance.refreshed_invoices(t.invoices, lines, catalogue, changes), "invoices_refreshed")
+    store.write(_moved(spark, base_dir, None), "stock")
+    report = reports.monthly_report(invoices, lines, catalogue, t.shoppers, t.staff)
+    return store.write(report.withColumn("revenue", F.col("revenue").cast("decimal(38,2)")), "monthly_report")

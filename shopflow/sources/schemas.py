@@ -73,6 +73,14 @@ PRICE_CHANGES = _schema(
     ("changed_at", T.TimestampType()),
 )
 
+STOCK_LOG = _schema(
+    ("entry_id", T.LongType()),
+    ("batch_id", T.LongType()),
+    ("product_id", T.StringType()),
+    ("on_hand", T.LongType()),
+    ("changed_at", T.TimestampType()),
+)
+
 APP_USERS = _schema(
     ("user_id", T.LongType()),
     ("user_name", T.StringType()),
@@ -123,6 +131,7 @@ TABLES: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES,
     "line_changes": LINE_CHANGES,
     "price_changes": PRICE_CHANGES,
+    "stock_log": STOCK_LOG,
     "app_users": APP_USERS,
     "user_actions": USER_ACTIONS,
     "transfers": TRANSFERS,

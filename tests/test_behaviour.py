@@ -20,6 +20,8 @@ JOBS = [
     "product_pair_counts",
     "product_pairs",
     "parse_action_days",
+    "product_pair_lift",
+    "start_outcomes",
 ]
 
 

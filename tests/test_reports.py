@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from conftest import assert_same, data_dir, duck_for
@@ -34,6 +36,7 @@ JOBS = [
     "monthly_customer_counts",
     "invoice_line_reconciliation",
     "customer_monthly_recency",
+    "customer_retention_cohorts",
 ]
 
 
@@ -42,3 +45,19 @@ JOBS = [
 def test_report_matches_sql(spark, job, scale):
     folder = data_dir(scale)
     assert_same(getattr(retail, job)(spark, folder), duck_for(folder), SQL[job])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_is_at_least_as_good_as_repeating_the_last_month(spark, scale):
+    folder = data_dir(scale)
+    month = retail.FORECAST_MONTH
+    sold = {(p, m): u for p, m, u in duck_for(folder).execute(
+        "SELECT product_id, CAST(date_trunc('month', invoice_date) AS DATE), CAST(sum(coalesce(qty, 0)) AS BIGINT) "
+        "FROM invoice_lines JOIN invoices USING (invoice_id) WHERE product_id IS NOT NULL GROUP BY 1, 2").fetchall()}
+    got = {r.product_id: r.forecast_units for r in retail.product_demand_forecast(spark, folder).collect()}
+    assert set(got) == {p for p, m in sold if m < month}
+    assert all(v >= 0 for v in got.values())
+    before = (month - dt.timedelta(days=1)).replace(day=1)
+    error = sum((v - sold.get((p, month), 0)) ** 2 for p, v in got.items())
+    repeated = sum((sold.get((p, before), 0) - sold.get((p, month), 0)) ** 2 for p in got)
+    assert error <= repeated

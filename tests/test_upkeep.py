@@ -31,6 +31,9 @@ JOBS = [
     "low_stock_products",
     "truncate_stock",
     "price_change_impact",
+    "line_change_values",
+    "stock_ledger_compaction",
+    "nightly_refresh",
 ]
 
 

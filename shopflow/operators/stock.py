@@ -9,19 +9,18 @@ stock after each line depend on every earlier line of the product, and a
 running sum gives wrong answers. :func:`allocate` therefore runs an ordered
 scan, but never puts a whole product in one task:
 
-1. Lines are range-partitioned on (product, allocation order) and
-   checkpointed, so each partition holds a contiguous slice of the global
-   order; a hot product simply spans several partitions.
-2. In every partition, the first product run is summarised as a transfer
-   table: the stock after the run for every possible stock before it
-   (stock values are bounded by the opening stock plus all returned units).
-   Every other run starts at its opening stock, so only its end is kept.
-3. Per product, the few summaries (at most two per partition) are chained
-   in partition order with a native ``aggregate`` fold, giving the true
-   starting stock of every partition's first run.
+1. Lines are range-partitioned on (product, allocation order), each product's
+   stock row first, and checkpointed. Each partition holds a contiguous slice
+   of the global order; a hot product simply spans several partitions.
+2. Every partition says how far its first and last product run limit the stock
+   left after them. Chained per product, that bounds the stock at each
+   partition's start, to about the largest single quantity.
+3. For a run that continues from the partition before, a table gives the stock
+   after it for every stock within those bounds. Chaining the tables gives the
+   true stock at each partition's start.
 4. The partitions are replayed with those starts to write the ledger.
 
-Only steps 2 and 4 run Python, one partition at a time, streaming Arrow batches.
+The passes run Python on one partition at a time, streaming Arrow batches.
 """
 
 from __future__ import annotations
@@ -141,129 +140,141 @@ def oversold(stock: DataFrame, lines: DataFrame) -> DataFrame:
 # Checked allocation in line order
 # ---------------------------------------------------------------------------
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("_seg", T.IntegerType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("opening", T.LongType()),
-    T.StructField("table", T.ArrayType(T.LongType())),
-    T.StructField("end_state", T.LongType()),
-])
-
-HEAD, TAIL = 1, 2
-
-
-def _summarise(lo: int, hi: int):
-    """Per partition: the transfer table of its first run and the end of its last run."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seg = None
-        first_product = first_open = None
-        table = None
-        current = None
-        in_first = True
-        state = 0
-        run_open = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if seg is None:
-                seg = int(pdf["_seg"].iloc[0])
-            products = pdf["product_id"].to_numpy()
-            qtys = pdf["_q"].to_numpy()
-            opens = pdf["_open"].to_numpy()
-            for i in range(len(products)):
-                product = products[i]
-                if product != current:
-                    if current is None:
-                        first_product, first_open = product, int(opens[i])
-                        table = np.arange(lo, hi + 1, dtype=np.int64)
-                    else:
-                        in_first = False
-                        state = run_open = int(opens[i])
-                    current = product
-                q = int(qtys[i])
-                if in_first:
-                    table = np.where(q > table, table, table - q)
-                elif q <= state:
-                    state -= q
-        rows = []
-        if current is not None:
-            rows.append((seg, HEAD, first_product, first_open, table.tolist(), None))
-            if not in_first:
-                rows.append((seg, TAIL, current, run_open, None, state))
-        yield pd.DataFrame(rows, columns=[f.name for f in _SUMMARY_SCHEMA.fields])
-
-    return summarise
+_RUN_FIELDS = "_seg int, product_id string, opening bigint"
+_BOUND_SCHEMA = f"{_RUN_FIELDS}, least bigint, used bigint"
+_TRANSFER_SCHEMA = f"{_RUN_FIELDS}, closing bigint, low bigint, table array<bigint>"
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str, int | None, np.ndarray]]:
+    """Pieces of one product within one batch: partition, product, opening stock if it starts here, units."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        products = pdf["product_id"].to_numpy()
+        units, opens = pdf["_q"].to_numpy(), pdf["_open"].to_numpy()
+        seg = int(pdf["_seg"].iloc[0])
+        cuts = np.flatnonzero(products[1:] != products[:-1]) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(products)]):
+            opening = None if pd.isna(opens[start]) else int(opens[start])
+            yield seg, products[start], opening, units[start + (opening is not None):end]
+
+
+def _bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per partition, how its first and last product run limit the stock left after them.
+
+    A line of q units leaves at most max(q - 1, m - q) of at most m units: it is either refused,
+    because less than q was left, or taken. Over a whole run that becomes max(least, m - used).
+    """
+    first = last = None
+    for seg, product, opening, units in _runs(batches):
+        after = units.sum() - np.cumsum(units)
+        least, used = int((units - 1 - after).max(initial=-1 - units.sum())), int(units.sum())
+        if last is not None and last[1] == product:
+            last[3:] = max(least, last[3] - used), last[4] + used
+        else:
+            last = [seg, product, opening, least, used]
+            first = first or last
+    rows = [] if first is None else [first] if first is last else [first, last]
+    yield pd.DataFrame(rows, columns=["_seg", "product_id", "opening", "least", "used"]).astype(
+        {"opening": "Int64"})
+
+
+def _transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stock after each run: one number if the run starts here, else one for every possible start."""
+    runs: dict[str, dict] = {}
+    for pdf in batches:
+        limits = dict(zip(pdf["product_id"], zip(pdf["_low"], pdf["_high"])))
+        for seg, product, opening, units in _runs([pdf]):
+            if product not in runs:
+                low, high = limits[product]
+                if opening is not None:
+                    left = np.array([opening])
+                else:
+                    # Without limits the product has no stock row, so there is nothing to follow.
+                    left = np.arange(0 if pd.isna(low) else low, 0 if pd.isna(low) else high + 1, dtype=np.int64)
+                runs[product] = {"_seg": seg, "product_id": product, "opening": opening,
+                                 "low": None if pd.isna(low) else int(low), "table": left}
+            left = runs[product]["table"]
+            if len(left):
+                for q in units.tolist():
+                    left = np.where(q > left, left, left - q)
+                runs[product]["table"] = left
+    for run in runs.values():
+        run["closing"] = None if run["opening"] is None else int(run["table"][0])
+    yield pd.DataFrame(
+        runs.values(), columns=["_seg", "product_id", "opening", "closing", "low", "table"]
+    ).astype({"opening": "Int64", "closing": "Int64", "low": "Int64"})
+
+
+def _chain(runs: DataFrame, value: str, step) -> DataFrame:
+    """Fold ``step`` over a product's runs in partition order; one row per run with the value before it.
+
+    A product has one run in each partition it reaches, so the folded lists are bounded by the
+    number of partitions.
+    """
+    init = F.struct(F.lit(None).cast(value).alias("v"),
+                    F.array().cast(f"array<struct<seg:int,before:{value}>>").alias("seen"))
+
+    def fold(acc, run):
+        seen = F.array_append(acc["seen"], F.struct(run["_seg"].alias("seg"), acc["v"].alias("before")))
+        return F.struct(step(acc["v"], run).cast(value).alias("v"), seen.alias("seen"))
+
+    listed = runs.groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct(*[c for c in runs.columns if c != "product_id"]))).alias("_runs"))
+    return listed.select("product_id", F.explode(F.aggregate("_runs", init, fold)["seen"]).alias("_s")).select(
+        "product_id", F.col("_s.seg").alias("_seg"), F.col("_s.before").alias("_before"))
+
+
+def _limits_after(before, run):
+    """Lowest and highest possible stock after a run; null for a product without a stock row."""
+    starts = run["opening"].isNotNull()
+    low = F.when(starts, F.least(run["opening"], F.lit(0))).otherwise(before["low"])
+    high = F.when(starts, run["opening"]).otherwise(before["high"])
+    return F.when(high.isNotNull(), F.struct(
+        low.alias("low"), F.greatest(low, run["least"], high - run["used"]).alias("high")))
+
+
+def _stock_after(before, run):
+    """Stock after a run, looked up by the stock before it unless the run starts with its own."""
+    return F.coalesce(run["closing"], F.get(run["table"], (before - run["low"]).cast("int")))
 
 
 def _replay(low_below: int):
-    """Per partition: decide every line, starting the first run at its chained stock."""
+    """Per partition: decide every line, starting a continued run at its chained stock."""
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        state = 0
+        current = left = None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            products = pdf["product_id"].to_numpy()
-            qtys = pdf["_q"].to_numpy()
-            opens = pdf["_open"].to_numpy()
-            starts = pdf["_head_start"].to_numpy()
-            status = np.empty(n, dtype=object)
-            shortfall = np.zeros(n, dtype=np.int64)
-            remaining = np.zeros(n, dtype=np.int64)
-            for i in range(n):
-                product = products[i]
+            status, shortfall, remaining = [], [], []
+            for product, q, opens, opening, continued, before in zip(
+                pdf["product_id"].tolist(), pdf["_q"].tolist(),
+                pdf["_open"].notna().tolist(), pdf["_open"].tolist(),
+                pdf["_before"].notna().tolist(), pdf["_before"].tolist(),
+            ):
                 if product != current:
-                    first_run = current is None
-                    current = product
-                    start = starts[i] if first_run else None
-                    state = int(opens[i]) if start is None or pd.isna(start) else int(start)
-                q = int(qtys[i])
-                if q > state:
-                    status[i] = "shortage"
-                    shortfall[i] = q - state
+                    current, left = product, int(before) if continued else None
+                short = 0
+                if opens:
+                    left, state = int(opening), None
+                elif left is None:
+                    state = "untracked"
+                elif q > left:
+                    state, short = "shortage", q - left
                 else:
-                    state -= q
-                    status[i] = "low" if state < low_below else "ok"
-                remaining[i] = state
+                    left -= q
+                    state = "low" if left < low_below else "ok"
+                status.append(state)
+                shortfall.append(short)
+                remaining.append(left)
             out = pdf[["invoice_id", "line_no", "product_id", "qty", "entered_at"]].copy()
             out["status"] = status
             out["shortfall"] = shortfall
-            out["remaining"] = remaining
-            yield out
+            out["remaining"] = pd.array(remaining, dtype="Int64")
+            yield out[pdf["_open"].isna()]
 
     return replay
 
 
-def _chain_starts(summaries: DataFrame, lo: int) -> DataFrame:
-    """Starting stock of every partition's first run, chained per product in partition order."""
-    entries = summaries.groupBy("product_id").agg(
-        F.sort_array(F.collect_list(F.struct("_seg", "kind", "table", "end_state"))).alias("e"),
-        F.max("opening").alias("opening"),
-    )
-    start_type = "array<struct<seg:int,start:bigint>>"
-    init = F.struct(
-        F.col("opening").cast("bigint").alias("v"), F.array().cast(start_type).alias("starts")
-    )
-
-    def step(acc, e):
-        after_head = F.element_at(e["table"], (acc["v"] - F.lit(lo) + F.lit(1)).cast("int"))
-        value = F.when(e["kind"] == TAIL, e["end_state"]).otherwise(after_head)
-        starts = F.when(
-            e["kind"] == HEAD,
-            F.array_append(acc["starts"], F.struct(e["_seg"].alias("seg"), acc["v"].alias("start"))),
-        ).otherwise(acc["starts"])
-        return F.struct(value.cast("bigint").alias("v"), starts.alias("starts"))
-
-    chained = entries.select(F.aggregate("e", init, step).alias("r"))
-    return chained.select(F.explode("r.starts").alias("s")).select(
-        F.col("s.seg").alias("_seg"), F.col("s.start").alias("_head_start")
-    )
-
-
 def allocate(
     stock: DataFrame,
     lines: DataFrame,
@@ -280,8 +291,9 @@ def allocate(
     'shortage' (shortfall = qty - stock, stock unchanged); otherwise the stock
     drops by qty and the line is 'low' below ``low_below`` left, else 'ok'.
     Lines whose product is null or has no stock row are 'untracked'. One
-    ledger row per line row, repeats included. ``partitions`` sets the number
-    of range partitions; by default it grows with the number of lines.
+    ledger row per line row, repeats included. ``stock`` has one row per
+    product. ``partitions`` sets the number of range partitions; by default it
+    grows with the number of lines.
     """
     spark = lines.sparkSession
     if partitions:
@@ -294,18 +306,21 @@ def allocate(
                       -(-n_rows // LINES_PER_PARTITION))
     ensure_checkpoint_dir(spark)
 
-    joined = lines.join(
-        stock.select("product_id", F.col("on_hand").alias("_open")), "product_id", "left"
-    )
-    untracked = joined.where(F.col("_open").isNull()).select(
-        "invoice_id", "line_no", "product_id", "qty", "entered_at",
+    columns = ["invoice_id", "line_no", "product_id", "qty", "entered_at"]
+    unnamed = lines.where(F.col("product_id").isNull()).select(
+        *columns,
         F.lit("untracked").alias("status"),
         F.lit(0).cast("bigint").alias("shortfall"),
         F.lit(None).cast("bigint").alias("remaining"),
     )
-    order = [F.col("product_id")] + [F.col(c).asc_nulls_first() for c in order_by]
+    # The stock row of a product sorts before its lines, so no join brings them together.
+    opening = stock.where(F.col("product_id").isNotNull() & F.col("on_hand").isNotNull()).select(
+        "product_id", F.col("on_hand").cast("bigint").alias("_open"))
+    order = [F.col("product_id"), F.col("_open").isNull(), *[F.col(c).asc_nulls_first() for c in order_by]]
     ordered = (
-        joined.where(F.col("_open").isNotNull())
+        lines.where(F.col("product_id").isNotNull())
+        .select(*dict.fromkeys([*columns, *order_by]))
+        .unionByName(opening, allowMissingColumns=True)
         .withColumn("_q", F.coalesce(F.col("qty"), F.lit(0)).cast("bigint"))
         .repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
@@ -313,34 +328,28 @@ def allocate(
         .checkpoint(eager=True)
     )
 
-    bounds = ordered.agg(
-        F.min("_open").alias("lo"),
-        F.max("_open").alias("hi"),
-        F.sum(F.when(F.col("_q") < 0, -F.col("_q"))).alias("back"),
-    ).first()
-    if bounds["hi"] is None:
-        return untracked.select(*LEDGER_COLUMNS)
-    lo = min(0, int(bounds["lo"]))
-    hi = int(bounds["hi"]) + int(bounds["back"] or 0)
-
-    summaries = ordered.select("_seg", "product_id", "_q", "_open").mapInPandas(
-        _summarise(lo, hi), _SUMMARY_SCHEMA
-    )
-    starts = _chain_starts(summaries, lo)
-    ledger_schema = T.StructType(
-        [ordered.schema[c] for c in ("invoice_id", "line_no", "product_id", "qty", "entered_at")]
-        + [
-            T.StructField("status", T.StringType()),
-            T.StructField("shortfall", T.LongType()),
-            T.StructField("remaining", T.LongType()),
-        ]
+    # Only a partition's first and last run can cross its borders. The broadcasts hold one row for
+    # each of them, so at most two per partition.
+    def followed(runs: DataFrame) -> DataFrame:
+        return F.broadcast(runs.select("_seg", "product_id", "_before"))
+
+    units = ordered.select("_seg", "product_id", "_q", "_open")
+    limits = _chain(units.mapInPandas(_bounds, _BOUND_SCHEMA), "struct<low:bigint,high:bigint>", _limits_after)
+    crossing = ordered.join(followed(limits), ["_seg", "product_id"]).sortWithinPartitions(*order).select(
+        "_seg", "product_id", "_q", "_open",
+        F.col("_before.low").alias("_low"), F.col("_before.high").alias("_high"))
+    starts = _chain(crossing.mapInPandas(_transfer, _TRANSFER_SCHEMA), "bigint", _stock_after)
+
+    ledger_schema = T.StructType([ordered.schema[c] for c in columns] + [
+        T.StructField("status", T.StringType()),
+        T.StructField("shortfall", T.LongType()),
+        T.StructField("remaining", T.LongType()),
+    ])
+    tracked = (
+        ordered.join(followed(starts), ["_seg", "product_id"], "left").sortWithinPartitions(*order)
+        .select(*columns, "_q", "_open", "_before").mapInPandas(_replay(low_below), ledger_schema)
     )
-    # One start per partition: a broadcast bounded by the partition count.
-    with_starts = ordered.join(F.broadcast(starts), "_seg", "left").sortWithinPartitions(*order)
-    tracked = with_starts.select(
-        "invoice_id", "line_no", "product_id", "qty", "entered_at", "_q", "_open", "_head_start"
-    ).mapInPandas(_replay(low_below), ledger_schema)
-    return tracked.unionByName(untracked).select(*LEDGER_COLUMNS)
+    return tracked.unionByName(unnamed).select(*LEDGER_COLUMNS)
 
 
 def closing_stock(

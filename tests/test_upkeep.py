@@ -114,3 +114,20 @@ def test_delete_undoes_insert(spark):
     inserted = t.line_changes.where("op = 'INSERT'").dropDuplicates(["change_id"])
     after = stock.stock_on_delete(stock.stock_on_insert(opening, inserted), inserted)
     assert after.where("on_hand != 50").count() == 0
+
+
+def test_returns_do_not_widen_the_followed_stock(spark):
+    # Made-up lines of one product: many returns, each sold again, and a few bulk orders.
+    rows = [(i, 1, "HOT", (-40, 39, 1, 60)[i % 4], dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i))
+            for i in range(4000)]
+    schema = "invoice_id bigint, line_no int, product_id string, qty int, entered_at timestamp"
+    lines = spark.createDataFrame(rows + [(9999, 1, "NONE", 3, dt.datetime(2024, 1, 1))], schema)
+    opening = stock.stock_init(lines.where("product_id = 'HOT'"))
+    got = stock.allocate(opening, lines, partitions=9).orderBy("invoice_id").collect()
+    want = sorted(brute_force_ledger(lines.where("product_id = 'HOT'").toPandas()), key=lambda r: r[0])
+    assert [(r.status, r.shortfall, r.remaining) for r in got[:-1]] == [w[3:] for w in want]
+    assert (got[-1].status, got[-1].remaining) == ("untracked", None)
+
+    units = pd.DataFrame({"_seg": 0, "product_id": "HOT", "_open": None, "_q": [r[3] for r in rows]})
+    limit = next(stock._bounds(iter([units[:1500], units[1500:]]))).iloc[0]
+    assert max(limit["least"], 50 - limit["used"]) <= 100

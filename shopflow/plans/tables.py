@@ -6,7 +6,6 @@ Every change is written as a new table version (see
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,18 +70,16 @@ def ingest_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked
 
 
-def merge_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the customer export into the customer dimension as a new version.
+def merge_shoppers(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the customer export into the customer dimension ``target`` as a new version.
 
-    The dimension belongs to its source: it lives in a namespace named after
-    the source folder, so exports of different sources never merge together.
+    Name the table to merge exports from several folders into one dimension. By default each
+    source folder has its own, so unrelated exports never merge.
     """
-    base = TableStore(spark).namespace
-    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    store = TableStore(spark, namespace=f"{base}_src_{digest}")
-    current = store.table("customers") if store.exists("customers") else None
-    merged = quality.merge_latest(current, Tables(spark, base_dir).shoppers)
-    return store.write(merged, "customers")
+    store = TableStore(spark)
+    target = target or store.source_table("customers", base_dir)
+    current = store.table(target) if store.exists(target) else None
+    return store.write(quality.merge_latest(current, Tables(spark, base_dir).shoppers), target)
 
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,12 +56,22 @@ def signed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock.signed_changes(Tables(spark, base_dir).line_changes)
 
 
-def apply_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the price feed into the catalogue as a new version; earlier versions stay readable."""
-    t = Tables(spark, base_dir)
-    return TableStore(spark).write(
-        maintenance.current_prices(t.products, t.price_changes), "catalogue"
-    )
+def apply_price_changes(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the price feed into the stored catalogue ``target``; the version before stays readable.
+
+    The first run stores the catalogue as exported. Later runs keep the prices that earlier feeds
+    set, and add products that are new in the export. By default each source folder has its own
+    catalogue table.
+    """
+    t, store = Tables(spark, base_dir), TableStore(spark)
+    target = target or store.source_table("catalogue", base_dir)
+    if not store.exists(target):
+        store.write(t.products.withColumn("price_changed_at", F.lit(None).cast("timestamp")), target)
+    stored = store.table(target).select("product_id", F.col("price").alias("_price"), "price_changed_at")
+    current = t.products.join(stored, "product_id", "left").withColumn(
+        "price", F.when(F.col("price_changed_at").isNotNull(), F.col("_price")).otherwise(F.col("price"))
+    ).drop("_price")
+    return store.write(maintenance.current_prices(current, t.price_changes), target)
 
 
 # ---------------------------------------------------------------------------

@@ -2,10 +2,11 @@
 
 Spark's built-in Parquet tables cannot be updated in place, so every change to
 a table (a patch, an upsert, a truncation, a dropped column) is written as a new
-*version*: a fresh folder under the store root. The catalog table is then pointed
-at that folder. Older versions stay readable at their paths, and nothing that
-exists is ever overwritten or deleted, so a job that dies half way leaves the
-current version intact and can simply be run again.
+*version*: a fresh folder under the store root. Once it is complete, the catalog
+table is switched to it, and the table it replaces stays readable as the previous
+version. Files are never overwritten or deleted. A job that dies while writing
+leaves the current version in place; one that dies during the switch leaves the
+complete new version, which the next access puts in place.
 
 The store root is the session setting ``shopflow.store.root`` when present,
 else ``spark.sql.warehouse.dir`` -- on a cluster both name shared storage.
@@ -16,6 +17,7 @@ Tables live in the catalog namespace ``shopflow.store.namespace`` (default
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ from pyspark.sql import types as T
 ROOT_SETTING = "shopflow.store.root"
 NAMESPACE_SETTING = "shopflow.store.namespace"
 
+# Catalog names of the version being put in place and of the one it replaced.
+NEXT, PREVIOUS = "__next", "__previous"
+
 
 def version_stamp() -> str:
     """A unique, time-ordered folder name for one version or run."""
@@ -81,16 +86,41 @@ class TableStore:
         self.ensure_namespace()
 
     def exists(self, name: str) -> bool:
+        self._finish_switch(name)
+        return self._registered(name)
+
+    def _registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+
     # -- versions -------------------------------------------------------------
-    def point(self, name: str, path: str, schema: T.StructType) -> None:
-        """Make the catalog table ``name`` read the version at ``path``."""
+    def _switch(self, name: str) -> None:
+        """Put the complete table ``<name>__next`` in place of ``name``, keeping the old one as previous."""
+        if self._registered(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name + PREVIOUS)}")
+            self._rename(name, name + PREVIOUS)
+        self._rename(name + NEXT, name)
+
+    def _finish_switch(self, name: str) -> None:
+        """Complete a switch that was cut off after the old table had been moved aside."""
+        if not self._registered(name) and self._registered(name + NEXT):
+            self._rename(name + NEXT, name)
+
+    def _prepare(self, name: str) -> str:
+        """Clear the way for a new version of ``name``; return the catalog name to create it under."""
         self.ensure_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(
-            f"{self.namespace}.{name}", path=path, source="parquet", schema=schema
-        )
+        self._finish_switch(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name + NEXT)}")
+        return f"{self.namespace}.{name}{NEXT}"
+
+    def point(self, name: str, path: str, schema: T.StructType, partitioned: bool = False) -> None:
+        """Make the catalog table ``name`` read the version at ``path``."""
+        self.spark.catalog.createTable(self._prepare(name), path=path, source="parquet", schema=schema)
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name + NEXT)} RECOVER PARTITIONS")
+        self._switch(name)
 
     def write_bucketed(self, df: DataFrame, name: str, columns: list[str], buckets: int) -> DataFrame:
         """Write ``df`` as the newest version of ``name``, hash-bucketed and sorted on ``columns``.
@@ -98,18 +128,21 @@ class TableStore:
         Two tables bucketed on the same join key with the same bucket count
         join without a shuffle, and Spark reads the buckets as its partitions.
         """
-        path = self.new_version_path(name)
-        self.ensure_namespace()
         written = f"{name}_{uuid.uuid4().hex}"
+        self.ensure_namespace()
         # One task for each bucket, so each bucket is one file however many tasks made the rows.
         (df.repartition(buckets, *columns).write.format("parquet")
          .bucketBy(buckets, *columns).sortBy(*columns)
-         .option("path", path).saveAsTable(f"{self.namespace}.{written}"))
-        # The current table goes only once the new one is complete.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(written)} RENAME TO {self.qualified(name)}")
+         .option("path", self.new_version_path(name)).saveAsTable(f"{self.namespace}.{written}"))
+        self._prepare(name)
+        self._rename(written, name + NEXT)
+        self._switch(name)
         return self.table(name)
 
+    def source_table(self, name: str, source: str) -> str:
+        """Default name of the table that collects the deliveries of one source folder."""
+        return f"{name}_{hashlib.sha1(source.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and return the stored rows."""
         path = self.new_version_path(name)
@@ -117,20 +150,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        if partition_by:
-            self.ensure_namespace()
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(
-                f"{self.namespace}.{name}", path=path, source="parquet", schema=df.schema
-            )
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-        else:
-            self.point(name, path, df.schema)
+        self.point(name, path, df.schema, partitioned=bool(partition_by))
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
+        self._finish_switch(name)
         return self.spark.table(f"{self.namespace}.{name}")
 
+    def previous(self, name: str) -> DataFrame:
+        """The version of ``name`` before the current one."""
+        return self.spark.table(f"{self.namespace}.{name}{PREVIOUS}")
+
     def truncate(self, name: str) -> DataFrame:
         """Empty a table, keeping it and its schema: point it at a new empty version."""
         current = self.table(name)

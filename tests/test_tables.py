@@ -113,3 +113,43 @@ def test_loaded_tables_join_on_invoice_without_shuffle(spark, capsys):
         assert via_catalog.exceptAll(via_files).count() == 0 and via_files.exceptAll(via_catalog).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_failed_write_keeps_the_table_and_cut_off_switch_is_finished(spark, fresh_namespace):
+    from pyspark.sql import functions as F
+    from shopflow.sources.store import NEXT
+
+    store = TableStore(spark)
+    store.write(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        store.write(spark.range(5).withColumn("id", F.raise_error(F.lit("made to fail")).cast("long")), "numbers")
+    assert store.table("numbers").count() == 3
+
+    store.write(spark.range(4), "numbers")
+    assert (store.table("numbers").count(), store.previous("numbers").count()) == (4, 3)
+    # The state that a crash between the two renames leaves behind.
+    store._rename("numbers", "numbers" + NEXT)
+    assert store.exists("numbers") and store.table("numbers").count() == 4
+    assert not spark.catalog.tableExists(f"{store.namespace}.numbers{NEXT}")
+    assert store.previous("numbers").count() == 3
+
+
+def test_exports_from_two_folders_merge_into_a_named_table(spark, fresh_namespace):
+    ids = [set(r.customer_id for r in read_table(spark, data_dir(d), "shoppers").select("customer_id").collect())
+           for d in ("odd", "sf0.001")]
+    tables.merge_shoppers(spark, data_dir("odd"), target="customers")
+    merged = tables.merge_shoppers(spark, data_dir("sf0.001"), target="customers")
+    assert set(r.customer_id for r in merged.collect()) == ids[0] | ids[1]
+
+
+def test_side_tables_hold_what_the_main_table_leaves_out(spark, fresh_namespace):
+    folder, store = data_dir("odd"), TableStore(spark)
+    checked = tables.ingest_invoice_lines(spark, folder)
+    clean, bad = store.table("invoice_lines_clean"), store.table("invoice_lines_quarantine")
+    assert clean.exceptAll(checked.where("reason IS NULL").drop("reason")).count() == 0
+    assert bad.exceptAll(checked.where("reason IS NOT NULL")).count() == 0
+    assert bad.count() > 0 and clean.count() + bad.count() == checked.count()
+    sales = tables.build_test_sales(spark, folder)
+    rejected = store.table("test_sales_rejected")
+    assert sales.count() == sales.select("sales_id").distinct().count()
+    assert sales.join(rejected, "sales_id", "left_semi").count() == 0

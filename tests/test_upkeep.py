@@ -2,12 +2,14 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_for
 from shopflow.operators import stock
 from shopflow.plans import upkeep
 from shopflow.plans.oracle import statements
 from shopflow.sources.reader import Tables
+from shopflow.sources.store import TableStore
 
 SQL = statements()
 
@@ -131,3 +133,33 @@ def test_returns_do_not_widen_the_followed_stock(spark):
     units = pd.DataFrame({"_seg": 0, "product_id": "HOT", "_open": None, "_q": [r[3] for r in rows]})
     limit = next(stock._bounds(iter([units[:1500], units[1500:]]))).iloc[0]
     assert max(limit["least"], 50 - limit["used"]) <= 100
+
+
+def test_second_price_feed_keeps_the_first_feeds_prices(spark, scratch):
+    # Made-up catalogue and two price feeds in separate folders.
+    t = dt.datetime
+    feeds = {
+        "first": [(1, "A", 11, t(2025, 1, 2)), (2, "B", 22, t(2025, 1, 5))],
+        "second": [(3, "B", 19, t(2025, 1, 3)), (4, "C", 33, t(2025, 1, 6)), (5, "A", None, t(2025, 1, 7))],
+    }
+    for name, rows in feeds.items():
+        folder = f"{scratch}/{name}-prices"
+        spark.createDataFrame([(p, p, 1, None) for p in "ABCD"],
+                              "product_id string, product_name string, price int, origin string"
+                              ).withColumn("price", F.col("price").cast("decimal(18,2)")
+                                           ).write.parquet(f"{folder}/products.parquet")
+        spark.createDataFrame(rows, "change_id bigint, product_id string, new_price int, changed_at timestamp"
+                              ).withColumn("new_price", F.col("new_price").cast("decimal(18,2)")
+                                           ).write.parquet(f"{folder}/price_changes.parquet")
+        merged = upkeep.apply_price_changes(spark, folder, target="merged_catalogue")
+    prices = {r.product_id: int(r.price) for r in merged.collect()}
+    assert prices == {"A": 11, "B": 22, "C": 33, "D": 1}
+    before = {r.product_id: int(r.price) for r in TableStore(spark).previous("merged_catalogue").collect()}
+    assert before == {"A": 11, "B": 22, "C": 1, "D": 1}
+
+
+def test_stored_stock_is_what_the_ledger_leaves(spark):
+    ledger = upkeep.stock_allocate(spark, data_dir("odd"))
+    taken = ledger.where("status IN ('ok', 'low')").groupBy("product_id").agg(F.sum("qty").alias("taken"))
+    closing = TableStore(spark).table("stock").join(taken, "product_id", "left")
+    assert closing.where("on_hand != 50 - coalesce(taken, 0)").count() == 0 and closing.count() > 0

@@ -25,6 +25,11 @@ def stream_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.start_invoice_totals(spark, base_dir, base_dir, loc).wait()
 
 
+def stream_invoice_totals_on_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    loc = fresh_location(spark, "invoice_totals_on_price_change")
+    return jobs.start_invoice_totals_on_price_change(spark, base_dir, base_dir, loc).wait()
+
+
 def stream_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     loc = fresh_location(spark, "stock_alerts")
     return jobs.start_stock_alerts(spark, base_dir, base_dir, loc).wait()

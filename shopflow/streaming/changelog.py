@@ -14,6 +14,9 @@ sink, whose commit log already gives exactly-once files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.sources.store import store_root, version_stamp
 
-BATCH = "_batch"
+BATCH, ATTEMPT = "_batch", "_attempt"
 
 
 def stream_root(spark: SparkSession) -> str:
@@ -56,9 +59,14 @@ class Changelog:
         """Create the folder with its schema, so the table can be read before any batch."""
         self.spark.createDataFrame([], self._tagged_schema()).write.mode("append").parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """Newest row per key (rows of one batch for one key are identical replays)."""
+    def current(self, before: int | None = None) -> DataFrame:
+        """Newest row per key (rows of one batch for one key are identical replays).
+
+        ``before`` leaves out that batch and later ones, so a replayed batch starts where it first did.
+        """
         log = self.spark.read.schema(self._tagged_schema()).parquet(self.path)
+        if before is not None:
+            log = log.where(F.col(BATCH) < before)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
@@ -67,16 +75,69 @@ class Changelog:
             .select(*self.schema.fieldNames())
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None,
-              output_mode: str = "update") -> StreamingQuery:
+              output_mode: str = "update",
+              apply: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+        """Append every batch to the log, or let ``apply`` do so with what it derives from the batch."""
         self.ensure()
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(self.append)
+            .foreachBatch(apply or self.append)
         )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+class BatchRows:
+    """Append-only rows without a key, each micro-batch counted once.
+
+    A replayed batch writes its rows again under a later attempt, and only the newest attempt of a
+    batch is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's rows and return them as stored."""
+        path = f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={version_stamp()}"
+        rows.select(*self.schema.fieldNames()).write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def ensure(self) -> None:
+        """Write an empty batch, so the rows can be read before any other."""
+        self.append(self.spark.createDataFrame([], self.schema), -1)
+
+    def rows(self) -> DataFrame:
+        """All rows so far."""
+        tagged = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType()),
+                               T.StructField(ATTEMPT, T.StringType())])
+        stored = self.spark.read.schema(tagged).parquet(self.path)
+        newest = stored.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return stored.join(newest, [BATCH, ATTEMPT], "left_semi").select(*self.schema.fieldNames())
+
+
+def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+               partition_by: str | None = None) -> DataFrame:
+    """A run's opening state: built on the first start, read as it was on every restart.
+
+    The name of the finished copy is noted only after all of it is written, so a copy that was cut
+    off is never read.
+    """
+    try:
+        done = spark.read.schema("version string").parquet(f"{path}/complete").first()
+    except AnalysisException:
+        done = None
+    version = done.version if done else version_stamp()
+    if not done:
+        writer = build().write
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{path}/{version}")
+        spark.createDataFrame([(version,)], "version string").coalesce(1) \
+            .write.mode("append").parquet(f"{path}/complete")
+    return spark.read.parquet(f"{path}/{version}")
+
+
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder with Spark's exactly-once file sink."""

@@ -14,24 +14,20 @@ reads the current output table.
 
 from __future__ import annotations
 
-import decimal
-import json
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from shopflow.functions.columns import action_is, month_text, ratio
 from shopflow.operators import stock as stock_ops
 from shopflow.sources.reader import Tables
 from shopflow.sources.schemas import LINE_CHANGES, STOCK
-from shopflow.streaming.changelog import Changelog, start_file_sink
+from shopflow.sources.store import TableStore
+from shopflow.streaming.changelog import BATCH, BatchRows, Changelog, saved_once, start_file_sink
 
 
 @dataclass
@@ -40,17 +36,11 @@ class StreamRun:
 
     queries: list[StreamingQuery]
     result: Callable[[], DataFrame]
-    follow_ups: list[Callable[[], StreamingQuery]] = field(default_factory=list)
 
     def wait(self) -> DataFrame:
         """Wait for every query (finite triggers) and return the output table."""
         for q in self.queries:
             q.awaitTermination()
-        for start in self.follow_ups:
-            q = start()
-            self.queries.append(q)
-            q.awaitTermination()
-        self.follow_ups = []
         return self.result()
 
     def stop(self) -> None:
@@ -68,15 +58,17 @@ def _paths(location: str) -> tuple[str, str]:
 
 def start_stock_balance(
     spark: SparkSession, feed_dir: str, static_dir: str, location: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, table: str = "stock_live",
 ) -> StreamRun:
     """Keep on_hand current for every stocked product named by a change.
 
-    Opening stock is 50 per product found on the static lines; inserted
-    images take units out and deleted images put them back.
+    Opening stock is 50 per product found on the static lines, and is saved when the job first
+    starts; inserted images take units out and deleted images put them back. After each batch the
+    stock of all products becomes the new version of the stored ``table``.
     """
     checkpoint, output = _paths(location)
-    opening = stock_ops.stock_init(Tables(spark, static_dir).invoice_lines)
+    opening = saved_once(spark, f"{location}/opening",
+                         lambda: stock_ops.stock_init(Tables(spark, static_dir).invoice_lines))
     changes = Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger)
     moved = (
         changes.dropDuplicates(["change_id"])
@@ -87,113 +79,148 @@ def start_stock_balance(
         .select("product_id", (F.col("on_hand") - F.col("_out")).cast("bigint").alias("on_hand"))
     )
     log = Changelog(spark, output, ["product_id"], STOCK)
-    return StreamRun([log.start(moved, checkpoint, trigger)], log.current)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        moved_now = log.current().withColumnRenamed("on_hand", "_now")
+        TableStore(spark).write(
+            opening.join(moved_now, "product_id", "left")
+            .select("product_id", F.coalesce("_now", "on_hand").alias("on_hand")), table)
+
+    return StreamRun([log.start(moved, checkpoint, trigger, apply=publish)], log.current)
 
 
 # ---------------------------------------------------------------------------
 # Invoice totals from the line change feed
 # ---------------------------------------------------------------------------
 
+# Opening lines are stored in this many blocks of invoices.
+BLOCKS = 64
+PRICES_SCHEMA = T.StructType([
+    T.StructField("product_id", T.StringType()),
+    T.StructField("new_price", T.DecimalType(18, 2)),
+])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()),
     T.StructField("total", T.DecimalType(38, 2)),
 ])
-_TOTALS_STATE = T.StructType([T.StructField("tuples", T.StringType())])
-
-
-def _tuple_key() -> F.Column:
-    """Text key of a line's (line_no, product_id, qty), with nulls kept distinct from values."""
-    return F.to_json(F.struct("line_no", "product_id", "qty"))
 
 
-def _fold_invoice_totals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Net count change per line tuple of one invoice, and the invoice's value after it.
+def _store_live_invoices(spark: SparkSession, static_dir: str, log: Changelog, table: str) -> None:
+    """Register ``table``: the invoices with every total that ``log`` has replaced so far.
 
-    total = value of the lines before the feed + for every changed tuple,
-    (max(0, before + net) - before) x its value, so removing a row that is not
-    there removes nothing, whatever the arrival order.
+    The newest totals are merged when the table is read, so a batch writes only the invoices it
+    changed, and they show as soon as it ends.
     """
-    tuples = json.loads(state.get[0]) if state.exists else {}
-    base_total = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            base_total = row.base_total
-            entry = tuples.setdefault(row.tk, [0, str(row.value), int(row.base_count)])
-            entry[0] += int(row.sign)
-    state.update((json.dumps(tuples),))
-    total = decimal.Decimal(0) if base_total is None or pd.isna(base_total) else decimal.Decimal(base_total)
-    for net, value, before in tuples.values():
-        total += (max(0, before + net) - before) * decimal.Decimal(value)
-    yield pd.DataFrame({"invoice_id": [key[0]], "total": [total]})
-
-
-def _opening_summary(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The opening-state summary of a run: written on the first start, reused on restarts.
-
-    Restarts must see the same opening state as the first run, so the
-    summary is never rebuilt once it exists.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        build().write.parquet(path)
-        return spark.read.parquet(path)
+    store = TableStore(spark)
+    store.ensure_namespace()
+    invoices = f"{static_dir.rstrip('/')}/invoices.parquet"
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {store.qualified(table)} AS
+        SELECT i.invoice_id, i.invoice_date, i.customer_id, i.employee_id,
+               CASE WHEN t.invoice_id IS NULL THEN i.total ELSE t.total END AS total
+        FROM parquet.`{invoices}` i LEFT JOIN (
+            SELECT invoice_id, max_by(total, {BATCH}) AS total FROM parquet.`{log.path}` GROUP BY invoice_id
+        ) t ON t.invoice_id = i.invoice_id""")
 
 
 def start_invoice_totals(
     spark: SparkSession, feed_dir: str, static_dir: str, location: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, table: str = "invoices_live",
 ) -> StreamRun:
     """Keep the total of every invoice named by a change current, at list prices.
 
-    The opening lines are summarised once (per tuple counts and per invoice
-    value) into the run folder; each change then carries its tuple's opening
-    count through a stream-static join, and a per-invoice state holds the net
-    changes.
+    The opening lines are counted once, in blocks of invoices; a batch reads only the blocks of the
+    invoices it names. The stream's state is each invoice's list of changes, and its total counts
+    every distinct line max(0, opening + inserted - deleted) times, so arrival order cannot matter.
+    The stored ``table`` shows all invoices with the new totals after each batch.
     """
     checkpoint, output = _paths(location)
     t = Tables(spark, static_dir)
+    line = ["invoice_id", "line_no", "product_id", "qty"]
+
+    def count_opening() -> DataFrame:
+        # A header adds a row without copies, so that an invoice without lines is known too.
+        lines = t.invoice_lines.groupBy(*line).agg(F.count(F.lit(1)).alias("copies"))
+        headers = t.invoices.select("invoice_id", F.lit(0).cast("bigint").alias("copies"), F.lit(True).alias("header"))
+        rows = lines.unionByName(headers, allowMissingColumns=True)
+        return rows.withColumn("block", F.pmod("invoice_id", F.lit(BLOCKS)).cast("int")).repartition("block")
+
+    opening = saved_once(spark, f"{location}/opening", count_opening, partition_by="block")
     prices = t.products.select("product_id", "price")
-    valued = t.invoice_lines.join(prices, "product_id", "left").select(
-        "invoice_id", _tuple_key().alias("tk"),
-        F.coalesce(F.col("qty") * F.col("price"), F.lit(0)).cast("decimal(38,2)").alias("value"),
-    )
-    # One pass over the lines: copies per (invoice, line tuple) with the tuple's value;
-    # the per-invoice opening totals are then summed from that much smaller table.
-    base_tuples = _opening_summary(
-        spark, f"{location}/opening_tuples",
-        lambda: valued.groupBy("invoice_id", "tk", "value").agg(F.count(F.lit(1)).alias("base_count")),
-    )
-    base_counts = base_tuples.select("invoice_id", "tk", "base_count")
-    base_totals = _opening_summary(
-        spark, f"{location}/opening_totals",
-        lambda: t.invoices.select("invoice_id")
-        .join(base_tuples.groupBy("invoice_id")
-              .agg(F.sum(F.col("value") * F.col("base_count")).alias("base_total")), "invoice_id", "left")
-        .select("invoice_id", F.coalesce("base_total", F.lit(0)).cast("decimal(38,2)").alias("base_total")),
+    changes = (
+        Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger)
+        .dropDuplicates(["change_id"])
+        .withColumn("copies", F.when(F.col("image") == "inserted", 1).otherwise(-1).cast("bigint"))
+        .groupBy("invoice_id").agg(F.collect_list(F.struct(*line[1:], "copies")).alias("changes"))
     )
+    log = Changelog(spark, output, ["invoice_id"], TOTALS_SCHEMA)
 
-    changes = Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger)
-    enriched = (
-        changes.dropDuplicates(["change_id"])
-        .join(prices, "product_id", "left")
-        .select(
-            "invoice_id", _tuple_key().alias("tk"),
-            F.when(F.col("image") == "inserted", 1).otherwise(-1).alias("sign"),
-            F.coalesce(F.col("qty") * F.col("price"), F.lit(0)).cast("decimal(38,2)").alias("value"),
+    def revalue(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        named = batch.select("invoice_id")
+        touched = [r.block for r in named.select(F.pmod("invoice_id", F.lit(BLOCKS)).alias("block"))
+                   .distinct().collect()]
+        before = opening.where(F.col("block").isin(touched)).drop("block").join(named, "invoice_id", "left_semi")
+        after = (
+            before.unionByName(batch.select("invoice_id", F.inline("changes")), allowMissingColumns=True)
+            .groupBy(*line).agg(F.greatest(F.sum("copies"), F.lit(0)).alias("copies"), F.max("header").alias("header"))
         )
-        .join(base_totals, "invoice_id")
-        .join(base_counts, ["invoice_id", "tk"], "left")
-        .select("invoice_id", "tk", "sign", "value", "base_total",
-                F.coalesce("base_count", F.lit(0)).alias("base_count"))
-    )
-    totals = enriched.groupBy("invoice_id").applyInPandasWithState(
-        _fold_invoice_totals, TOTALS_SCHEMA, _TOTALS_STATE, "update", "NoTimeout"
+        totals = after.join(prices, "product_id", "left").groupBy("invoice_id").agg(
+            F.sum(F.col("copies") * F.coalesce(F.col("qty") * F.col("price"), F.lit(0)))
+            .cast("decimal(38,2)").alias("total"),
+            F.max("header").alias("header"),
+        )
+        log.append(totals.where("header"), batch_id)
+        batch.unpersist()
+
+    query = log.start(changes, checkpoint, trigger, apply=revalue)
+    _store_live_invoices(spark, static_dir, log, table)
+    return StreamRun([query], log.current)
+
+
+def start_invoice_totals_on_price_change(
+    spark: SparkSession, feed_dir: str, static_dir: str, location: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, table: str = "invoices_repriced_live",
+) -> StreamRun:
+    """Revalue every invoice that holds a re-priced product as price changes stream in.
+
+    The state is the latest price of each product by the time it was set, so an old change that
+    arrives late does not replace a newer one. Units per invoice and product are summed once, when
+    the job first starts; each batch revalues the invoices that hold one of its products. The stored
+    ``table`` shows all invoices with the new totals after each batch.
+    """
+    checkpoint, output = _paths(location)
+    t = Tables(spark, static_dir)
+    units = saved_once(spark, f"{location}/opening", lambda: (
+        t.invoice_lines.groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
+        .join(t.invoices.select("invoice_id"), "invoice_id", "left_semi")))
+    listed = t.products.select("product_id", "price")
+    latest = (
+        Tables(spark, feed_dir).stream("price_changes", max_files_per_trigger)
+        .where(F.col("new_price").isNotNull())
+        .groupBy("product_id")
+        .agg(F.max_by("new_price", F.struct("changed_at", "change_id")).alias("new_price"))
     )
+    price_log = Changelog(spark, f"{location}/prices", ["product_id"], PRICES_SCHEMA)
+    price_log.ensure()
     log = Changelog(spark, output, ["invoice_id"], TOTALS_SCHEMA)
-    return StreamRun([log.start(totals, checkpoint, trigger)], log.current)
+
+    def revalue(batch: DataFrame, batch_id: int) -> None:
+        price_log.append(batch, batch_id)
+        changed = price_log.current(before=batch_id + 1)
+        now = batch.select("product_id", F.lit(True).alias("_now"))
+        prices = listed.join(changed, "product_id", "left").join(now, "product_id", "left").select(
+            "product_id", F.coalesce("new_price", "price").alias("price"), "_now")
+        totals = units.join(prices, "product_id", "left").groupBy("invoice_id").agg(
+            F.sum(F.coalesce(F.col("units") * F.col("price"), F.lit(0))).cast("decimal(38,2)").alias("total"),
+            F.max("_now").alias("_now"),
+        )
+        log.append(totals.where("_now"), batch_id)
+
+    query = log.start(latest, checkpoint, trigger, apply=revalue)
+    _store_live_invoices(spark, static_dir, log, table)
+    return StreamRun([query], log.current)
 
 
 # ---------------------------------------------------------------------------
@@ -210,39 +237,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("shortfall", T.LongType()),
     T.StructField("remaining", T.LongType()),
 ])
-_STOCK_STATE = T.StructType([T.StructField("left", T.LongType())])
-
-
-def _allocator(opening: int, low_below: int):
-    def allocate_batch(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Carry one product's stock across micro-batches, taking its lines in order."""
-        left = int(state.get[0]) if state.exists else opening
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows["_qnull"] = rows["qty"].isna()
-        rows = rows.sort_values(
-            ["entered_at", "invoice_id", "line_no", "_qnull", "qty"],
-            ascending=[True, True, True, False, True], kind="stable",
-        )
-        status, shortfall, remaining = [], [], []
-        for q in rows["qty"].fillna(0).astype("int64"):
-            if q > left:
-                status.append("shortage")
-                shortfall.append(q - left)
-            else:
-                left -= q
-                status.append("low" if left < low_below else "ok")
-                shortfall.append(0)
-            remaining.append(left)
-        state.update((left,))
-        out = rows[["invoice_id", "line_no", "product_id", "qty", "entered_at"]].copy()
-        out["status"] = status
-        out["shortfall"] = shortfall
-        out["remaining"] = remaining
-        yield out
-
-    return allocate_batch
+ALERTS_SCHEMA = T.StructType([
+    *[f for f in LEDGER_SCHEMA if f.name in ("invoice_id", "line_no", "product_id", "entered_at", "status")],
+    T.StructField("amount", T.LongType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
 
 
 def start_stock_alerts(
@@ -250,38 +250,30 @@ def start_stock_alerts(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
     opening: int = stock_ops.OPENING_STOCK, low_below: int = stock_ops.LOW_BELOW,
 ) -> StreamRun:
-    """Allocate streamed lines against per-product stock carried in state; append ledger and alerts.
+    """Allocate each batch of lines against the stock the batches before left; append ledger and alerts.
 
-    The ledger goes to an exactly-once file sink; a second stream reads the
-    ledger's new files and appends restock and low-stock alerts. The result
-    equals the batch allocation when each batch's lines come after all
-    earlier batches' lines in allocation order.
+    A batch is allocated like a whole table (see :func:`shopflow.operators.stock.allocate`), so a
+    product's lines may span many tasks. The result equals the allocation of all lines at once when
+    each batch's lines come after those of earlier batches in allocation order.
     """
     checkpoint, output = _paths(location)
-    ledger_path, alerts_path = f"{output}/ledger", f"{output}/alerts"
     lines = Tables(spark, feed_dir).stream("invoice_lines", max_files_per_trigger)
-    tracked = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").applyInPandasWithState(
-        _allocator(opening, low_below), LEDGER_SCHEMA, _STOCK_STATE, "append", "NoTimeout"
-    )
-    untracked = lines.where(F.col("product_id").isNull()).select(
-        "invoice_id", "line_no", "product_id", "qty", "entered_at",
-        F.lit("untracked").alias("status"), F.lit(0).cast("bigint").alias("shortfall"),
-        F.lit(None).cast("bigint").alias("remaining"),
-    )
-    ledger_query = start_file_sink(tracked.unionByName(untracked), ledger_path, f"{checkpoint}/ledger", trigger)
     products = Tables(spark, static_dir).products
-
-    def start_alerts() -> StreamingQuery:
-        ledger = spark.readStream.schema(LEDGER_SCHEMA).parquet(ledger_path)
-        return start_file_sink(stock_ops.stock_alerts(ledger, products), alerts_path,
-                               f"{checkpoint}/alerts", trigger)
-
-    def result() -> DataFrame:
-        return spark.read.parquet(alerts_path)
-
-    if trigger and "processingTime" in trigger:
-        return StreamRun([ledger_query, start_alerts()], result)
-    return StreamRun([ledger_query], result, [start_alerts])
+    ledger = BatchRows(spark, f"{output}/ledger", LEDGER_SCHEMA)
+    alerts = BatchRows(spark, f"{output}/alerts", ALERTS_SCHEMA)
+    levels = Changelog(spark, f"{output}/stock", ["product_id"], STOCK)
+    ledger.ensure()
+    alerts.ensure()
+
+    def allocate(batch: DataFrame, batch_id: int) -> None:
+        named = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        stock = named.join(levels.current(before=batch_id), "product_id", "left").select(
+            "product_id", F.coalesce("on_hand", F.lit(opening)).cast("bigint").alias("on_hand"))
+        taken = ledger.append(stock_ops.allocate(stock, batch, low_below), batch_id)
+        alerts.append(stock_ops.stock_alerts(taken, products), batch_id)
+        levels.append(stock_ops.closing_stock(stock, taken), batch_id)
+
+    return StreamRun([levels.start(lines, checkpoint, trigger, "append", allocate)], alerts.rows)
 
 
 # ---------------------------------------------------------------------------

@@ -7,13 +7,16 @@ from conftest import assert_same, data_dir, duck_for
 from shopflow.plans import streams
 from shopflow.plans.oracle import statements
 from shopflow.sources.reader import read_table
+from shopflow.sources.store import TableStore
 from shopflow.streaming import jobs
+from shopflow.streaming.changelog import BatchRows, saved_once
 
 SQL = statements()
 
 JOBS = [
     "stream_stock_balance",
     "stream_invoice_totals",
+    "stream_invoice_totals_on_price_change",
     "stream_stock_alerts",
     "ingest_line_changes",
     "stream_action_rates",
@@ -53,6 +56,8 @@ def _release(feed, table, files):
 @pytest.mark.parametrize("job,table,order_by", [
     ("stock_balance", "line_changes", ["arrived_at"]),
     ("invoice_totals", "line_changes", ["arrived_at"]),
+    ("invoice_totals_on_price_change", "price_changes", ["new_price"]),
+    ("ingest_line_changes", "line_changes", ["arrived_at"]),
     ("stock_alerts", "invoice_lines", ["entered_at", "invoice_id", "line_no", "qty"]),
     ("net_flow", "transfers", ["transfer_id"]),
     ("action_rates", "user_actions", ["action_id"]),
@@ -63,17 +68,20 @@ def test_stream_survives_restart_and_batches(spark, scratch, job, table, order_b
     feed, files = _split_feed(spark, scratch, folder, table, 6, order_by)
     location = os.path.join(scratch, "loc-" + uuid.uuid4().hex[:8])
     start = getattr(jobs, f"start_{job}")
-    extra = (folder,) if job in ("stock_balance", "invoice_totals", "stock_alerts") else ()
+    extra = (folder,) if job.startswith(("stock", "invoice")) else ()
 
     _release(feed, table, files[:3])
     start(spark, feed, *extra, location, max_files_per_trigger=1).wait()
     # A restart on the same checkpoint picks up only the files that landed since.
     _release(feed, table, files[3:])
     result = start(spark, feed, *extra, location, max_files_per_trigger=2).wait()
-    assert_same(result, duck_for(folder), SQL[f"stream_{job}"])
+    assert_same(result, duck_for(folder), SQL.get(f"stream_{job}") or SQL[job])
 
 
 @pytest.mark.parametrize("job,table,key", [
+    ("invoice_totals", "line_changes", "change_id"),
+    ("invoice_totals_on_price_change", "price_changes", "change_id"),
+    ("ingest_line_changes", "line_changes", "change_id"),
     ("net_flow", "transfers", "transfer_id"),
     ("stock_balance", "line_changes", "change_id"),
     ("action_rates", "user_actions", "action_id"),
@@ -83,7 +91,7 @@ def test_redelivered_rows_count_once(spark, scratch, job, table, key):
     feed, files = _split_feed(spark, scratch, folder, table, 3, [key])
     location = os.path.join(scratch, "loc-" + uuid.uuid4().hex[:8])
     start = getattr(jobs, f"start_{job}")
-    extra = (folder,) if job == "stock_balance" else ()
+    extra = (folder,) if job.startswith(("stock", "invoice")) else ()
     _release(feed, table, files)
     start(spark, feed, *extra, location).wait()
     # A later file repeats rows that were already processed.
@@ -92,7 +100,7 @@ def test_redelivered_rows_count_once(spark, scratch, job, table, key):
     part = next(f for f in os.listdir(os.path.join(feed, "redelivery")) if f.endswith(".parquet"))
     os.replace(os.path.join(feed, "redelivery", part), os.path.join(feed, f"{table}.parquet", "zz-" + part))
     result = start(spark, feed, *extra, location).wait()
-    assert_same(result, duck_for(folder), SQL[f"stream_{job}"])
+    assert_same(result, duck_for(folder), SQL.get(f"stream_{job}") or SQL[job])
 
 
 def test_long_running_triggers(spark, scratch):
@@ -110,10 +118,31 @@ def test_long_running_triggers(spark, scratch):
 
     alerts = jobs.start_stock_alerts(spark, folder, folder, os.path.join(scratch, "live-" + uuid.uuid4().hex[:8]),
                                      trigger=trigger)
-    ledger_query, alert_query = alerts.queries
-    ledger_query.processAllAvailable()
-    alert_query.processAllAvailable()
+    alerts.queries[0].processAllAvailable()
     try:
         assert_same(alerts.result(), con, SQL["stream_stock_alerts"])
     finally:
         alerts.stop()
+
+
+def test_stored_tables_follow_the_streams(spark):
+    folder, con, store = data_dir("odd"), duck_for(data_dir("odd")), TableStore(spark)
+    streams.stream_stock_balance(spark, folder)
+    assert_same(store.table("stock_live"), con, SQL["stock_balance_after_changes"])
+    streams.stream_invoice_totals(spark, folder)
+    assert_same(store.table("invoices_live"), con, SQL["invoice_totals_on_line_change"])
+    streams.stream_invoice_totals_on_price_change(spark, folder)
+    assert_same(store.table("invoices_repriced_live"), con, SQL["invoice_totals_on_price_change"])
+
+
+def test_replayed_batch_counts_once_and_unfinished_opening_is_rebuilt(spark, scratch):
+    rows = BatchRows(spark, f"{scratch}/rows-{uuid.uuid4().hex[:8]}", spark.range(1).schema)
+    for batch, n in ((0, 3), (1, 5), (1, 5)):
+        rows.append(spark.range(n), batch)
+    assert rows.rows().count() == 8
+
+    path = f"{scratch}/opening-{uuid.uuid4().hex[:8]}"
+    # What a start that died while writing leaves behind: data without a note that it is complete.
+    spark.range(2).write.parquet(f"{path}/20240101")
+    assert saved_once(spark, path, lambda: spark.range(7)).count() == 7
+    assert saved_once(spark, path, lambda: spark.range(9)).count() == 7

@@ -12,7 +12,9 @@ suffixes are merged in where the names leave the answer open:
 3. Where a sampled string has several surroundings, all suffixes near it are sorted by their first
    `SPAN` bytes, and those that equal an earlier neighbour are repeats.
 
-Strings are compared by 64-bit hashes.
+Strings are compared by 64-bit hashes. A passage that very many documents share is spread over tasks:
+each task settles repeats among its own places first, and where it finds a string in many
+surroundings it sends one note under the string's name instead of all the places.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ _CHUNK = 1 << 19
 _HELD = 400_000
 #: Strings with more surroundings than this are spread by the hash of each suffix.
 _SPREAD = 2000
+#: So many surroundings of one string in one task's places make it one to spread at once.
+_BUSY = 64
 _NO_ID = (1 << 63) - 1
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -128,15 +132,22 @@ def _joined(held: list[tuple]) -> tuple:
 
 
 def _later(records: np.ndarray, fields: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Records sorted by `fields` and place, and which of them follow an equal one elsewhere."""
-    records = records[np.lexsort([records["start"], records["doc"],
-                                  *(records[f] for f in reversed(fields))])]
+    """The order by `fields` and place, and which records in it follow an equal one elsewhere."""
+    order = np.lexsort([records["start"], records["doc"], *(records[f] for f in reversed(fields))])
+    records = records[order]
     new = np.ones(len(records), bool)
     if len(records):
         new[1:] = np.any([records[f][1:] != records[f][:-1] for f in fields], axis=0)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (records["doc"] != records["doc"][first]) | (records["start"] != records["start"][first])
-    return records, later
+    return order, later
+
+
+def _names(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of places sorted by name: which ones begin a name, and the number of each one's name."""
+    new = np.ones(len(places), bool)
+    new[1:] = places["name"][1:] != places["name"][:-1]
+    return new, np.cumsum(new) - 1
 
 
 def _sample(buckets: int):
@@ -146,10 +157,17 @@ def _sample(buckets: int):
         held, size = [], 0
 
         def send() -> tuple:
-            places, later = _later(np.concatenate(held), ["name", "around"])
-            # A settled repeat travels by its document and carries no name.
+            places = np.concatenate(held)
+            order, later = _later(places, ["name", "around"])
+            places = places[order]
+            new, group = _names(places)
+            busy = (np.bincount(group, weights=~later) > _BUSY)[group]
+            notes = places[new & busy]
+            notes["n"] = 0
+            # What is settled here travels by its document: repeats as name 0, places to spread as 1.
+            places["name"][busy], places["around"][busy] = 1, 0
             places["name"][later], places["around"][later] = 0, 0
-            places = places[np.lexsort([places["start"], places["doc"]])]
+            places = np.concatenate([places[np.lexsort([places["start"], places["doc"]])], notes])
             by = np.where(places["around"] == 0, _mix(places["doc"].astype("u8")), places["name"])
             return places, (by % np.uint64(buckets)).astype(np.int64)
 
@@ -171,19 +189,19 @@ def _settle_places(buckets: int):
 
     def run(places: np.ndarray) -> dict:
         settled, named = places[places["around"] == 0], places[places["around"] != 0]
-        named, later = _later(named, ["name", "around"])
-        same = np.concatenate([[False], named["name"][1:] == named["name"][:-1]])[:len(named)]
-        group = np.cumsum(~same) - 1
-        kinds = np.bincount(group, weights=~later) if len(named) else np.zeros(0)
-        own = kinds[group] if len(named) else kinds
-        route = np.where(own > _SPREAD, -2, (named["name"] % np.uint64(buckets)).astype(np.int64))
-        keep = later | (own > 1)
+        order, later = _later(named, ["name", "around"])
+        named = named[order]
+        _, group = _names(named)
+        own = np.bincount(group, weights=~later)[group]
+        spread = (own > _SPREAD) | (np.bincount(group, weights=named["n"] == 0) > 0)[group]
+        route = np.where(spread, -2, (named["name"] % np.uint64(buckets)).astype(np.int64))
+        keep = (later | spread | (own > 1)) & (named["n"] > 0)
         return {
             "doc": np.concatenate([settled["doc"], named["doc"][keep]]),
             "start": np.concatenate([settled["start"], named["start"][keep]]),
             "n": np.concatenate([settled["n"], named["n"][keep]]).astype(np.int32),
-            "route": np.concatenate([np.full(len(settled), -1), np.where(later, -1, route)[keep]])
-            .astype(np.int32),
+            "route": np.concatenate([np.where(settled["name"] == 0, -1, -2),
+                                     np.where(later, -1, route)[keep]]).astype(np.int32),
         }
 
     return run
@@ -225,13 +243,19 @@ def _named(held: list[tuple], buckets: int) -> tuple:
     out["name"] = _windows(_seeds(np.concatenate([p for *_, p in held])),
                            np.repeat(begin, lengths) + within)
     out["doc"], out["start"] = docs, starts + within
-    return out, np.where(routes == -2, (out["name"] % np.uint64(buckets)).astype(np.int64), routes)
+    order, later = _later(out, ["name"])
+    out, routes = out[order], routes[order]
+    # A repeat found here travels by its document, as name 0.
+    out["name"][later] = 0
+    by = np.where(later, _mix(out["doc"].astype("u8")), out["name"])
+    return out, np.where(later | (routes == -2), (by % np.uint64(buckets)).astype(np.int64), routes)
 
 
 def _settle_suffixes(suffixes: np.ndarray) -> dict:
     """Runs of suffixes that start like an earlier one."""
-    suffixes, later = _later(suffixes, ["name"])
-    found = suffixes[later]
+    order, later = _later(suffixes, ["name"])
+    suffixes = suffixes[order]
+    found = suffixes[later | (suffixes["name"] == 0)]
     found = found[np.lexsort([found["start"], found["doc"]])]
     new = np.ones(len(found), bool)
     new[1:] = (np.diff(found["doc"]) != 0) | (np.diff(found["start"]) > 1)

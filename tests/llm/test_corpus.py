@@ -224,8 +224,10 @@ def test_line_distance_and_dropped_lines(spark):
     assert got == want
 
 
-def test_repeated_passages_match_a_byte_search(spark, monkeypatch):
+@pytest.mark.parametrize("busy", [64, 1])
+def test_repeated_passages_match_a_byte_search(spark, monkeypatch, busy):
     monkeypatch.setattr(passage_dedup, "_SPREAD", 3)
+    monkeypatch.setattr(passage_dedup, "_BUSY", busy)
     pick = random.Random(3)
     base = ["".join(pick.choice("abé d") for _ in range(400)) for _ in range(4)]
     rows = []

@@ -243,9 +243,10 @@ def _named(held: list[tuple], buckets: int) -> tuple:
     out["name"] = _windows(_seeds(np.concatenate([p for *_, p in held])),
                            np.repeat(begin, lengths) + within)
     out["doc"], out["start"] = docs, starts + within
-    order, later = _later(out, ["name"])
-    out, routes = out[order], routes[order]
-    # A repeat found here travels by its document, as name 0.
+    order, found = _later(out, ["name"])
+    later = np.empty(len(out), bool)
+    later[order] = found
+    # A repeat found here travels by its document, as name 0. Text order compresses best.
     out["name"][later] = 0
     by = np.where(later, _mix(out["doc"].astype("u8")), out["name"])
     return out, np.where(later | (routes == -2), (by % np.uint64(buckets)).astype(np.int64), routes)

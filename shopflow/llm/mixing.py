@@ -57,23 +57,33 @@ def plan_copies(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1),
     """`sizes` (doc_id, source, size) plus source_size, target and `copies` to take of each row.
 
     Within a source, documents line up by size, so that each stretch of the line holds like sizes
-    and the taken total comes near its target. The running sum has two levels: offsets of bounded
-    slots (source, size class, hash of the id), then the rank in the slot. A source with a third of
-    all rows is spread over as many slots as it needs.
+    and the taken total comes near its target. The running sum has three levels: the size classes
+    of a source, bounded slots of a class by hash of the id, then the rank in the slot. A source with
+    a third of all rows is spread over as many slots as it needs.
     """
     targets = source_targets(sizes, weights, max_repeat)
     slots = F.greatest(F.lit(1), F.ceil(F.lit(sizes.count() / ROWS_PER_SLOT))).cast("bigint")
     placed = sizes.withColumn("_class", F.floor(F.log2(F.col("size") + 1) * 8)).withColumn(
         "_slot", F.pmod(F.xxhash64("doc_id"), slots))
     slot = ["source", "_class", "_slot"]
-    before = Window.partitionBy("source").orderBy("_class", "_slot").rowsBetween(
-        Window.unboundedPreceding, -1)
+
+    def rows_before(part: list[str], order: str) -> Column:
+        line = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(line), F.lit(0))
+
+    counts = placed.groupBy(*slot).agg(F.count("*").alias("_n"))
+    classes = (
+        counts.groupBy("source", "_class").agg(F.sum("_n").alias("_n"))
+        .withColumn("_earlier", rows_before(["source"], "_class"))
+        .join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+        .select(F.col("source").alias("_s"), F.col("_class").alias("_c"), "_earlier",
+                "source_size", "target")
+    )
     offsets = (
-        placed.groupBy(*slot).agg(F.count("*").alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .join(targets.withColumnRenamed("source", "_s"),
-              F.col("source").eqNullSafe(F.col("_s")))
-        .select(*(F.col(c).alias(f"_o{c}") for c in slot), "_before", "source_size", "target")
+        counts.withColumn("_before", rows_before(["source", "_class"], "_slot"))
+        .join(classes, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_class") == F.col("_c")))
+        .select(*(F.col(c).alias(f"_o{c}") for c in slot),
+                (F.col("_earlier") + F.col("_before")).alias("_before"), "source_size", "target")
     )
     rank = F.row_number().over(Window.partitionBy(*slot).orderBy("size", "doc_id"))
     same = [F.col(c).eqNullSafe(F.col(f"_o{c}")) for c in slot]

@@ -128,8 +128,18 @@ def group_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, bits: int = MA
 def drop_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near copies: that with the smallest doc_id.
 
-    Texts without words are not copies of one another here and stay, as do rows without a doc_id.
+    Rows that repeat both the doc_id and the text of another are copies too. Texts without words are
+    not copies of one another here and stay, as do rows without a doc_id. Where rows share a doc_id
+    but not a group, they all stay unless each is a copy of an earlier document.
     """
-    groups = group_near_copies(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), size, bits)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = saved(group_near_copies(
+        docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), size, bits))
+    ids = groups.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.every(F.col("doc_id") != F.col("component_id")).alias("copy"))
+    copies = ids.where("copy").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = ids.where("n > 1 and not copy").select("doc_id")
+    # Few rows repeat, so only their texts are compared.
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))

@@ -192,6 +192,15 @@ def test_fingerprint_is_a_majority_of_shingle_hashes(spark, odd_docs):
         assert row._print & (2**64 - 1) == want
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, prose(1, 80), 1), (1, prose(1, 80), 2), (1, prose(1, 80), 2), (1, prose(2, 80), 3),
+            (4, prose(3, 80), 4), (4, prose(3, 80), 4), (None, prose(1, 80), 5), (5, None, 6),
+            (5, None, 6), (6, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long").repartition(4)
+    got = sorted(r.n for r in simhash.drop_near_copies(docs).collect())
+    assert got == [2, 3, 4, 5, 6, 6, 7]
+
+
 def test_line_distance_and_dropped_lines(spark):
     pick = random.Random(5)
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -34,9 +35,27 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 #: Elements that never hold main text. A header does when it stands in the article.
 _DROPPED = frozenset("aside button dialog footer form head menu nav object select".split())
 _MAIN = frozenset(("article", "main"))
-#: Words in a class, id or role that mark an element as something other than main text.
+#: Elements whose start ends an open paragraph.
+_END_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section "
+    "summary table ul".split())
+#: Elements that their own kind ends: what a start tag closes, and what it does not reach beyond.
+_ROWS = frozenset(("tbody", "tfoot", "thead"))
+_END_ALIKE = {
+    **dict.fromkeys(("dd", "dt"), (frozenset(("dd", "dt")), frozenset(("dl", "table")))),
+    **dict.fromkeys(("td", "th"), (frozenset(("td", "th")), frozenset(("tr", "table")))),
+    **dict.fromkeys(_ROWS, (_ROWS | {"tr"}, frozenset(("table",)))),
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu", "table"))),
+    "tr": (frozenset(("tr",)), frozenset(("table",))),
+}
+#: What lies in these is closed by no tag from inside that belongs to an element around them.
+_CLOSED = frozenset("button caption object table td th".split())
+_IN_TABLE = frozenset("caption table td th tr".split()) | _ROWS
+#: Words in a class, id or role that mark an element as something other than main text. Those that
+#: say what the element has beside it, such as `with-sidebar`, do not.
 _MARKS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|"""
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?<!\bhas[-_])(?<!\bno[-_])(?<!\bwith[-_])(?:ads?|advert\w*|banner|breadcrumbs?|"""
     r"""comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|"""
     r"""navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sidebar|"""
     r"""social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
@@ -47,42 +66,101 @@ PAGES_PER_RANGE = 200
 _COPY = 0.5
 
 
+class _Open:
+    """The elements open at a place in a page, and from which of them on text is dropped.
+
+    End tags that HTML lets a page leave out are supplied: by the next element of the same kind,
+    by a block after a paragraph, and by the end of the parent.
+    """
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+        self.dropped: int | None = None
+
+    def in_main(self) -> bool:
+        return self.count["article"] + self.count["main"] > 0
+
+    def start(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        if name in _INLINE:
+            # Blocks that began inside go on.
+            at = self._last((name,), _CLOSED)
+            if at is not None:
+                del self.names[at]
+                self.count[name] -= 1
+                if self.dropped is not None and at <= self.dropped:
+                    self.dropped = None if at == self.dropped else self.dropped - 1
+        else:
+            self._cut(self._last((name,), ("table",) if name in _IN_TABLE else _CLOSED))
+
+    def make_room(self, name: str) -> None:
+        """End what the start of an element ends."""
+        if name in _END_ALIKE:
+            kinds, stops = _END_ALIKE[name]
+            while (at := self._last(kinds, stops)) is not None:
+                self._cut(at)
+        if name in _END_PARAGRAPH:
+            self._cut(self._last(("p",), _CLOSED))
+
+    def _last(self, kinds: Collection[str], stops: Collection[str]) -> int | None:
+        if any(self.count[k] for k in kinds):
+            for at in range(len(self.names) - 1, -1, -1):
+                if self.names[at] in kinds:
+                    return at
+                if self.names[at] in stops:
+                    break
+        return None
+
+    def _cut(self, at: int | None) -> None:
+        if at is not None:
+            self.count.subtract(self.names[at:])
+            del self.names[at:]
+            if self.dropped is not None and at <= self.dropped:
+                self.dropped = None
+
+
 def page_lines(page: str | None) -> list[tuple[str, bool]]:
     """Text lines of a page outside dropped elements, each with whether it is in the article."""
     lines: list[tuple[str, bool]] = []
     held: list[str] = []
-    at = main = 0
-    dropped, depth = "", 0
+    at, opened = 0, _Open()
     page = page or ""
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            lines.append((text, main > 0))
+            lines.append((text, opened.in_main()))
         held.clear()
 
     for tag in _MARKUP.finditer(page):
-        if not depth:
+        if opened.dropped is None:
             held.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name or name in _EMPTY and name not in ("br", "hr"):
             continue
-        if depth:
-            if name == dropped:
-                depth += -1 if tag[2] else 1
-            continue
         if name not in _INLINE:
             end_line()
         if tag[2]:
-            main -= name in _MAIN and main > 0
-        elif name in _DROPPED or name == "header" and not main or (
-                "=" in tag[4] and name not in ("html", "body") and _MARKS.search(tag[4])):
-            dropped, depth = name, 1
+            opened.end(name)
+            continue
+        opened.make_room(name)
+        if name == "main":
+            opened.dropped = None  # menus, notices and the like never hold it
+        elif opened.dropped is None and name not in _MAIN and (
+                name in _DROPPED or name == "header" and not opened.in_main() or (
+                    "=" in tag[4] and name not in ("html", "body") and _MARKS.search(tag[4]))):
             end_line()
-        else:
-            main += name in _MAIN
-    if not depth:
+            opened.dropped = len(opened.names)
+        if name not in _EMPTY:
+            opened.start(name)
+        elif opened.dropped == len(opened.names):
+            opened.dropped = None
+    if opened.dropped is None:
         held.append(page[at:])
     end_line()
     return lines

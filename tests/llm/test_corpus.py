@@ -311,6 +311,24 @@ def test_page_text_leaves_out_what_neighbours_share(spark):
     assert sum(got[i] == texts[i] for i in texts) >= 1 and all(texts[i] in got[i] for i in texts)
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post with-sidebar'><p>One<p>Two</article>", "One Two"),
+    ("<main class=has-comments>One</main>", "One"),
+    ("<div class='page with-sidebar'><article>One</article></div>", "One"),
+    ("<div class=sidebar-page><nav>Menu</nav><main>One</main></div>", "One"),
+    ("<p class=notice>Note<p>One<p>Two", "One Two"),
+    ("<p class=notice>Note<div>One</div>", "One"),
+    ("<ul><li>One<li class=share>Send<li>Two</ul>Three", "One Two Three"),
+    ("<ul><li class=share>Send<ul><li>it<li>on</ul></ul><p>One", "One"),
+    ("<div><p class=notice>Note</div>One", "One"),
+    ("<table><tr><td class=ad>Buy<td>One<tr><td>Two</table>", "One Two"),
+    ("<b class=promo>Buy<p>now</b> One", "One"),
+    ("<div class=menu>A<div>B</div>C</div>One<hr class=ad>Two", "One Two"),
+])
+def test_only_the_marked_element_is_left_out(page, text):
+    assert " ".join(line for line, _ in page_text.page_lines(page)) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     pick = random.Random(2)
     for _ in range(300):

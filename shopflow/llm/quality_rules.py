@@ -1,6 +1,7 @@
 """Text quality rules per document, and verdicts on whole hosts drawn from them.
 
-A document fails on its own when it is very short or mostly repeats itself. Failures are then
+A document fails on its own when it is very short or mostly repeats itself, when it has many
+symbols or repeated lines, or when its words are too short or long for prose. Failures are then
 counted per host. A host with few documents says little about itself, so its failure rate is
 shrunk towards the rate of all hosts by a beta prior fitted to the spread of the host rates. Hosts
 whose shrunk rate is above a limit lose their remaining documents too.
@@ -16,6 +17,10 @@ from shopflow.llm.common import boxed, text_words, unboxed
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
+#: Bounds of the mean number of characters in a word.
+MEAN_WORD_CHARS = (3, 10)
 MAX_HOST_FAILURE_RATE = 0.7
 #: The rate of all hosts counts as much as this many documents of a host, at least.
 MIN_PRIOR = 2.0
@@ -53,8 +58,9 @@ def _covered_by_repeats(windows: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` plus a struct column `quality` with counts over the whole text and `base_failed`.
+    """`docs` plus a struct `quality` with counts over the whole text and `base_failed`, and `junk`.
 
+    `junk` says whether the text breaks a rule on symbols, repeated lines or the length of words.
     A null text has none of anything.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -66,13 +72,24 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ))
     failed = lambda w: (w["n_words"] < MIN_WORDS) | (
         100 * w["n_repeat_words"] > MAX_REPEATED_PERCENT * w["n_words"])
-    return docs.withColumn("quality", _bound(counts, lambda w: F.struct(
+    measured = docs.withColumn("quality", _bound(counts, lambda w: F.struct(
         w["n_words"].alias("n_words"), w["word_chars"].alias("word_chars"),
         F.regexp_count(whole, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint")
         .alias("n_dup_lines"),
         w["n_repeat_words"].alias("n_repeat_words"), failed(w).alias("base_failed"),
     )))
+    q, (shortest, longest) = measured["quality"], MEAN_WORD_CHARS
+    return measured.withColumn("junk", (
+        (100 * q["n_symbols"] > MAX_SYMBOL_PERCENT * q["n_words"])
+        | (100 * q["n_dup_lines"] > MAX_DUP_LINE_PERCENT * F.size(lines))
+        | (q["word_chars"] < shortest * q["n_words"]) | (q["word_chars"] > longest * q["n_words"])))
+
+
+def _failed(measured: DataFrame) -> Column:
+    """Whether a document fails on its own; tables without `junk` go by `base_failed` alone."""
+    base = measured["quality"]["base_failed"]
+    return base | measured["junk"] if "junk" in measured.columns else base
 
 
 def host_verdicts(measured: DataFrame, host: str = "source",
@@ -84,7 +101,7 @@ def host_verdicts(measured: DataFrame, host: str = "source",
     Documents without a host are a host of their own.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
-        F.count("*").alias("n"), F.sum(F.col("quality.base_failed").cast("bigint")).alias("failed"))
+        F.count("*").alias("n"), F.sum(_failed(measured).cast("bigint")).alias("failed"))
     total = hosts.agg(
         F.sum("n").alias("n"), (F.sum("failed") / F.sum("n")).alias("mean"),
         F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("square"),
@@ -115,7 +132,7 @@ def judge(measured: DataFrame, host: str = "source",
     """
     verdicts = host_verdicts(measured, host, limit).select("host", "host_failed")
     out = measured.join(verdicts, F.col(host).eqNullSafe(F.col("host")), "left")
-    kept = ~F.col("quality.base_failed") & ~F.col("host_failed")
+    kept = ~_failed(measured) & ~F.col("host_failed")
     return out.withColumn("_kept", kept).select(
         *(measured[c] for c in measured.columns), F.col("_kept").alias("kept"))
 

@@ -67,6 +67,20 @@ def test_quality_measures_match_a_plain_count(spark, odd_docs):
         assert q.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_symbols_repeated_lines_and_odd_words_reject_a_document(spark):
+    good = prose(30, 100)
+    texts = {"good": good, "symbols": good + " #" * 12, "few": good + " #" * 9,
+             "lines": "\n".join([*good.split(), *good.split()[60::-1]]),
+             "short": " ".join(f"{chr(97 + i % 26)}{i // 26}" for i in range(100)),
+             "long": " ".join(w * 4 for w in good.split())}
+    docs = spark.createDataFrame([(k, "host", v) for k, v in texts.items()],
+                                 "name string, source string, text string")
+    measured = quality_rules.measure(docs)
+    assert not measured.where("quality.base_failed").count()
+    assert {r.name for r in quality_rules.judge(measured).where("kept").collect()} == {"good", "few"}
+    assert quality_rules.host_verdicts(measured).first().failed == 4
+
+
 def test_hosts_are_judged_by_shrunk_rates(spark):
     rows = [(h, bad) for h, n, fails in (("good", 400, 20), ("bad", 400, 390), ("new", 1, 1))
             for bad in [True] * fails + [False] * (n - fails)]

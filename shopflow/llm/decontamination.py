@@ -1,7 +1,7 @@
 """Find and cut passages of test items in training texts.
 
-The words of all items go into one suffix automaton, which recognises every word sequence that
-occurs in an item. Streaming a document through it gives, at each word, the longest match that ends
+The words of a block of items go into one suffix automaton, which recognises every word sequence
+that occurs in an item. Tasks build it, match their texts, and go on to the next block. Streaming a document through it gives, at each word, the longest match that ends
 there. Where the match covers a whole window of an item, the window's words are hit.
 """
 
@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import boxed, text_length, unboxed
@@ -142,46 +143,65 @@ def _cut(text: str, spans: list[int]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _matcher(index: PassageIndex, with_text: bool):
-    schema = "n_words long, starts array<int>, ends array<int>, items array<string>" + (
-        ", kept string" if with_text else "")
+@lru_cache(maxsize=1)
+def _index(block: tuple[tuple[str, str], ...], window: int) -> PassageIndex:
+    """The index of a block, kept between the batches of a task while there is one block only."""
+    return PassageIndex(((name, item_words(text)) for name, text in block), window)
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[int]:
+    """Spans of several blocks as one flat list, in which none touch."""
+    out: list[int] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]:
+            out[-1] = max(out[-1], end)
+        else:
+            out += [start, end]
+    return out
+
+
+def _matcher(items: DataFrame, window: int, with_text: bool):
+    """Finds the passages of all items in a text as it came, with one block's index at a time."""
+    blocks = list(_blocks(items)) or [()]
+    schema = "n_words long, n_hit long, " + (
+        "kept string" if with_text else "starts array<int>, ends array<int>, items array<string>")
 
     @F.pandas_udf(schema)
     def match(texts: pd.Series) -> pd.DataFrame:
+        sizes = [0] * len(texts)
+        found: list[list[tuple[int, int]]] = [[] for _ in sizes]
+        names: list[set[str]] = [set() for _ in sizes]
+        for block in blocks:
+            index = _index(block, window)
+            for i, text in enumerate(texts):
+                words = item_words(text)
+                sizes[i] = len(words)
+                spans, hit = index.search(words)
+                found[i] += zip(spans[::2], spans[1::2])
+                names[i] |= hit
         rows = []
-        for text in texts:
-            words = item_words(text)
-            spans, names = index.search(words)
-            row = (len(words), spans[::2], spans[1::2], sorted(names))
-            rows.append(row + (_cut(text, spans) if spans else text,) if with_text else row)
-        columns = ["n_words", "starts", "ends", "items"] + ["kept"] * with_text
-        return pd.DataFrame(rows, columns=columns)
+        for text, size, own, hit in zip(texts, sizes, found, names):
+            spans = _merged(own)
+            row = (size, sum(spans[1::2]) - sum(spans[::2]))
+            rows.append(row + ((_cut(text, spans) if spans else text,) if with_text else
+                               (spans[::2], spans[1::2], sorted(hit))))
+        columns = ["kept"] if with_text else ["starts", "ends", "items"]
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", *columns])
 
     return match
 
 
-def _indexes(items: DataFrame, window: int) -> Iterator[PassageIndex]:
-    """One index for each block of items; the items arrive in a stream, never all at once."""
+def _blocks(items: DataFrame) -> Iterator[tuple[tuple[str, str], ...]]:
+    """Ids and texts of the items in blocks of about `BLOCK_WORDS` words."""
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        words = item_words(text)
-        block.append((str(item_id), words))
-        size += len(words)
+        block.append((str(item_id), text or ""))
+        size += len(item_words(text))
         if size >= BLOCK_WORDS:
-            yield PassageIndex(block, window)
+            yield tuple(block)
             block, size = [], 0
     if block:
-        yield PassageIndex(block, window)
-
-
-def _covered(spans: Column) -> Column:
-    """Words in the union of sorted spans."""
-    return F.aggregate(
-        spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
-        lambda done, x: F.struct(
-            (done["n"] + F.greatest(x["ends"] - F.greatest(x["starts"], done["end"]), F.lit(0)))
-            .alias("n"), F.greatest(done["end"], x["ends"]).alias("end")),
-        lambda done: done["n"].cast("bigint"))
+        yield tuple(block)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
@@ -191,17 +211,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     `items` has item_id and text. A null or empty text has no words and no hits. Every row of
     `docs` stays, and needs no key.
     """
-    found = [_matcher(index, False)(F.col(text)) for index in _indexes(items, window)]
-    if not found:
-        found = [_matcher(PassageIndex([], window), False)(F.col(text))]
     out = docs.select(*(docs[c] for c in docs.columns),
-                      *(m.alias(f"_leak{i}") for i, m in enumerate(found)))
-    blocks = [F.col(f"_leak{i}") for i in range(len(found))]
-    spans = F.sort_array(F.concat(*(F.arrays_zip(b["starts"], b["ends"]) for b in blocks)))
-    names = F.array_sort(F.array_distinct(F.concat(*(b["items"] for b in blocks))))
+                      _matcher(items, window, False)(F.col(text)).alias("_leak"))
+    found = out["_leak"]
     return out.select(*(out[c] for c in docs.columns), F.struct(
-        blocks[0]["n_words"].alias("n_words"), _covered(spans).alias("n_hit"),
-        spans.alias("spans"), names.alias("items")).alias("leak"))
+        found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
+        F.arrays_zip(found["starts"], found["ends"]).alias("spans"),
+        found["items"].alias("items")).alias("leak"))
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
@@ -211,12 +227,9 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     A document of which more than `max_coverage` is test material goes altogether. Texts without a
     hit stay as they are, null included. `n_chars`, where there is one, follows the text.
     """
-    out = boxed(docs, "text").withColumn("_hit", F.lit(0))
-    for index in _indexes(items, window):
-        found = out.withColumn("_leak", _matcher(index, True)(F.col("text")))
-        hit = F.aggregate(F.zip_with("_leak.ends", "_leak.starts", lambda end, start: end - start),
-                          F.lit(0), lambda n, x: n + x)
-        out = found.where(hit <= max_coverage * F.col("_leak.n_words")).select(
-            F.col("_leak.kept").alias("text"), "_rest", (F.col("_hit") + hit).alias("_hit"))
+    found = boxed(docs, "text").withColumn(
+        "_leak", _matcher(items, window, True)(F.col("text")))
+    out = found.where(F.col("_leak.n_hit") <= max_coverage * F.col("_leak.n_words")).select(
+        F.col("_leak.kept").alias("text"), "_rest", F.col("_leak.n_hit").alias("_hit"))
     return unboxed(out, docs.columns, ("text",),
                    **text_length(F.col("text"), F.col("_hit") > 0, docs))

@@ -174,6 +174,19 @@ def test_cut_removes_the_passage_only(spark):
     assert out[1].text == f"{prose(8, 30)}, . {prose(9, 30)}" and out[1].n_chars == len(out[1].text)
 
 
+def test_cut_does_not_depend_on_blocks_of_items(spark, monkeypatch):
+    a, b, c, line = prose(20, 30), prose(21, 30), prose(22, 30), prose(23, 25).split()
+    items = spark.createDataFrame(
+        list(enumerate([a, b, c, " ".join(line[:15]), " ".join(line[8:])])), "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, f"{a} {b} {c} {prose(24, 30)}"), (2, f"{prose(25, 40)} {' '.join(line)} end")],
+        "doc_id long, text string")
+    for words in (10, 1000):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", words)
+        out = [tuple(r) for r in decontamination.cut_passages(docs, items).collect()]
+        assert out == [(2, f"{prose(25, 40)}  end")]
+
+
 def test_fingerprints_link_at_three_bits(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PIECE", 3)
     pick = random.Random(8)

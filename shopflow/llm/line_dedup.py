@@ -164,8 +164,12 @@ def _followers(group: list[str], edits: int) -> Iterator[int]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """`docs` with the key `_id` for its doc_id; rows without one come last."""
-    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"),
+    """`docs` with the key `_id` for doc_id and text; rows without a doc_id come last.
+
+    Texts that share a doc_id, or have none, stay apart by their hash.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("text"))
+    return docs.select(key.alias("_id"),
                        *(docs[c] for c in docs.columns if c != "doc_id"))
 
 
@@ -219,12 +223,12 @@ def mark_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHA
     """`docs` plus `_dropped`, the places of lines to drop; null where a text loses none.
 
     A line goes if an earlier one is equal or within `edits` edits. Earlier is by doc_id, null last,
-    then by place in the text. Rows that share a doc_id count as one text.
+    then by place in the text. Rows that share both doc_id and text count as one.
     """
     texts = _texts(docs)
     gone = _repeated(texts, edits, min_chars).groupBy("_id").agg(
         F.collect_set("at").alias("_dropped"))
-    out = texts.join(gone, "_id", "left").withColumn("doc_id", F.nullif("_id", F.lit(_NO_ID)))
+    out = texts.join(gone, "_id", "left").withColumn("doc_id", F.nullif("_id.doc", F.lit(_NO_ID)))
     return out.select(*docs.columns, "_dropped")
 
 

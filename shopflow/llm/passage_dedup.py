@@ -46,9 +46,9 @@ _NO_ID = (1 << 63) - 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uint64)
 
-PLACES = np.dtype([("name", "u8"), ("around", "u4"), ("doc", "i8"), ("start", "i4"), ("n", "u1")])
-SUFFIXES = np.dtype([("name", "u8"), ("doc", "i8"), ("start", "i4")])
-_SPANS = "doc long, start int, n int, route int"
+PLACES = np.dtype([("name", "u8"), ("around", "u4"), ("doc", "i8"), ("hash", "i8"), ("start", "i4"), ("n", "u1")])
+SUFFIXES = np.dtype([("name", "u8"), ("doc", "i8"), ("hash", "i8"), ("start", "i4")])
+_SPANS = "doc long, hash long, start int, n int, route int"
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -101,14 +101,16 @@ def _places(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.nda
     out["name"], out["n"] = seeds[picked[new]], last - first + 1
     around = _mix(_windows(seeds, first) * _A + _windows(seeds, last) + out["n"])
     out["around"] = np.maximum(around >> np.uint64(32), np.uint64(1))  # zero marks settled repeats
-    out["doc"], out["start"] = docs[text], first - starts[text] + offsets[text]
+    out["doc"], out["hash"] = docs[text].T
+    out["start"] = first - starts[text] + offsets[text]
     return out
 
 
 def _text_pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Bytes of several texts in a row, with the id, place and offset of each."""
     held, size = [], 0
-    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+    docs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+    for doc, text in zip(docs, batch.column(2).cast(pa.large_binary())):
         view = text.as_buffer()
         view = np.frombuffer(view, np.uint8) if view is not None and view.size else ()
         for offset in range(0, max(1, len(view) - SPAN + 1), _CHUNK):
@@ -131,15 +133,20 @@ def _joined(held: list[tuple]) -> tuple:
     return np.concatenate([p for _, _, p in held]), docs, starts, ends, offsets
 
 
+def _by_place(records: np.ndarray) -> np.ndarray:
+    return np.lexsort([records["start"], records["hash"], records["doc"]])
+
+
 def _later(records: np.ndarray, fields: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The order by `fields` and place, and which records in it follow an equal one elsewhere."""
-    order = np.lexsort([records["start"], records["doc"], *(records[f] for f in reversed(fields))])
+    order = np.lexsort([*(records[f] for f in ("start", "hash", "doc")),
+                        *(records[f] for f in reversed(fields))])
     records = records[order]
     new = np.ones(len(records), bool)
     if len(records):
         new[1:] = np.any([records[f][1:] != records[f][:-1] for f in fields], axis=0)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    later = (records["doc"] != records["doc"][first]) | (records["start"] != records["start"][first])
+    later = np.any([records[f] != records[f][first] for f in ("doc", "hash", "start")], axis=0)
     return order, later
 
 
@@ -167,8 +174,8 @@ def _sample(buckets: int):
             # What is settled here travels by its document: repeats as name 0, places to spread as 1.
             places["name"][busy], places["around"][busy] = 1, 0
             places["name"][later], places["around"][later] = 0, 0
-            places = np.concatenate([places[np.lexsort([places["start"], places["doc"]])], notes])
-            by = np.where(places["around"] == 0, _mix(places["doc"].astype("u8")), places["name"])
+            places = np.concatenate([places[_by_place(places)], notes])
+            by = np.where(places["around"] == 0, _mix((places["doc"] ^ places["hash"]).astype("u8")), places["name"])
             return places, (by % np.uint64(buckets)).astype(np.int64)
 
         for batch in batches:
@@ -198,6 +205,7 @@ def _settle_places(buckets: int):
         keep = (later | spread | (own > 1)) & (named["n"] > 0)
         return {
             "doc": np.concatenate([settled["doc"], named["doc"][keep]]),
+            "hash": np.concatenate([settled["hash"], named["hash"][keep]]),
             "start": np.concatenate([settled["start"], named["start"][keep]]),
             "n": np.concatenate([settled["n"], named["n"][keep]]).astype(np.int32),
             "route": np.concatenate([np.where(settled["name"] == 0, -1, -2),
@@ -213,8 +221,8 @@ def _suffixes(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             held, size = [], 0
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()),
-                       batch.column(2))
+            docs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            rows = zip(docs, batch.column(2).cast(pa.large_binary()), batch.column(3))
             for doc, text, spans in rows:
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0)
                 spans = spans.values
@@ -237,18 +245,19 @@ def _named(held: list[tuple], buckets: int) -> tuple:
     lengths = np.array([len(p) for *_, p in held]) - SPAN + 1
     begin = np.cumsum([0] + [len(p) for *_, p in held[:-1]])
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    docs, starts, routes = (np.repeat(np.array([h[i] for h in held], np.int64), lengths)
+    docs, starts, routes = (np.repeat(np.array([h[i] for h in held], np.int64), lengths, axis=0)
                             for i in range(3))
     out = np.empty(len(within), SUFFIXES)
     out["name"] = _windows(_seeds(np.concatenate([p for *_, p in held])),
                            np.repeat(begin, lengths) + within)
-    out["doc"], out["start"] = docs, starts + within
+    out["doc"], out["hash"] = docs.T
+    out["start"] = starts + within
     order, found = _later(out, ["name"])
     later = np.empty(len(out), bool)
     later[order] = found
     # A repeat found here travels by its document, as name 0. Text order compresses best.
     out["name"][later] = 0
-    by = np.where(later, _mix(out["doc"].astype("u8")), out["name"])
+    by = np.where(later, _mix((out["doc"] ^ out["hash"]).astype("u8")), out["name"])
     return out, np.where(later | (routes == -2), (by % np.uint64(buckets)).astype(np.int64), routes)
 
 
@@ -257,33 +266,36 @@ def _settle_suffixes(suffixes: np.ndarray) -> dict:
     order, later = _later(suffixes, ["name"])
     suffixes = suffixes[order]
     found = suffixes[later | (suffixes["name"] == 0)]
-    found = found[np.lexsort([found["start"], found["doc"]])]
+    found = found[_by_place(found)]
     new = np.ones(len(found), bool)
-    new[1:] = (np.diff(found["doc"]) != 0) | (np.diff(found["start"]) > 1)
+    new[1:] = ((np.diff(found["doc"]) != 0) | (np.diff(found["hash"]) != 0)
+               | (np.diff(found["start"]) > 1))
     at = np.flatnonzero(new)
     last = np.append(at[1:], len(found))[:len(at)] - 1
-    return {"doc": found["doc"][at], "start": found["start"][at],
+    return {"doc": found["doc"][at], "hash": found["hash"][at], "start": found["start"][at],
             "n": (found["start"][last] - found["start"][at] + 1).astype(np.int32),
             "route": np.full(len(at), -1, np.int32)}
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), "text")
+    """Texts under their doc_id and a hash that tells those apart which share one or have none."""
+    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"),
+                       F.xxhash64("text").alias("hash"), "text")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc, start, n): from each of the n bytes at `start`, `SPAN` bytes repeat an earlier string.
+    """(doc, hash, start, n): from each of the n bytes at `start`, `SPAN` bytes repeat an earlier string.
 
-    `docs` has doc_id and text. Rows without a doc_id count as one text that comes last. A string
-    is earlier if its doc_id is smaller, or in the same document if it starts earlier.
+    `docs` has doc_id and text. Rows without a doc_id come last, and rows that share both
+    count as one. A string is earlier if its doc_id is smaller, or in the same document if it starts earlier.
     """
     buckets = 4 * shuffle_partitions(docs.sparkSession)
     texts = _texts(docs)
     places = gather(scatter(texts, _sample(buckets)), PLACES, _settle_places(buckets), _SPANS)
     found = saved(places)
-    open_spans = found.where("route <> -1").groupBy("doc").agg(
+    open_spans = found.where("route <> -1").groupBy("doc", "hash").agg(
         F.collect_list(F.struct("start", "n", "route")).alias("spans"))
-    suffixes = scatter(texts.join(open_spans, "doc").select("doc", "text", "spans"),
+    suffixes = scatter(texts.join(open_spans, ["doc", "hash"]).select("doc", "hash", "text", "spans"),
                        _suffixes(buckets))
     merged = gather(suffixes, SUFFIXES, _settle_suffixes, _SPANS)
     return found.where("route = -1").unionByName(merged).drop("route")
@@ -311,9 +323,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     A null text is an empty one. Where a span begins or ends inside a character, so do the bytes.
     """
-    spans = repeated_spans(docs).groupBy("doc").agg(
+    spans = repeated_spans(docs).groupBy("doc", "hash").agg(
         F.collect_list(F.struct("start", "n")).alias("spans"))
     # The same texts by the same key as in `repeated_spans`, so one shuffle of them serves both.
-    out = _texts(docs).join(spans, "doc", "left")
+    out = _texts(docs).join(spans, ["doc", "hash"], "left")
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return out.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), cut("text", "spans.start", "spans.n").alias("cut"))

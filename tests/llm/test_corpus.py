@@ -260,6 +260,14 @@ def test_line_distance_and_dropped_lines(spark):
     assert got == want
 
 
+def test_texts_without_an_id_of_their_own_lose_only_their_own_lines(spark):
+    a, b, c, d, e, f, g = (prose(40 + i, 12) for i in range(7))
+    rows = [(1, a), (None, f"{a}\n{b}"), (None, f"{c}\n{d}"), (7, f"{e}\n{a}"), (7, f"{f}\n{g}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.text) for r in line_dedup.drop_similar_lines(docs).collect()}
+    assert got == {(1, a), (None, b), (None, f"{c}\n{d}"), (7, e), (7, f"{f}\n{g}")}
+
+
 @pytest.mark.parametrize("busy", [64, 1])
 def test_repeated_passages_match_a_byte_search(spark, monkeypatch, busy):
     monkeypatch.setattr(passage_dedup, "_SPREAD", 3)
@@ -288,6 +296,16 @@ def test_repeated_passages_match_a_byte_search(spark, monkeypatch, busy):
     assert got == want
 
 
+def test_passages_go_only_from_the_text_that_repeats_them(spark):
+    a, b, c = (prose(50 + i, 40) for i in range(3))
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(1, a), (doc_id, f"{a}|{b}"), (doc_id, c)],
+                                     "doc_id long, text string")
+        got = {(r.doc_id, bytes(r.cut.kept).decode())
+               for r in passage_dedup.cut_repeats(docs).collect()}
+        assert got == {(1, a), (doc_id, f"|{b}"), (doc_id, c)}
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, odd_docs):
     found = queries.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))

@@ -20,7 +20,7 @@ from shopflow.llm.common import boxed, saved, shuffle_partitions, text_length, u
 from shopflow.llm.packed import gather, scatter
 
 MAX_EDITS = 2
-#: Shorter lines, such as headings and list items, are left alone.
+#: Shorter lines, such as headings and list items, go only if an earlier one is equal.
 MIN_CHARS = 40
 #: Lines under one segment are compared in pieces of about so many.
 PIECE = 500
@@ -209,7 +209,7 @@ def _similar(texts: DataFrame, firsts: DataFrame, edits: int, min_chars: int) ->
 def _repeated(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """(_id, at): the lines, by place from 0, that repeat an earlier line or nearly do."""
     split = texts.select("_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    lines = saved(split.where(F.length("text") >= min_chars).select(
+    lines = saved(split.where((F.length("text") >= min_chars) | F.col("text").rlike(r"\p{L}")).select(
         "_id", "at", F.xxhash64("text").alias("line")))
     firsts = lines.groupBy("line").agg(
         F.min(F.struct("_id", "at")).alias("first"), F.count("*").alias("n"))
@@ -222,7 +222,8 @@ def _repeated(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 def mark_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """`docs` plus `_dropped`, the places of lines to drop; null where a text loses none.
 
-    A line goes if an earlier one is equal or within `edits` edits. Earlier is by doc_id, null last,
+    A line goes if an earlier one is equal or within `edits` edits. Of lines under `min_chars`
+    characters, only those with letters go, and only if an earlier one is equal. Earlier is by doc_id, null last,
     then by place in the text. Rows that share both doc_id and text count as one.
     """
     texts = _texts(docs)

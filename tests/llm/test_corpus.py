@@ -244,18 +244,22 @@ def test_line_distance_and_dropped_lines(spark):
 
     base = ["".join(pick.choice("abcdefgh ") for _ in range(n)) for n in (42, 50, 70, 44, 61)]
     rows = [(i, "\n".join(edited(pick.choice(base), pick.randrange(4)) for _ in range(i % 6)))
-            for i in range(80)] + [(500, None), (None, base[0] + "\nshort\nshort")]
+            for i in range(80)] + [(500, None), (None, base[0] + "\nshort\n}\n\nshort\nshore\n}\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: r.text for r in line_dedup.mark_lines(docs).withColumn(
         "text", line_dedup.without_dropped(F.col("text"))).collect()}
-    seen, want = [], {}
+    seen, short, want = [], set(), {}
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 40 or all(line_dedup._plain_distance(line, x) > 2 for x in seen):
+            if len(line) < 40:
+                if line not in short or not re.search("[a-zé]", line):
+                    kept.append(line)
+                short.add(line)
+                continue
+            if all(line_dedup._plain_distance(line, x) > 2 for x in seen):
                 kept.append(line)
-            if len(line) >= 40:
-                seen.append(line)
+            seen.append(line)
         want[doc_id] = None if text is None else "\n".join(kept)
     assert got == want
 

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (decontamination, language_id, line_dedup, mixing, page_text,
-                          passage_dedup, quality_rules, simhash, url_filter, web_archive)
+from shopflow.llm import (decontamination, exact_dedup, language_id, line_dedup, mixing, page_text,
+                          passage_dedup, quality_rules, simhash, url_filter, web_archive, whitening)
 from shopflow.llm.common import saved, shared_folder
 
 #: The site policy: which addresses a crawl allows and blocks, apart from the word rules.
@@ -101,3 +101,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = saved(docs.select("doc_id", "source", mixing.text_size(F.col("text")).alias("size")))
     return mixing.plan_copies(sizes).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group with the same text stays."""
+    docs = _table(spark, folder, "documents")
+    digests = saved(docs.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256")))
+    return exact_dedup.mark_copies(digests).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first 32 principal components; `deviation` is null beyond a long."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -2,11 +2,15 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
 of every key it touched. :class:`Changelog` appends those rows, tagged with
-the batch id, to a Parquet folder, and the current table is the newest row per
-key. If a micro-batch is replayed after a failure, Spark recomputes it from
-the same offsets and state, so the replay appends identical rows under the
-same batch id and the current table does not change: the effect is exactly
-once, and nothing is ever deleted or overwritten.
+the batch id, and the current table is the newest row per key. If a
+micro-batch is replayed after a failure, Spark recomputes it from the same
+offsets and state, so the replay appends identical rows under the same batch
+id and the current table does not change: the effect is exactly once, and
+nothing is ever deleted or overwritten.
+
+Every :data:`FOLD_BATCHES` batches the log is folded into a snapshot with one
+row per key, and a new tail begins. A read takes the newest snapshot and its
+tail, so it costs the same however many batches came before.
 
 Append-only outputs (ledgers, alerts, cleaned feeds) use Spark's own file
 sink, whose commit log already gives exactly-once files.
@@ -25,6 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.sources.store import store_root, version_stamp
 
 BATCH, ATTEMPT = "_batch", "_attempt"
+#: Batches between two snapshots of a table.
+FOLD_BATCHES = 16
+_FOLDS = "fold bigint, folder string"
 
 
 def stream_root(spark: SparkSession) -> str:
@@ -39,41 +46,96 @@ def fresh_location(spark: SparkSession, job: str) -> str:
 
 
 class Changelog:
-    """Append-only, batch-tagged rows of a keyed table; the current table is read on demand."""
+    """Batch-tagged rows of a keyed table: a snapshot and the batches since; read as newest row per key.
+
+    One process appends to a log at a time, as one streaming query does.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
         self.spark = spark
         self.path = path
         self.keys = keys
         self.schema = schema
+        #: Snapshot folder of each fold, known to the process that appends.
+        self._folds: dict[int, str] | None = None
 
     def _tagged_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: append the batch's rows under its id."""
+    def _tail(self, fold: int) -> str:
+        return f"{self.path}/tail/{fold}"
+
+    def _read_folds(self) -> dict[int, str]:
+        if self._folds is not None:
+            return self._folds
+        try:
+            return {r.fold: r.folder for r in self.spark.read.schema(_FOLDS).parquet(f"{self.path}/folds").collect()}
+        except AnalysisException:
+            return {}
+
+    def _fold(self, fold: int) -> None:
+        """Save the table as it was before this fold's first batch, and begin a tail.
+
+        The snapshot is noted only when all of it is written, and the tail gets its batches only then.
+        """
+        folder = f"{self.path}/snapshots/{version_stamp()}"
+        before = self.current(fold * FOLD_BATCHES) if self._folds else self.spark.createDataFrame([], self.schema)
+        before.write.parquet(folder)
+        self.spark.createDataFrame([], self._tagged_schema()).write.mode("append").parquet(self._tail(fold))
+        self.spark.createDataFrame([(fold, folder)], _FOLDS).coalesce(1).write.mode("append") \
+            .parquet(f"{self.path}/folds")
+        self._folds[fold] = folder
+
+    def append(self, batch: DataFrame, batch_id: int) -> bool:
+        """foreachBatch body: append the batch's rows under its id. True if a new snapshot was made."""
+        self._folds = self._read_folds()
+        fold = batch_id // FOLD_BATCHES
+        folded = fold not in self._folds
+        if folded:
+            self._fold(fold)
         batch.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(self.path)
+            .write.mode("append").parquet(self._tail(fold))
+        return folded
 
     def ensure(self) -> None:
-        """Create the folder with its schema, so the table can be read before any batch."""
-        self.spark.createDataFrame([], self._tagged_schema()).write.mode("append").parquet(self.path)
+        """Create the log, so the table can be read before any batch."""
+        self._folds = self._read_folds()
+        if not self._folds:
+            self._fold(0)
+
+    def _sources(self, before: int | None = None) -> tuple[str, str]:
+        """Folders of the newest snapshot (made before batch ``before``) and its tail."""
+        folds = self._read_folds()
+        fold = max(f for f in folds if before is None or f * FOLD_BATCHES <= before)
+        return folds[fold], self._tail(fold)
 
     def current(self, before: int | None = None) -> DataFrame:
         """Newest row per key (rows of one batch for one key are identical replays).
 
         ``before`` leaves out that batch and later ones, so a replayed batch starts where it first did.
         """
-        log = self.spark.read.schema(self._tagged_schema()).parquet(self.path)
+        snapshot, tail = self._sources(before)
+        log = self.spark.read.schema(self._tagged_schema()).parquet(tail)
         if before is not None:
             log = log.where(F.col(BATCH) < before)
+        rows = log.unionByName(self.spark.read.schema(self.schema).parquet(snapshot).withColumn(
+            BATCH, F.lit(-1).cast("bigint")))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
+        latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
             .select(*self.schema.fieldNames())
 
+    def newest_sql(self, value: str) -> str:
+        """SQL of the newest ``value`` per key, which includes batches appended until the next snapshot."""
+        snapshot, tail = self._sources()
+        keys = ", ".join(self.keys)
+        return f"""
+            SELECT {keys}, max_by({value}, {BATCH}) AS {value} FROM (
+                SELECT {keys}, {value}, -1L AS {BATCH} FROM parquet.`{snapshot}`
+                UNION ALL SELECT {keys}, {value}, {BATCH} FROM parquet.`{tail}`) GROUP BY {keys}"""
+
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None,
               output_mode: str = "update",
               apply: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
@@ -119,8 +181,8 @@ class BatchRows:
 
 
 def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-               partition_by: str | None = None) -> DataFrame:
-    """A run's opening state: built on the first start, read as it was on every restart.
+               partition_by: str | None = None) -> str:
+    """Folder of a run's opening state: built on the first start, the same on every restart.
 
     The name of the finished copy is noted only after all of it is written, so a copy that was cut
     off is never read.
@@ -135,7 +197,7 @@ def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{path}/{version}")
         spark.createDataFrame([(version,)], "version string").coalesce(1) \
             .write.mode("append").parquet(f"{path}/complete")
-    return spark.read.parquet(f"{path}/{version}")
+    return f"{path}/{version}"
 
 
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str,

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +27,7 @@ from shopflow.operators import stock as stock_ops
 from shopflow.sources.reader import Tables
 from shopflow.sources.schemas import LINE_CHANGES, STOCK
 from shopflow.sources.store import TableStore
-from shopflow.streaming.changelog import BATCH, BatchRows, Changelog, saved_once, start_file_sink
+from shopflow.streaming.changelog import BatchRows, Changelog, saved_once, start_file_sink
 
 
 @dataclass
@@ -63,8 +63,8 @@ def start_stock_balance(
     """Keep on_hand current for every stocked product named by a change.
 
     Opening stock is 50 per product found on the static lines, and is saved when the job first
-    starts; inserted images take units out and deleted images put them back. After each batch the
-    stock of all products becomes the new version of the stored ``table``.
+    starts; inserted images take units out and deleted images put them back. The stored ``table``
+    shows the stock of all products after each batch.
     """
     checkpoint, output = _paths(location)
     opening = saved_once(spark, f"{location}/opening",
@@ -72,7 +72,7 @@ def start_stock_balance(
     changes = Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger)
     moved = (
         changes.dropDuplicates(["change_id"])
-        .join(opening, "product_id")
+        .join(spark.read.schema(STOCK).parquet(opening), "product_id")
         .groupBy("product_id", "on_hand")
         .agg(F.sum(F.when(F.col("image") == "inserted", 1).otherwise(-1)
                    * F.coalesce(F.col("qty"), F.lit(0))).alias("_out"))
@@ -80,22 +80,41 @@ def start_stock_balance(
     )
     log = Changelog(spark, output, ["product_id"], STOCK)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        moved_now = log.current().withColumnRenamed("on_hand", "_now")
-        TableStore(spark).write(
-            opening.join(moved_now, "product_id", "left")
-            .select("product_id", F.coalesce("_now", "on_hand").alias("on_hand")), table)
+    def show() -> None:
+        _store_live(spark, table, f"""
+            SELECT o.product_id, coalesce(m.on_hand, o.on_hand) AS on_hand
+            FROM parquet.`{opening}` o LEFT JOIN ({log.newest_sql("on_hand")}) m ON m.product_id = o.product_id""")
 
-    return StreamRun([log.start(moved, checkpoint, trigger, apply=publish)], log.current)
+    return StreamRun([_start_live(log, moved, checkpoint, trigger, log.append, show)], log.current)
+
+
+def _store_live(spark: SparkSession, table: str, query: str) -> None:
+    """Register ``table`` as what ``query`` gives whenever it is read, new batches included."""
+    store = TableStore(spark)
+    store.ensure_namespace()
+    spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(table)} AS {query}")
+
+
+def _start_live(log: Changelog, stream: DataFrame, checkpoint: str, trigger: dict | None,
+                apply: Callable[[DataFrame, int], bool], show: Callable[[], None]) -> StreamingQuery:
+    """Start a log whose stored table is registered anew by ``show`` after each snapshot.
+
+    A batch writes only the rows it changed, and they show as soon as it ends.
+    """
+    log.ensure()
+    show()
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if apply(batch, batch_id):
+            show()
+
+    return log.start(stream, checkpoint, trigger, apply=run)
 
 
 # ---------------------------------------------------------------------------
-# Invoice totals from the line change feed
+# Invoice totals from the line and price change feeds
 # ---------------------------------------------------------------------------
 
-# Opening lines are stored in this many blocks of invoices.
-BLOCKS = 64
 PRICES_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("new_price", T.DecimalType(18, 2)),
@@ -104,24 +123,17 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()),
     T.StructField("total", T.DecimalType(38, 2)),
 ])
+_LINE = ["line_no", "product_id", "qty"]
+_OPENING_LINES = "invoice_id bigint, line_no int, product_id string, qty int, copies bigint, header boolean"
 
 
-def _store_live_invoices(spark: SparkSession, static_dir: str, log: Changelog, table: str) -> None:
-    """Register ``table``: the invoices with every total that ``log`` has replaced so far.
-
-    The newest totals are merged when the table is read, so a batch writes only the invoices it
-    changed, and they show as soon as it ends.
-    """
-    store = TableStore(spark)
-    store.ensure_namespace()
+def _show_invoices(spark: SparkSession, static_dir: str, log: Changelog, table: str) -> Callable[[], None]:
+    """Registers ``table``: the invoices with every total that ``log`` has replaced so far."""
     invoices = f"{static_dir.rstrip('/')}/invoices.parquet"
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {store.qualified(table)} AS
+    return lambda: _store_live(spark, table, f"""
         SELECT i.invoice_id, i.invoice_date, i.customer_id, i.employee_id,
                CASE WHEN t.invoice_id IS NULL THEN i.total ELSE t.total END AS total
-        FROM parquet.`{invoices}` i LEFT JOIN (
-            SELECT invoice_id, max_by(total, {BATCH}) AS total FROM parquet.`{log.path}` GROUP BY invoice_id
-        ) t ON t.invoice_id = i.invoice_id""")
+        FROM parquet.`{invoices}` i LEFT JOIN ({log.newest_sql("total")}) t ON t.invoice_id = i.invoice_id""")
 
 
 def start_invoice_totals(
@@ -130,53 +142,86 @@ def start_invoice_totals(
 ) -> StreamRun:
     """Keep the total of every invoice named by a change current, at list prices.
 
-    The opening lines are counted once, in blocks of invoices; a batch reads only the blocks of the
-    invoices it names. The stream's state is each invoice's list of changes, and its total counts
-    every distinct line max(0, opening + inserted - deleted) times, so arrival order cannot matter.
-    The stored ``table`` shows all invoices with the new totals after each batch.
+    The stream's state is each invoice's list of lines and changes. The opening lines enter it with
+    the first batch, so later ones read only the changes and the state of the invoices they name. A
+    total counts every distinct line max(0, opening + inserted - deleted) times, so arrival order
+    cannot matter. The stored ``table`` shows all invoices with the new totals after each batch.
     """
     checkpoint, output = _paths(location)
     t = Tables(spark, static_dir)
-    line = ["invoice_id", "line_no", "product_id", "qty"]
 
     def count_opening() -> DataFrame:
         # A header adds a row without copies, so that an invoice without lines is known too.
-        lines = t.invoice_lines.groupBy(*line).agg(F.count(F.lit(1)).alias("copies"))
+        lines = t.invoice_lines.groupBy("invoice_id", *_LINE).agg(F.count(F.lit(1)).alias("copies"))
         headers = t.invoices.select("invoice_id", F.lit(0).cast("bigint").alias("copies"), F.lit(True).alias("header"))
-        rows = lines.unionByName(headers, allowMissingColumns=True)
-        return rows.withColumn("block", F.pmod("invoice_id", F.lit(BLOCKS)).cast("int")).repartition("block")
-
-    opening = saved_once(spark, f"{location}/opening", count_opening, partition_by="block")
-    prices = t.products.select("product_id", "price")
-    changes = (
-        Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger)
-        .dropDuplicates(["change_id"])
-        .withColumn("copies", F.when(F.col("image") == "inserted", 1).otherwise(-1).cast("bigint"))
-        .groupBy("invoice_id").agg(F.collect_list(F.struct(*line[1:], "copies")).alias("changes"))
-    )
+        return lines.unionByName(headers, allowMissingColumns=True)
+
+    opening = saved_once(spark, f"{location}/opening", count_opening)
+    changes = Tables(spark, feed_dir).stream("line_changes", max_files_per_trigger).dropDuplicates(["change_id"])
+    signed = changes.select("invoice_id", *_LINE, F.when(F.col("image") == "inserted", 1).otherwise(-1)
+                            .cast("bigint").alias("copies"), F.lit(False).alias("header"), F.lit(True).alias("named"))
+    # The opening folder gets no new files, so this source has rows in the first batch only.
+    known = spark.readStream.schema(_OPENING_LINES).parquet(opening).withColumn("named", F.lit(False))
+    invoices = known.unionByName(signed).groupBy("invoice_id").agg(
+        F.collect_list(F.when(F.col("copies") != 0, F.struct(*_LINE, "copies"))).alias("lines"),
+        F.max("header").alias("header"), F.max("named").alias("named"))
     log = Changelog(spark, output, ["invoice_id"], TOTALS_SCHEMA)
 
-    def revalue(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        named = batch.select("invoice_id")
-        touched = [r.block for r in named.select(F.pmod("invoice_id", F.lit(BLOCKS)).alias("block"))
-                   .distinct().collect()]
-        before = opening.where(F.col("block").isin(touched)).drop("block").join(named, "invoice_id", "left_semi")
-        after = (
-            before.unionByName(batch.select("invoice_id", F.inline("changes")), allowMissingColumns=True)
-            .groupBy(*line).agg(F.greatest(F.sum("copies"), F.lit(0)).alias("copies"), F.max("header").alias("header"))
-        )
-        totals = after.join(prices, "product_id", "left").groupBy("invoice_id").agg(
-            F.sum(F.col("copies") * F.coalesce(F.col("qty") * F.col("price"), F.lit(0)))
-            .cast("decimal(38,2)").alias("total"),
-            F.max("header").alias("header"),
+    def revalue(batch: DataFrame, batch_id: int) -> bool:
+        left = (
+            batch.where("header and named").select("invoice_id", F.inline_outer("lines"))
+            .groupBy("invoice_id", *_LINE).agg(F.greatest(F.sum("copies"), F.lit(0)).alias("copies"))
         )
-        log.append(totals.where("header"), batch_id)
-        batch.unpersist()
+        value = F.col("copies") * F.coalesce(F.col("qty") * F.col("price"), F.lit(0))
+        totals = left.join(t.products.select("product_id", "price"), "product_id", "left").groupBy("invoice_id").agg(
+            F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("total"))
+        return log.append(totals, batch_id)
 
-    query = log.start(changes, checkpoint, trigger, apply=revalue)
-    _store_live_invoices(spark, static_dir, log, table)
-    return StreamRun([query], log.current)
+    show = _show_invoices(spark, static_dir, log, table)
+    return StreamRun([_start_live(log, invoices, checkpoint, trigger, revalue, show)], log.current)
+
+
+#: The index from products to invoices is stored in this many folders.
+INDEX_BLOCKS = 64
+
+
+def _index_block() -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(INDEX_BLOCKS)).cast("int")
+
+
+def product_index(t: Tables) -> DataFrame:
+    """(block, product_id, invoice_id, units, total) in order of product: who holds each product.
+
+    ``total`` is the invoice's value at list prices. Range partitions spread a product that very many
+    invoices hold over several files.
+    """
+    held = (
+        t.invoice_lines.groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
+        .join(t.invoices.select("invoice_id"), "invoice_id", "left_semi")
+        .join(t.products.select("product_id", "price"), "product_id", "left")
+    )
+    value = F.coalesce(F.col("units") * F.col("price"), F.lit(0))
+    order = ["block", "product_id", "invoice_id"]
+    return (
+        held.withColumn("total", F.sum(value).over(Window.partitionBy("invoice_id")).cast("decimal(38,2)"))
+        .where(F.col("product_id").isNotNull())
+        .select(_index_block().alias("block"), "product_id", "invoice_id", "units", "total")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+    )
+
+
+def holders(index: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of the index for the products named.
+
+    Only their folders are read, and in each only the files and row groups from the first to the last
+    product named: for a single product, those of the invoices that hold it.
+    """
+    spans = products.groupBy(_index_block().alias("block")).agg(
+        F.min("product_id").alias("first"), F.max("product_id").alias("last")).collect()
+    wanted = F.lit(False)
+    for span in spans:
+        wanted |= (F.col("block") == span.block) & F.col("product_id").between(span.first, span.last)
+    return index.where(wanted).join(products, "product_id")
 
 
 def start_invoice_totals_on_price_change(
@@ -186,16 +231,14 @@ def start_invoice_totals_on_price_change(
     """Revalue every invoice that holds a re-priced product as price changes stream in.
 
     The state is the latest price of each product by the time it was set, so an old change that
-    arrives late does not replace a newer one. Units per invoice and product are summed once, when
-    the job first starts; each batch revalues the invoices that hold one of its products. The stored
-    ``table`` shows all invoices with the new totals after each batch.
+    arrives late does not replace a newer one. An index from products to invoices is built when the
+    job first starts. A batch reads the index rows of its own products, and moves the totals of their
+    invoices by the change in price. The stored ``table`` shows all invoices with the new totals
+    after each batch.
     """
     checkpoint, output = _paths(location)
     t = Tables(spark, static_dir)
-    units = saved_once(spark, f"{location}/opening", lambda: (
-        t.invoice_lines.groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
-        .join(t.invoices.select("invoice_id"), "invoice_id", "left_semi")))
-    listed = t.products.select("product_id", "price")
+    index = spark.read.parquet(saved_once(spark, f"{location}/opening", lambda: product_index(t), partition_by="block"))
     latest = (
         Tables(spark, feed_dir).stream("price_changes", max_files_per_trigger)
         .where(F.col("new_price").isNotNull())
@@ -206,21 +249,20 @@ def start_invoice_totals_on_price_change(
     price_log.ensure()
     log = Changelog(spark, output, ["invoice_id"], TOTALS_SCHEMA)
 
-    def revalue(batch: DataFrame, batch_id: int) -> None:
+    def revalue(batch: DataFrame, batch_id: int) -> bool:
         price_log.append(batch, batch_id)
-        changed = price_log.current(before=batch_id + 1)
-        now = batch.select("product_id", F.lit(True).alias("_now"))
-        prices = listed.join(changed, "product_id", "left").join(now, "product_id", "left").select(
-            "product_id", F.coalesce("new_price", "price").alias("price"), "_now")
-        totals = units.join(prices, "product_id", "left").groupBy("invoice_id").agg(
-            F.sum(F.coalesce(F.col("units") * F.col("price"), F.lit(0))).cast("decimal(38,2)").alias("total"),
-            F.max("_now").alias("_now"),
+        before = price_log.current(before=batch_id).withColumnRenamed("new_price", "old_price")
+        moved = (
+            batch.join(t.products.select("product_id", "price"), "product_id").join(before, "product_id", "left")
+            .select("product_id", (F.col("new_price") - F.coalesce("old_price", "price", F.lit(0))).alias("rise"))
         )
-        log.append(totals.where("_now"), batch_id)
+        risen = holders(index, moved).groupBy("invoice_id").agg(
+            F.sum(F.col("units") * F.col("rise")).alias("rise"), F.first("total").alias("opening"))
+        return log.append(risen.join(log.current(before=batch_id), "invoice_id", "left").select(
+            "invoice_id", (F.coalesce("total", "opening") + F.col("rise")).cast("decimal(38,2)").alias("total")), batch_id)
 
-    query = log.start(latest, checkpoint, trigger, apply=revalue)
-    _store_live_invoices(spark, static_dir, log, table)
-    return StreamRun([query], log.current)
+    show = _show_invoices(spark, static_dir, log, table)
+    return StreamRun([_start_live(log, latest, checkpoint, trigger, revalue, show)], log.current)
 
 
 # ---------------------------------------------------------------------------

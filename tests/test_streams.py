@@ -6,10 +6,10 @@ import pytest
 from conftest import assert_same, data_dir, duck_for
 from shopflow.plans import streams
 from shopflow.plans.oracle import statements
-from shopflow.sources.reader import read_table
+from shopflow.sources.reader import Tables, read_table
 from shopflow.sources.store import TableStore
-from shopflow.streaming import jobs
-from shopflow.streaming.changelog import BatchRows, saved_once
+from shopflow.streaming import changelog, jobs
+from shopflow.streaming.changelog import BatchRows, Changelog, saved_once
 
 SQL = statements()
 
@@ -144,5 +144,58 @@ def test_replayed_batch_counts_once_and_unfinished_opening_is_rebuilt(spark, scr
     path = f"{scratch}/opening-{uuid.uuid4().hex[:8]}"
     # What a start that died while writing leaves behind: data without a note that it is complete.
     spark.range(2).write.parquet(f"{path}/20240101")
-    assert saved_once(spark, path, lambda: spark.range(7)).count() == 7
-    assert saved_once(spark, path, lambda: spark.range(9)).count() == 7
+    for n in (7, 9):
+        assert spark.read.parquet(saved_once(spark, path, lambda: spark.range(n))).count() == 7
+
+
+def test_log_reads_a_snapshot_and_the_batches_since(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_BATCHES", 3)
+    path = f"{scratch}/log-{uuid.uuid4().hex[:8]}"
+    schema = "k bigint, v string"
+    log = Changelog(spark, path, ["k"], spark.createDataFrame([], schema).schema)
+    log.ensure()
+    expected, sizes = {}, []
+    for batch in range(11):
+        rows = [(batch % 4, f"b{batch}"), (100 + batch, None)]
+        if batch == 6:
+            # A process that died and started anew repeats the batch after its snapshot was made.
+            log.append(spark.createDataFrame(rows, schema), batch)
+            log = Changelog(spark, path, ["k"], log.schema)
+        before = dict(expected)
+        log.append(spark.createDataFrame(rows, schema), batch)
+        expected |= dict(rows)
+        assert {r.k: r.v for r in log.current(before=batch).collect()} == before
+        reader = Changelog(spark, path, ["k"], log.schema)
+        assert {r.k: r.v for r in reader.current().collect()} == expected
+        assert {r.k: r.v for r in spark.sql(log.newest_sql("v")).collect()} == expected
+        sizes.append(len(spark.read.parquet(log._sources()[1]).select("_batch").distinct().collect()))
+    assert max(sizes) == 3
+
+
+def test_later_batches_read_no_opening_rows(spark, scratch):
+    folder = data_dir("odd")
+    feed, files = _split_feed(spark, scratch, folder, "line_changes", 4, ["arrived_at"])
+    location = os.path.join(scratch, "loc-" + uuid.uuid4().hex[:8])
+    _release(feed, "line_changes", files[:2])
+    jobs.start_invoice_totals(spark, feed, folder, location).wait()
+    _release(feed, "line_changes", files[2:])
+    run = jobs.start_invoice_totals(spark, feed, folder, location, max_files_per_trigger=1)
+    assert_same(run.wait(), duck_for(folder), SQL["stream_invoice_totals"])
+    read = {"opening": 0, "feed": 0}
+    for progress in run.queries[0].recentProgress:
+        for source in progress.sources:
+            read["opening" if "/opening/" in source.description else "feed"] += source.numInputRows
+    assert read["opening"] == 0 and read["feed"] > 0
+
+
+def test_index_gives_the_invoices_of_a_product_alone(spark, scratch):
+    t = Tables(spark, data_dir("odd"))
+    path = f"{scratch}/index-{uuid.uuid4().hex[:8]}"
+    jobs.product_index(t).write.partitionBy("block").parquet(path)
+    index = spark.read.parquet(path)
+    product = index.groupBy("product_id").count().orderBy("count").first().product_id
+    found = jobs.holders(index, spark.createDataFrame([(product,)], "product_id string"))
+    holding = t.invoice_lines.where(f"product_id = '{product}'").join(t.invoices, "invoice_id", "left_semi")
+    assert {r.invoice_id for r in found.collect()} == {r.invoice_id for r in holding.collect()}
+    plan = found._jdf.queryExecution().toString()
+    assert f"GreaterThanOrEqual(product_id,{product})" in plan and "PartitionFilters: [isnotnull(block" in plan

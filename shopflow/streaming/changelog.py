@@ -56,8 +56,8 @@ class Changelog:
         self.path = path
         self.keys = keys
         self.schema = schema
-        #: Snapshot folder of each fold, known to the process that appends.
-        self._folds: dict[int, str] | None = None
+        #: Snapshot folder of each fold, known to the process that appends. The first has none.
+        self._folds: dict[int, str | None] | None = None
 
     def _tagged_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
@@ -65,13 +65,17 @@ class Changelog:
     def _tail(self, fold: int) -> str:
         return f"{self.path}/tail/{fold}"
 
-    def _read_folds(self) -> dict[int, str]:
+    def _read_folds(self) -> dict[int, str | None]:
         if self._folds is not None:
             return self._folds
         try:
-            return {r.fold: r.folder for r in self.spark.read.schema(_FOLDS).parquet(f"{self.path}/folds").collect()}
+            noted = self.spark.read.schema(_FOLDS).parquet(f"{self.path}/folds").collect()
         except AnalysisException:
-            return {}
+            noted = []
+        return {0: None} | {r.fold: r.folder for r in noted}
+
+    def _begin_tail(self, fold: int) -> None:
+        self.spark.createDataFrame([], self._tagged_schema()).write.mode("append").parquet(self._tail(fold))
 
     def _fold(self, fold: int) -> None:
         """Save the table as it was before this fold's first batch, and begin a tail.
@@ -79,9 +83,8 @@ class Changelog:
         The snapshot is noted only when all of it is written, and the tail gets its batches only then.
         """
         folder = f"{self.path}/snapshots/{version_stamp()}"
-        before = self.current(fold * FOLD_BATCHES) if self._folds else self.spark.createDataFrame([], self.schema)
-        before.write.parquet(folder)
-        self.spark.createDataFrame([], self._tagged_schema()).write.mode("append").parquet(self._tail(fold))
+        self.current(fold * FOLD_BATCHES).write.parquet(folder)
+        self._begin_tail(fold)
         self.spark.createDataFrame([(fold, folder)], _FOLDS).coalesce(1).write.mode("append") \
             .parquet(f"{self.path}/folds")
         self._folds[fold] = folder
@@ -97,13 +100,18 @@ class Changelog:
             .write.mode("append").parquet(self._tail(fold))
         return folded
 
+    def stored(self, batch_id: int) -> DataFrame:
+        """The rows that a batch appended, read instead of computed again."""
+        tail = self._tail(batch_id // FOLD_BATCHES)
+        rows = self.spark.read.schema(self._tagged_schema()).parquet(tail).where(F.col(BATCH) == batch_id)
+        return rows.dropDuplicates(self.keys).drop(BATCH)
+
     def ensure(self) -> None:
         """Create the log, so the table can be read before any batch."""
         self._folds = self._read_folds()
-        if not self._folds:
-            self._fold(0)
+        self._begin_tail(max(self._folds))
 
-    def _sources(self, before: int | None = None) -> tuple[str, str]:
+    def _sources(self, before: int | None = None) -> tuple[str | None, str]:
         """Folders of the newest snapshot (made before batch ``before``) and its tail."""
         folds = self._read_folds()
         fold = max(f for f in folds if before is None or f * FOLD_BATCHES <= before)
@@ -118,10 +126,11 @@ class Changelog:
         log = self.spark.read.schema(self._tagged_schema()).parquet(tail)
         if before is not None:
             log = log.where(F.col(BATCH) < before)
-        rows = log.unionByName(self.spark.read.schema(self.schema).parquet(snapshot).withColumn(
-            BATCH, F.lit(-1).cast("bigint")))
+        if snapshot:
+            log = log.unionByName(self.spark.read.schema(self.schema).parquet(snapshot).withColumn(
+                BATCH, F.lit(-1).cast("bigint")))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
+        latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
@@ -131,10 +140,10 @@ class Changelog:
         """SQL of the newest ``value`` per key, which includes batches appended until the next snapshot."""
         snapshot, tail = self._sources()
         keys = ", ".join(self.keys)
-        return f"""
-            SELECT {keys}, max_by({value}, {BATCH}) AS {value} FROM (
-                SELECT {keys}, {value}, -1L AS {BATCH} FROM parquet.`{snapshot}`
-                UNION ALL SELECT {keys}, {value}, {BATCH} FROM parquet.`{tail}`) GROUP BY {keys}"""
+        rows = f"SELECT {keys}, {value}, {BATCH} FROM parquet.`{tail}`"
+        if snapshot:
+            rows += f" UNION ALL SELECT {keys}, {value}, -1L FROM parquet.`{snapshot}`"
+        return f"SELECT {keys}, max_by({value}, {BATCH}) AS {value} FROM ({rows}) GROUP BY {keys}"
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None,
               output_mode: str = "update",

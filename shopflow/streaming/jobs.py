@@ -182,7 +182,7 @@ def start_invoice_totals(
 
 
 #: The index from products to invoices is stored in this many folders.
-INDEX_BLOCKS = 64
+INDEX_BLOCKS = 16
 
 
 def _index_block() -> Column:
@@ -196,7 +196,9 @@ def product_index(t: Tables) -> DataFrame:
     invoices hold over several files.
     """
     held = (
-        t.invoice_lines.groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
+        # One shuffle by invoice serves the sums, the join and the totals.
+        t.invoice_lines.select("invoice_id", "product_id", "qty").repartition("invoice_id")
+        .groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
         .join(t.invoices.select("invoice_id"), "invoice_id", "left_semi")
         .join(t.products.select("product_id", "price"), "product_id", "left")
     )
@@ -251,6 +253,7 @@ def start_invoice_totals_on_price_change(
 
     def revalue(batch: DataFrame, batch_id: int) -> bool:
         price_log.append(batch, batch_id)
+        batch = price_log.stored(batch_id)
         before = price_log.current(before=batch_id).withColumnRenamed("new_price", "old_price")
         moved = (
             batch.join(t.products.select("product_id", "price"), "product_id").join(before, "product_id", "left")
@@ -258,8 +261,9 @@ def start_invoice_totals_on_price_change(
         )
         risen = holders(index, moved).groupBy("invoice_id").agg(
             F.sum(F.col("units") * F.col("rise")).alias("rise"), F.first("total").alias("opening"))
-        return log.append(risen.join(log.current(before=batch_id), "invoice_id", "left").select(
-            "invoice_id", (F.coalesce("total", "opening") + F.col("rise")).cast("decimal(38,2)").alias("total")), batch_id)
+        totals = risen.join(log.current(before=batch_id), "invoice_id", "left").select(
+            "invoice_id", (F.coalesce("total", "opening") + F.col("rise")).cast("decimal(38,2)").alias("total"))
+        return log.append(totals, batch_id)
 
     show = _show_invoices(spark, static_dir, log, table)
     return StreamRun([_start_live(log, latest, checkpoint, trigger, revalue, show)], log.current)

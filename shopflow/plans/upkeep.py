@@ -19,10 +19,13 @@ INVOICE_PATCHES = {1200: 1200000, 1300: 1300000, 1400: 1400000, 2000: 1500000}
 
 
 def patch_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    patched = maintenance.patch_values(
-        Tables(spark, base_dir).invoices, "invoice_id", "total", INVOICE_PATCHES
-    )
-    return TableStore(spark).write(patched, "invoices_patched")
+    """Copy the invoices by month, then patch the copy: only the months of the named invoices are written again."""
+    store, copy = TableStore(spark), "invoices_patched"
+    by_month = Tables(spark, base_dir).invoices.withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
+    store.write(by_month.repartitionByRange("month", "invoice_id"), copy, partition_by=["month"])
+    return store.change_where(
+        copy, F.col("invoice_id").isin(list(INVOICE_PATCHES)),
+        lambda rows: maintenance.patch_values(rows, "invoice_id", "total", INVOICE_PATCHES)).drop("month")
 
 
 def invoice_totals_on_price_change(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ a table (a patch, an upsert, a truncation, a dropped column) is written as a new
 table is switched to it, and the table it replaces stays readable as the previous
 version. Files are never overwritten or deleted. A job that dies while writing
 leaves the current version in place; one that dies during the switch leaves the
-complete new version, which the next access puts in place.
+complete new version, which the next access puts in place. A change to a partitioned
+table writes only the partitions it touches; the new version shares the other
+folders with the version before.
 
 The store root is the session setting ``shopflow.store.root`` when present,
 else ``spark.sql.warehouse.dir`` -- on a cluster both name shared storage.
@@ -19,8 +21,13 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOT_SETTING = "shopflow.store.root"
@@ -28,6 +35,7 @@ NAMESPACE_SETTING = "shopflow.store.namespace"
 
 # Catalog names of the version being put in place and of the one it replaced.
 NEXT, PREVIOUS = "__next", "__previous"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def version_stamp() -> str:
@@ -53,6 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def _folders(rows: DataFrame, parts: list[str]) -> dict[str, str]:
+    """Folder of each partition that rows are read from, by its specification in SQL."""
+    out = {}
+    for folder in {file.rpartition("/")[0] for file in rows.inputFiles()}:
+        # Files are listed as URLs, and folder names escape what a path can't hold.
+        folder = unquote(folder)
+        values = [unquote(step.partition("=")[2]) for step in folder.split("/")[-len(parts):]]
+        spec = ", ".join(f"`{c}`=" + ("null" if v == _NULL_FOLDER else "'" + v.replace("'", "\\'") + "'")
+                         for c, v in zip(parts, values))
+        out[spec] = folder
+    return out
+
+
 class TableStore:
     """Catalog tables in one namespace, each backed by immutable version folders."""
 
@@ -115,11 +136,21 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name + NEXT)}")
         return f"{self.namespace}.{name}{NEXT}"
 
-    def point(self, name: str, path: str, schema: T.StructType, partitioned: bool = False) -> None:
+    def point(self, name: str, path: str, schema: T.StructType) -> None:
         """Make the catalog table ``name`` read the version at ``path``."""
         self.spark.catalog.createTable(self._prepare(name), path=path, source="parquet", schema=schema)
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name + NEXT)} RECOVER PARTITIONS")
+        self._switch(name)
+
+    def _point_parts(self, name: str, path: str, schema: T.StructType, parts: list[str],
+                     folders: dict[str, str]) -> None:
+        """Make ``name`` read its partitions from ``folders``; new ones would go to ``path``."""
+        following = self._prepare(name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(f"CREATE TABLE {following} ({columns}) USING parquet "
+                       f"PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)}) LOCATION '{path}'")
+        if folders:
+            added = " ".join(f"PARTITION ({spec}) LOCATION '{folder}'" for spec, folder in folders.items())
+            self.spark.sql(f"ALTER TABLE {following} ADD {added}")
         self._switch(name)
 
     def write_bucketed(self, df: DataFrame, name: str, columns: list[str], buckets: int) -> DataFrame:
@@ -146,11 +177,37 @@ class TableStore:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and return the stored rows."""
         path = self.new_version_path(name)
-        writer = df.write.format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self.point(name, path, df.schema, partitioned=bool(partition_by))
+            df.write.partitionBy(*partition_by).parquet(path)
+            written = self.spark.read.schema(df.schema).parquet(path)
+            self._point_parts(name, path, df.schema, partition_by, _folders(written, partition_by))
+        else:
+            df.write.parquet(path)
+            self.point(name, path, df.schema)
+        return self.table(name)
+
+    def change_where(self, name: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make a new version of a partitioned table in which only partitions with a matching row are written.
+
+        ``change`` takes all rows of those partitions and returns what replaces them. The new version
+        points at the folders of the version before for every other partition. If no row matches, the
+        version stays as it is.
+        """
+        current = self.table(name)
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}") if c.isPartition]
+        if not parts:
+            raise ValueError(f"{name} has no partitions")
+        hit = current.where(condition).select(*parts).distinct().collect()
+        if not hit:
+            return current
+        touched = F.lit(False)
+        for row in hit:
+            touched |= reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in parts))
+        path = self.new_version_path(name)
+        change(current.where(touched)).select(*current.columns).write.partitionBy(*parts).parquet(path)
+        kept = _folders(current.where(~touched), parts)
+        written = self.spark.read.schema(current.schema).parquet(path)
+        self._point_parts(name, path, current.schema, parts, kept | _folders(written, parts))
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:

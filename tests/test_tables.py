@@ -1,6 +1,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_for
 from shopflow.plans import tables
@@ -153,3 +154,23 @@ def test_side_tables_hold_what_the_main_table_leaves_out(spark, fresh_namespace)
     rejected = store.table("test_sales_rejected")
     assert sales.count() == sales.select("sales_id").distinct().count()
     assert sales.join(rejected, "sales_id", "left_semi").count() == 0
+
+
+def test_a_change_writes_only_the_partitions_it_touches(spark, fresh_namespace):
+    store = TableStore(spark)
+    rows = [(i, f"t{i % 5}", "it's" if i % 5 == 1 else None if i % 5 == 2 else f"m:{i % 5}") for i in range(50)]
+    store.write(spark.createDataFrame(rows, "id int, name string, part string"), "split", ["part"])
+    before = set(store.table("split").inputFiles())
+
+    def rename(df):
+        return df.withColumn("name", F.when(F.col("id").isin(1, 2), "new").otherwise(F.col("name")))
+
+    changed = store.change_where("split", F.col("id").isin(1, 2, 99), rename)
+    assert sorted(map(tuple, changed.collect())) == sorted(((i, "new" if i in (1, 2) else n, p) for i, n, p in rows), key=lambda r: r[0])
+    folders = {f.rpartition("/")[0] for f in set(changed.inputFiles()) - before}
+    assert len(folders) == 2 and len(set(changed.inputFiles()) & before) > 2
+    assert sorted(map(tuple, store.previous("split").collect())) == sorted(rows, key=lambda r: r[0])
+    # A second change starts from folders of both versions; a partition left without rows goes.
+    left = store.change_where("split", F.col("name") == "t3", lambda df: df.where("name <> 't3'"))
+    assert left.count() == 40 and store.previous("split").count() == 50
+    assert store.change_where("split", F.lit(False), rename).count() == 40

@@ -35,6 +35,14 @@ def stream_stock_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.start_stock_alerts(spark, base_dir, base_dir, loc).wait()
 
 
+def stream_stock_alerts_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    loc = fresh_location(spark, "stock_alerts_out_of_order")
+    run = jobs.start_stock_alerts_out_of_order(spark, base_dir, base_dir, loc)
+    run.wait()
+    run.finish()
+    return run.result()
+
+
 def ingest_line_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     loc = fresh_location(spark, "line_changes")
     return jobs.start_ingest_line_changes(spark, base_dir, loc).wait()

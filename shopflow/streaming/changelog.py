@@ -180,6 +180,19 @@ class BatchRows:
         """Write an empty batch, so the rows can be read before any other."""
         self.append(self.spark.createDataFrame([], self.schema), -1)
 
+    def of(self, batch_id: int) -> DataFrame:
+        """The rows of one finished batch."""
+        tagged = T.StructType([*self.schema.fields, T.StructField(ATTEMPT, T.StringType())])
+        stored = self.spark.read.schema(tagged).parquet(f"{self.path}/{BATCH}={batch_id}")
+        newest = stored.agg(F.max(ATTEMPT)).scalar()
+        return stored.where(F.col(ATTEMPT) == newest).select(*self.schema.fieldNames())
+
+    def last_batch(self) -> int:
+        """Number of the newest batch."""
+        tagged = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        folders = self.spark.read.schema(tagged).parquet(self.path).inputFiles()
+        return max(int(f.partition(f"/{BATCH}=")[2].partition("/")[0]) for f in folders)
+
     def rows(self) -> DataFrame:
         """All rows so far."""
         tagged = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType()),

@@ -32,10 +32,14 @@ from shopflow.streaming.changelog import BatchRows, Changelog, saved_once, start
 
 @dataclass
 class StreamRun:
-    """Running (or finished) queries of one job, and how to read its output."""
+    """Running (or finished) queries of one job, and how to read its output.
+
+    ``finish`` settles what a job holds back, once its queries have ended for good.
+    """
 
     queries: list[StreamingQuery]
     result: Callable[[], DataFrame]
+    finish: Callable[[], None] = lambda: None
 
     def wait(self) -> DataFrame:
         """Wait for every query (finite triggers) and return the output table."""
@@ -291,6 +295,30 @@ ALERTS_SCHEMA = T.StructType([
 ])
 
 
+class _StockTaker:
+    """Allocates batches of lines against the stock that the batches before left; keeps ledger and alerts.
+
+    A batch is allocated like a whole table (see :func:`shopflow.operators.stock.allocate`), so a
+    product's lines may span many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, products: DataFrame, opening: int, low_below: int):
+        self.products, self.opening, self.low_below = products, opening, low_below
+        self.ledger = BatchRows(spark, f"{output}/ledger", LEDGER_SCHEMA)
+        self.alerts = BatchRows(spark, f"{output}/alerts", ALERTS_SCHEMA)
+        self.levels = Changelog(spark, f"{output}/stock", ["product_id"], STOCK)
+        self.ledger.ensure()
+        self.alerts.ensure()
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        named = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        stock = named.join(self.levels.current(before=batch_id), "product_id", "left").select(
+            "product_id", F.coalesce("on_hand", F.lit(self.opening)).cast("bigint").alias("on_hand"))
+        taken = self.ledger.append(stock_ops.allocate(stock, batch, self.low_below), batch_id)
+        self.alerts.append(stock_ops.stock_alerts(taken, self.products), batch_id)
+        self.levels.append(stock_ops.closing_stock(stock, taken), batch_id)
+
+
 def start_stock_alerts(
     spark: SparkSession, feed_dir: str, static_dir: str, location: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
@@ -298,28 +326,60 @@ def start_stock_alerts(
 ) -> StreamRun:
     """Allocate each batch of lines against the stock the batches before left; append ledger and alerts.
 
-    A batch is allocated like a whole table (see :func:`shopflow.operators.stock.allocate`), so a
-    product's lines may span many tasks. The result equals the allocation of all lines at once when
-    each batch's lines come after those of earlier batches in allocation order.
+    The result equals the allocation of all lines at once when each batch's lines come after those of
+    earlier batches in allocation order. For lines in any order, see
+    :func:`start_stock_alerts_out_of_order`.
     """
     checkpoint, output = _paths(location)
     lines = Tables(spark, feed_dir).stream("invoice_lines", max_files_per_trigger)
-    products = Tables(spark, static_dir).products
-    ledger = BatchRows(spark, f"{output}/ledger", LEDGER_SCHEMA)
-    alerts = BatchRows(spark, f"{output}/alerts", ALERTS_SCHEMA)
-    levels = Changelog(spark, f"{output}/stock", ["product_id"], STOCK)
-    ledger.ensure()
-    alerts.ensure()
-
-    def allocate(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        stock = named.join(levels.current(before=batch_id), "product_id", "left").select(
-            "product_id", F.coalesce("on_hand", F.lit(opening)).cast("bigint").alias("on_hand"))
-        taken = ledger.append(stock_ops.allocate(stock, batch, low_below), batch_id)
-        alerts.append(stock_ops.stock_alerts(taken, products), batch_id)
-        levels.append(stock_ops.closing_stock(stock, taken), batch_id)
+    taker = _StockTaker(spark, output, Tables(spark, static_dir).products, opening, low_below)
+    query = taker.levels.start(lines, checkpoint, trigger, "append", taker.take)
+    return StreamRun([query], taker.alerts.rows)
 
-    return StreamRun([levels.start(lines, checkpoint, trigger, "append", allocate)], alerts.rows)
+
+def start_stock_alerts_out_of_order(
+    spark: SparkSession, feed_dir: str, static_dir: str, location: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, max_delay: str = "90 days",
+    opening: int = stock_ops.OPENING_STOCK, low_below: int = stock_ops.LOW_BELOW,
+) -> StreamRun:
+    """Stock alerts for lines that arrive in any order, as if they had come in the order of entry.
+
+    Lines wait until no earlier one can come any more: until the newest entry seen is more than
+    ``max_delay`` later. Then they are allocated in order, so an alert is never changed. A line that
+    comes more than ``max_delay`` behind the newest entry of earlier batches takes no stock and goes to
+    the table of late lines, ``<location>/output/late``. Only the waiting lines are stored again with
+    each batch. When no more lines will come, ``finish`` on the returned run allocates those that still
+    wait; a stopped job that will go on must not be finished.
+    """
+    checkpoint, output = _paths(location)
+    feed = Tables(spark, feed_dir).stream("invoice_lines", max_files_per_trigger)
+    taker = _StockTaker(spark, output, Tables(spark, static_dir).products, opening, low_below)
+    waiting = BatchRows(spark, f"{output}/waiting", feed.schema)
+    late = BatchRows(spark, f"{output}/late", feed.schema)
+    waiting.ensure()
+    late.ensure()
+    entered, delay = F.col("entered_at"), F.expr(f"INTERVAL {max_delay}")
+
+    def sort_in(batch: DataFrame, batch_id: int) -> None:
+        before = waiting.of(batch_id - 1)
+        # The newest line always waits, so it tells how far earlier batches had come.
+        newest = before.agg(F.max(entered).alias("newest"))
+        too_late = F.coalesce(entered < newest.select(F.col("newest") - delay).scalar(), F.lit(False))
+        late.append(batch.where(too_late), batch_id)
+        known = before.unionByName(batch.where(~too_late))
+        horizon = known.agg((F.max(entered) - delay).alias("horizon")).scalar()
+        due = F.coalesce(entered < horizon, F.lit(True))
+        waiting.append(known.where(~due), batch_id)
+        ready = known.where(due)
+        if not ready.isEmpty():
+            taker.take(ready, batch_id)
+
+    def finish() -> None:
+        last = waiting.last_batch()
+        taker.take(waiting.of(last), last + 1)
+
+    query = taker.levels.start(feed, checkpoint, trigger, "append", sort_in)
+    return StreamRun([query], taker.alerts.rows, finish)
 
 
 # ---------------------------------------------------------------------------

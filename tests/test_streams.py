@@ -1,12 +1,15 @@
 import os
 import uuid
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_for
 from shopflow.plans import streams
 from shopflow.plans.oracle import statements
 from shopflow.sources.reader import Tables, read_table
+from shopflow.sources.schemas import TABLES
 from shopflow.sources.store import TableStore
 from shopflow.streaming import changelog, jobs
 from shopflow.streaming.changelog import BatchRows, Changelog, saved_once
@@ -199,3 +202,34 @@ def test_index_gives_the_invoices_of_a_product_alone(spark, scratch):
     assert {r.invoice_id for r in found.collect()} == {r.invoice_id for r in holding.collect()}
     plan = found._jdf.queryExecution().toString()
     assert f"GreaterThanOrEqual(product_id,{product})" in plan and "PartitionFilters: [isnotnull(block" in plan
+
+
+@pytest.mark.parametrize("max_delay", ["4000 days", "300 days"])
+def test_lines_out_of_order_give_the_alerts_of_their_order(spark, scratch, max_delay):
+    folder = data_dir("odd")
+    # Hashed slices hold lines of all years.
+    feed, files = _split_feed(spark, scratch, folder, "invoice_lines", 4, [F.xxhash64("invoice_id")])
+    staging = os.path.join(feed, "staging", "invoice_lines.parquet")
+    slices = [spark.read.parquet(os.path.join(staging, f)).toPandas() for f in files]
+    newest, kept = None, []
+    for lines in slices:
+        on_time = lines if newest is None else lines[lines.entered_at >= newest - pd.Timedelta(max_delay)]
+        kept.append(on_time)
+        newest = max(filter(None, [newest, lines.entered_at.max()]))
+    on_time, location = pd.concat(kept), os.path.join(scratch, "loc-" + uuid.uuid4().hex[:8])
+
+    _release(feed, "invoice_lines", files[:2])
+    start = jobs.start_stock_alerts_out_of_order
+    start(spark, feed, folder, location, max_files_per_trigger=1, max_delay=max_delay).wait()
+    _release(feed, "invoice_lines", files[2:])
+    run = start(spark, feed, folder, location, max_files_per_trigger=1, max_delay=max_delay)
+    run.wait()
+    run.finish()
+    run.finish()  # As after a failure; it counts once.
+    con = duck_for(folder)
+    con.register("on_time", on_time)
+    sql = SQL["stream_stock_alerts"].replace("FROM invoice_lines", "FROM on_time")
+    assert_same(run.result(), con, sql)
+    late = BatchRows(spark, f"{location}/output/late", TABLES["invoice_lines"])
+    assert late.rows().count() == sum(map(len, slices)) - len(on_time)
+    assert (max_delay == "4000 days") == (late.rows().count() == 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import behaviour
+from shopflow.operators import audience, behaviour
 from shopflow.sources.reader import Tables
 from shopflow.sources.store import TableStore
 
@@ -84,3 +84,9 @@ def product_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.start_outcomes(Tables(spark, base_dir).user_actions)
+
+
+def active_users_by_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one summary per day, then count the users of 1, 7 and 30 days up to each day from them."""
+    days = audience.daily_users(Tables(spark, base_dir).user_actions).where("day is not null")
+    return audience.active_users_by_range(TableStore(spark).write(days, "active_users_daily"))

@@ -186,6 +186,12 @@ class TableStore:
             self.point(name, path, df.schema)
         return self.table(name)
 
+    def _parts(self, name: str) -> list[str]:
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}") if c.isPartition]
+        if not parts:
+            raise ValueError(f"{name} has no partitions")
+        return parts
+
     def change_where(self, name: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Make a new version of a partitioned table in which only partitions with a matching row are written.
 
@@ -194,9 +200,7 @@ class TableStore:
         version stays as it is.
         """
         current = self.table(name)
-        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}") if c.isPartition]
-        if not parts:
-            raise ValueError(f"{name} has no partitions")
+        parts = self._parts(name)
         hit = current.where(condition).select(*parts).distinct().collect()
         if not hit:
             return current
@@ -210,6 +214,16 @@ class TableStore:
         self._point_parts(name, path, current.schema, parts, kept | _folders(written, parts))
         return self.table(name)
 
+    def add_partitions(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make a new version of a partitioned table with more partitions, which must be new to it."""
+        current = self.table(name)
+        parts = self._parts(name)
+        path = self.new_version_path(name)
+        rows.select(*current.columns).write.partitionBy(*parts).parquet(path)
+        written = self.spark.read.schema(current.schema).parquet(path)
+        self._point_parts(name, path, current.schema, parts, _folders(current, parts) | _folders(written, parts))
+        return self.table(name)
+
     def table(self, name: str) -> DataFrame:
         self._finish_switch(name)
         return self.spark.table(f"{self.namespace}.{name}")

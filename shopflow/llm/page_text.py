@@ -52,18 +52,41 @@ _END_ALIKE = {
 #: What lies in these is closed by no tag from inside that belongs to an element around them.
 _CLOSED = frozenset("button caption object table td th".split())
 _IN_TABLE = frozenset("caption table td th tr".split()) | _ROWS
-#: Words in a class, id or role that mark an element as something other than main text. Those that
-#: say what the element has beside it, such as `with-sidebar`, do not.
-_MARKS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?<!\bhas[-_])(?<!\bno[-_])(?<!\bwith[-_])(?:ads?|advert\w*|banner|breadcrumbs?|"""
-    r"""comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|"""
-    r"""navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sidebar|"""
-    r"""social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Words that name an element as something other than main text.
+_MARKS = frozenset(
+    "ad ads advert advertisement advertisements advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation "
+    "newsletter notice notices popup promo promoted promotion promotions related replies search share "
+    "sidebar social sponsor sponsored sponsors subscribe toolbar widget".split())
+#: Words that only say where such an element stands or what shape it has.
+_PLACES = frozenset(
+    "area bar block bottom box container desktop global header inner item left links list main mobile "
+    "outer primary right secondary section site top wrap wrapper".split())
+_COMMENTS = frozenset(("comments", "disqus", "replies"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Ranges hold so many pages at least, so that few pages lie at their ends.
 PAGES_PER_RANGE = 200
-#: Neighbours without an article that share more of their text than this are copies, which say
-#: nothing of a template.
-_COPY = 0.5
+#: Neighbours without an article that share more of their text than this are copies of one page,
+#: apart from a date or a number, and say nothing of a template.
+_COPY = 0.95
+
+
+def _is_beside(attributes: str, name: str, in_main: bool) -> bool:
+    """Whether a class, id or role names an element as something beside the main text.
+
+    A name counts if each of its words does, as in `cookie-notice` or `site-footer`. A longer one, such as
+    `elementor-widget` or `with-sidebar`, says something else. An id in an article or on a heading is
+    the target of a link, unless it names the readers' comments.
+    """
+    for kind, value in _NAMES.findall(attributes):
+        if kind.lower() == "id" and (in_main or name in _HEADINGS) and value.strip("\"'").lower() not in _COMMENTS:
+            continue
+        for token in value.strip("\"'").lower().split():
+            words = {w for w in re.split("[-_]+", token) if w}
+            if words & _MARKS and words <= _MARKS | _PLACES:
+                return True
+    return False
 
 
 class _Open:
@@ -153,7 +176,8 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
             opened.dropped = None  # menus, notices and the like never hold it
         elif opened.dropped is None and name not in _MAIN and (
                 name in _DROPPED or name == "header" and not opened.in_main() or (
-                    "=" in tag[4] and name not in ("html", "body") and _MARKS.search(tag[4]))):
+                    "=" in tag[4] and name not in ("html", "body")
+                    and _is_beside(tag[4], name, opened.in_main()))):
             end_line()
             opened.dropped = len(opened.names)
         if name not in _EMPTY:

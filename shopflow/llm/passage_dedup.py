@@ -46,7 +46,7 @@ _NO_ID = (1 << 63) - 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uint64)
 
-PLACES = np.dtype([("name", "u8"), ("around", "u4"), ("doc", "i8"), ("hash", "i8"), ("start", "i4"), ("n", "u1")])
+PLACES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("hash", "i8"), ("start", "i4"), ("n", "u1")])
 SUFFIXES = np.dtype([("name", "u8"), ("doc", "i8"), ("hash", "i8"), ("start", "i4")])
 _SPANS = "doc long, hash long, start int, n int, route int"
 
@@ -100,7 +100,7 @@ def _places(data: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.nda
     out = np.empty(len(new), PLACES)
     out["name"], out["n"] = seeds[picked[new]], last - first + 1
     around = _mix(_windows(seeds, first) * _A + _windows(seeds, last) + out["n"])
-    out["around"] = np.maximum(around >> np.uint64(32), np.uint64(1))  # zero marks settled repeats
+    out["around"] = np.maximum(around, np.uint64(1))  # zero marks settled repeats
     out["doc"], out["hash"] = docs[text].T
     out["start"] = first - starts[text] + offsets[text]
     return out

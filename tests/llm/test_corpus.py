@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -360,11 +361,28 @@ def test_page_text_leaves_out_what_neighbours_share(spark):
     assert sum(got[i] == texts[i] for i in texts) >= 1 and all(texts[i] in got[i] for i in texts)
 
 
+def test_menus_go_from_pages_without_an_article(spark):
+    menu = "".join(f"<li>Entry {i}</li>" for i in range(20))
+    pages = [(i, f"http://h/{i}", f"<ul>{menu}</ul><p>The only sentence of page {i} stands here, made up for it.</p>")
+             for i in range(4)]
+    # A second host has one page under two addresses, apart from a number.
+    pages += [(10 + i, f"http://copy/{i}", f"<div>Text {'of some length ' * 40}</div><div>{i}</div>") for i in range(2)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in page_text.extract_texts(df).collect()}
+    assert all(got[i] == f"The only sentence of page {i} stands here, made up for it." for i in range(4))
+    assert all(len(got[10 + i]) > 500 for i in range(2))
+    assert not page_text.extract_texts(df.where("false")).count()
+
+
 @pytest.mark.parametrize("page, text", [
     ("<article class='post with-sidebar'><p>One<p>Two</article>", "One Two"),
     ("<main class=has-comments>One</main>", "One"),
     ("<div class='page with-sidebar'><article>One</article></div>", "One"),
     ("<div class=sidebar-page><nav>Menu</nav><main>One</main></div>", "One"),
+    ("<div class='elementor-widget'>One</div>", "One"),
+    ("<div class='post-content share-enabled'>One</div><div class='site-footer'>Foot</div>", "One"),
+    ("<article><section id='social-effects'>One</section><h2 id=search>Two</h2></article>", "One Two"),
+    ("<h2 id=search>One</h2>Two<div id=search>Find</div>", "One Two"),
     ("<p class=notice>Note<p>One<p>Two", "One Two"),
     ("<p class=notice>Note<div>One</div>", "One"),
     ("<ul><li>One<li class=share>Send<li>Two</ul>Three", "One Two Three"),
@@ -378,6 +396,28 @@ def test_only_the_marked_element_is_left_out(page, text):
     assert " ".join(line for line, _ in page_text.page_lines(page)) == text
 
 
+def test_one_phrase_in_very_many_texts_removes_nothing(spark):
+    # The sampler picks the phrase whose hash is lowest, so all these texts meet under it.
+    pick = random.Random(8)
+    phrases = ["".join(pick.choices("abcdefghij", k=passage_dedup.SEED)) for _ in range(20_000)]
+    lowest = min(phrases, key=lambda p: int(passage_dedup._seeds(np.frombuffer(p.encode(), np.uint8))[0]))
+    side = [F.sha2(F.concat(F.lit(k), F.col("id").cast("string")), 512) for k in "ab"]
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.substring(side[0], 1, 84), F.lit(lowest), F.substring(side[1], 1, 84)).alias("text"))
+    assert not passage_dedup.cut_repeats(docs).where("cut.n_removed > 0").count()
+
+    # No two of their surroundings may look alike, whichever task compares them.
+    around, name = [], passage_dedup._seeds(np.frombuffer(lowest.encode(), np.uint8))[0]
+    for texts in (docs.where(f"doc_id div 5000 = {k}").toPandas().text for k in range(40)):
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        starts = np.arange(len(texts)) * 200
+        ids = np.zeros((len(texts), 2), np.int64)
+        places = passage_dedup._places(data, ids, starts, starts + 200, np.zeros(len(texts), np.int64))
+        around.append(places["around"][places["name"] == name])
+    around = np.concatenate(around)
+    assert len(around) >= 200_000 and len(np.unique(around)) == len(around)
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     pick = random.Random(2)
     for _ in range(300):

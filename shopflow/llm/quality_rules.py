@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import boxed, text_words, unboxed
+from shopflow.llm.common import boxed, saved, text_words, unboxed
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -140,4 +140,7 @@ def judge(measured: DataFrame, host: str = "source",
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they came."""
     apart = ("source", "text")
-    return unboxed(judge(measure(boxed(docs, *apart))).where("kept"), docs.columns, apart)
+    measured = measure(boxed(docs, *apart))
+    # Measured once, for hosts and documents alike. Texts that fail on their own are not needed again.
+    rows = saved(measured.withColumn("text", F.when(~_failed(measured), F.col("text"))))
+    return unboxed(judge(rows).where("kept"), docs.columns, apart)

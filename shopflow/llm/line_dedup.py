@@ -1,13 +1,18 @@
-"""Drop lines that an earlier document has in the same or almost the same characters.
+"""Drop lines that an earlier document has in the same or almost the same words.
+
+Lines of `WORDS` words or more are compared word by word, so that a replaced word is one edit however
+long it is, and shorter ones by character. Longer lines may differ in more words.
 
 Two lines within k edits share at least one of k + 1 segments unchanged, at nearly the same place.
 Each distinct line is therefore filed under its segments, and looks up its own substrings there,
 for every length from its own down to k less. Lines that meet are verified by edit distance.
+The segments to look up grow with the cube of k, so k grows with the cube root of the length, and the
+index with the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,10 +21,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import boxed, saved, shuffle_partitions, text_length, unboxed
+from shopflow.llm.common import boxed, saved, shuffle_partitions, text_length, text_words, unboxed
 from shopflow.llm.packed import gather, scatter
 
+#: Edits between similar lines; more in a line of over 27 * GROWTH words.
 MAX_EDITS = 2
+GROWTH = 8
+#: Shorter lines are compared by character.
+WORDS = 12
 #: Shorter lines, such as headings and list items, go only if an earlier one is equal.
 MIN_CHARS = 40
 #: Lines under one segment are compared in pieces of about so many.
@@ -76,25 +85,49 @@ def _plain_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def segment_keys(line: str, edits: int) -> Iterator[tuple[int, int]]:
-    """Hashes under which a line is filed (0), and others that it looks up (1)."""
-    parts = edits + 1
-    for size in range(max(len(line) - edits, parts), len(line) + 1):
-        more = len(line) - size
+def allowed_edits(words: int, edits: int) -> int:
+    """Edits between lines of which the shorter has so many words; at most what a 64-bit band holds."""
+    return min(30, max(edits, int((words / GROWTH) ** (1 / 3) + 1e-9)))
+
+
+def _as_text(words: list[str], names: dict[str, str]) -> str:
+    """One character for each word."""
+    return "".join([names.get(w) or names.setdefault(w, chr(
+        0x10000 + xxhash.xxh32_intdigest(w.encode("utf-8", "replace")) % 0xF0000)) for w in words])
+
+
+def segment_keys(line: str, names: dict[str, str], edits: int) -> Iterator[tuple[int, int]]:
+    """Hashes under which a line is filed (0), and others that it looks up (1).
+
+    `names` remembers the characters that stand for words.
+    """
+    words = line.split()
+    if len(words) >= WORDS:
+        yield from _segments(_as_text(words, names), lambda n: allowed_edits(n, edits), WORDS, 1)
+    if len(words) < WORDS + edits:
+        yield from _segments(line, lambda _: edits, edits + 1, 0)
+
+
+def _segments(line: str, allowed: Callable[[int], int], shortest: int, kind: int) -> Iterator[tuple[int, int]]:
+    for size in range(max(len(line) - allowed(len(line)), shortest), len(line) + 1):
+        edits, more = allowed(size), len(line) - size
+        parts = edits + 1
+        if more > edits:
+            continue
         for i in range(parts):
             start, end = size * i // parts, size * (i + 1) // parts
             if not more:
-                yield _key(size, i, line[start:end]), 0
+                yield _key(size, kind, i, line[start:end]), 0
             # Edits before the segment shift it by as many places at most, and so do those after.
             low = max(0, start - i, start + more - (edits - i))
             high = min(len(line) - (end - start), start + i, start + more + (edits - i))
             for at in range(low, high + 1):
                 if more or at != start:
-                    yield _key(size, i, line[at:at + end - start]), 1
+                    yield _key(size, kind, i, line[at:at + end - start]), 1
 
 
-def _key(size: int, i: int, part: str) -> int:
-    return xxhash.xxh64_intdigest(part.encode("utf-8", "replace"), size * 64 + i)
+def _key(size: int, kind: int, i: int, part: str) -> int:
+    return xxhash.xxh64_intdigest(part.encode("utf-8", "replace"), (2 * size + kind) * 64 + i)
 
 
 def _signed(x: int) -> int:
@@ -103,7 +136,7 @@ def _signed(x: int) -> int:
 
 def _file(buckets: int, edits: int, min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        keys, lines, probes, seen = [], [], [], set()
+        keys, lines, probes, seen, names = [], [], [], set(), {}
 
         def send() -> tuple:
             out, whole = np.empty(len(keys), _KEYS), np.array(keys, np.uint64)
@@ -119,13 +152,13 @@ def _file(buckets: int, edits: int, min_chars: int):
                     if name in seen:
                         continue
                     seen.add(name)
-                    for key, probe in segment_keys(line, edits):
+                    for key, probe in segment_keys(line, names, edits):
                         keys.append(key)
                         lines.append(_signed(name))
                         probes.append(probe)
                 if len(keys) >= _HELD:
                     yield send()
-                    keys, lines, probes, seen = [], [], [], set()
+                    keys, lines, probes, seen, names = [], [], [], set(), {}
         if keys:
             yield send()
 
@@ -149,17 +182,30 @@ def _meet(records: np.ndarray) -> dict:
             "line": records["line"][keep]}
 
 
-def _followers(group: list[str], edits: int) -> Iterator[int]:
+def _counts(parts: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.bincount(p % 32, minlength=32) for p in parts])
+
+
+def followers(group: list[str], edits: int) -> Iterator[int]:
     """Places of the lines that are similar to one before them.
 
-    An edit changes the counts of a line's characters by two at most, which rules out most pairs of
-    a large group before their distance is taken.
+    An edit changes the counts of a line's characters or words by two at most, which rules out most
+    pairs of a large group before their distance is taken.
     """
-    counts = np.stack([np.bincount(np.frombuffer(
-        line.encode("utf-32-le", "replace"), np.uint32) % 32, minlength=32) for line in group])
+    numbers: dict[str, int] = {}
+    words = [np.array([numbers.setdefault(w, len(numbers)) for w in line.split()], np.int64) for line in group]
+    texts = ["".join(map(chr, 0x10000 + w % 0xF0000)) for w in words]
+    sizes = np.array([len(w) for w in words])
+    allowed = np.array([allowed_edits(n, edits) if n >= WORDS else edits for n in sizes])
+    by_word = _counts(words)
+    by_character = _counts([np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32) for line in group])
     for k in range(1, len(group)):
-        near = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(axis=1) <= 2 * edits)
-        if any(within_edits(group[i], group[k], edits) for i in near):
+        most = np.minimum(allowed[:k], allowed[k])
+        long = np.minimum(sizes[:k], sizes[k]) >= WORDS
+        counts = np.where(long, np.abs(by_word[:k] - by_word[k]).sum(axis=1),
+                          np.abs(by_character[:k] - by_character[k]).sum(axis=1))
+        if any(within_edits(texts[i], texts[k], int(most[i])) if long[i] else within_edits(group[i], group[k], edits)
+               for i in np.flatnonzero(counts <= 2 * most)):
             yield k
 
 
@@ -200,7 +246,7 @@ def _similar(texts: DataFrame, firsts: DataFrame, edits: int, min_chars: int) ->
 
     @F.pandas_udf("array<long>")
     def later(lines: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series([[int(names[k]) for k in _followers(list(group), edits)]
+        return pd.Series([[int(names[k]) for k in followers(list(group), edits)]
                           for names, group in zip(lines, texts)], dtype=object)
 
     return groups.select(F.explode(later("group.line", "group.text")).alias("line")).distinct()
@@ -222,7 +268,8 @@ def _repeated(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 def mark_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """`docs` plus `_dropped`, the places of lines to drop; null where a text loses none.
 
-    A line goes if an earlier one is equal or within `edits` edits. Of lines under `min_chars`
+    A line goes if an earlier one is equal or similar: within `edits` words, or more for very long lines
+    (see `allowed_edits`), or within `edits` characters if one has under `WORDS` words. Of lines under `min_chars`
     characters, only those with letters go, and only if an earlier one is equal. Earlier is by doc_id, null last,
     then by place in the text. Rows that share both doc_id and text count as one.
     """
@@ -239,16 +286,16 @@ def without_dropped(text: Column) -> Column:
     return F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def drop_similar_lines(docs: DataFrame, edits: int = MAX_EDITS,
-                       min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_similar_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+                       min_words: int = 1) -> DataFrame:
     """Documents without repeated lines, with their columns as they came.
 
-    A document that loses all its text goes. Null texts and texts without repeated lines stay as
-    they are. `n_chars`, where there is one, follows the text.
+    A document that loses lines and has fewer than `min_words` words left goes. Null texts and texts
+    without repeated lines stay as they are. `n_chars`, where there is one, follows the text.
     """
     apart = ("doc_id", "text")
     marked = mark_lines(boxed(docs, *apart), edits, min_chars).withColumn(
         "text", without_dropped(F.col("text")))
     same = F.col("_dropped").isNull()
-    return unboxed(marked.where(same | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns, apart,
+    return unboxed(marked.where(same | (F.size(text_words(F.col("text"))) >= min_words)), docs.columns, apart,
                    **text_length(F.col("text"), ~same, docs))

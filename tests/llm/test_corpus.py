@@ -240,7 +240,7 @@ def test_line_distance_and_dropped_lines(spark):
 
     for _ in range(1500):
         a = "".join(pick.choice("abé ") for _ in range(pick.choice([0, 2, 9, 45, 63, 64, 65, 130])))
-        b, most = edited(a, pick.randrange(6)), pick.choice([1, 2, 3])
+        b, most = edited(a, pick.randrange(6)), pick.choice([1, 2, 3, 8, 30])
         assert line_dedup.within_edits(a, b, most) == (line_dedup._plain_distance(a, b) <= most)
 
     base = ["".join(pick.choice("abcdefgh ") for _ in range(n)) for n in (42, 50, 70, 44, 61)]
@@ -265,12 +265,32 @@ def test_line_distance_and_dropped_lines(spark):
     assert got == want
 
 
+def test_lines_with_replaced_words_are_dropped(spark):
+    pick = random.Random(12)
+    lines = [prose(100 + i, pick.choice([12, 13, 30, 70, 230, 600])).split() for i in range(60)]
+    copies, others = [], []
+    for words in lines:
+        most = line_dedup.allowed_edits(len(words), 2)
+        assert most == 2 + (len(words) >= 216) + (len(words) >= 512)
+        for out, n in ((copies, most), (others, most + 1)):
+            at = set(pick.sample(range(len(words)), n))
+            out.append([w if i not in at else f"other{pick.randrange(10**9)}" for i, w in enumerate(words)])
+    docs = spark.createDataFrame([(k, "\n".join(map(" ".join, part))) for k, part in enumerate([lines, copies, others])],
+                                 "doc_id long, text string")
+    got = {r.doc_id: len(r._dropped or ()) for r in line_dedup.mark_lines(docs).collect()}
+    # A line that keeps a copy's changes and some of its own is near neither.
+    assert got == {0: 0, 1: len(lines), 2: 0}
+
+
 def test_texts_without_an_id_of_their_own_lose_only_their_own_lines(spark):
     a, b, c, d, e, f, g = (prose(40 + i, 12) for i in range(7))
     rows = [(1, a), (None, f"{a}\n{b}"), (None, f"{c}\n{d}"), (7, f"{e}\n{a}"), (7, f"{f}\n{g}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.text) for r in line_dedup.drop_similar_lines(docs).collect()}
     assert got == {(1, a), (None, b), (None, f"{c}\n{d}"), (7, e), (7, f"{f}\n{g}")}
+    # What a text has left must be long enough; texts that lose nothing stay however short.
+    left = {(r.doc_id, r.text) for r in line_dedup.drop_similar_lines(docs, min_words=13).collect()}
+    assert left == {(1, a), (None, f"{c}\n{d}"), (7, f"{f}\n{g}")}
 
 
 @pytest.mark.parametrize("busy", [64, 1])

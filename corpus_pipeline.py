@@ -21,8 +21,11 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document has in the same or almost the same words."""
-    return line_dedup.drop_similar_lines(docs)
+    """Drop lines that an earlier document has in the same or almost the same words.
+
+    A document that is too short without them goes, as it would have in the stage before.
+    """
+    return line_dedup.drop_similar_lines(docs, min_words=quality_rules.MIN_WORDS)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.columns import utc_date
 from shopflow.sources.store import TableStore
 
 #: 2**15 registers: a standard error of about 0.6%, in at most 16 KB a sketch.
@@ -25,7 +26,7 @@ def daily_users(actions: DataFrame) -> DataFrame:
     user = F.col("user_id")
     on = {"users": user, "mobile": F.when(F.col("channel") == "mobile", user),
           "web": F.when(F.col("channel") == "web", user)}
-    return actions.groupBy(F.to_date("action_at").alias("day")).agg(
+    return actions.groupBy(utc_date("action_at").alias("day")).agg(
         *(F.hll_sketch_agg(who, LOG_REGISTERS).alias(name) for name, who in on.items()))
 
 

@@ -374,3 +374,30 @@ def start_outcomes(actions: DataFrame) -> DataFrame:
                 F.when(ended, following["_kind"]).otherwise("open").alias("outcome"),
                 F.when(ended, following["action_at"]).alias("ended_at"))
     )
+
+
+def user_sessions(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each app user: actions with no more than ``gap_minutes`` between one and the next.
+
+    Each action_id counts once, and rows without a user are left out. Actions are first joined into
+    pieces within an hour, so a very busy user is sorted one hour at a time, and then their few pieces
+    an hour into sessions.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+
+    def numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
+        begins = F.coalesce(F.col("started_at") > F.lag("ended_at").over(order) + gap, F.lit(True))
+        return rows.withColumn("_begins", begins.cast("int")).withColumn("_no", F.sum("_begins").over(order))
+
+    def joined(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return numbered(rows, keys).groupBy(*keys, "_no").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+            F.sum("actions").alias("actions"), F.max("purchased").alias("purchased"))
+
+    single = actions.where(F.col("user_id").isNotNull()).dropDuplicates(["action_id"]).select(
+        "user_id", F.date_trunc("hour", "action_at").alias("_hour"), F.col("action_at").alias("started_at"),
+        F.col("action_at").alias("ended_at"), F.lit(1).cast("bigint").alias("actions"),
+        F.coalesce(action_is("action", "P"), F.lit(False)).alias("purchased"))
+    pieces = joined(single, ["user_id", "_hour"])
+    return joined(pieces.drop("_no"), ["user_id"]).select("user_id", "started_at", "ended_at", "actions", "purchased")

@@ -57,3 +57,26 @@ def last_two_gap(df: DataFrame, key: str, order_col: Column, date_col: Column) -
             F.max(F.when(F.col("_rn") == 2, F.col("_d"))),
         ).alias("days_elapsed")
     )
+
+
+def rows_below(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
+    """(value, below): for each distinct value, how many rows have a smaller one; nulls are smallest.
+
+    Values are cut into ranges at quantiles. Each range counts its own, and the rows of all lower
+    ranges are added, so no task sees all values.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.col(value).cast("double")
+    counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = sorted(set(counted.select(number.alias("_v")).approxQuantile("_v", [i / n for i in range(1, n)], 0.001))) \
+        if n > 1 else []
+    # Rounding to a double keeps the order of values, so equal ones share a range.
+    bucket = F.when(number.isNull(), -1).otherwise(F.size(F.filter(
+        F.array(*map(F.lit, cuts)).cast("array<double>"), lambda c: c <= number)))
+    before = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = counted.withColumn("_b", bucket).withColumn("_local", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    lower = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    offsets = local.groupBy("_b").agg(F.sum("_n").alias("_n")).select(
+        "_b", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), "_b").select(value, (F.col("_local") + F.col("_off")).alias("below"))

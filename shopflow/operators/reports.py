@@ -25,7 +25,7 @@ from shopflow.functions.columns import (
     years_between_boundaries,
 )
 from shopflow.operators.dimensions import latest_shoppers
-from shopflow.operators.ranking import last_two_gap, top_items_per_day, top_per
+from shopflow.operators.ranking import last_two_gap, rows_below, top_items_per_day, top_per
 
 
 def _month(c: str = "invoice_date") -> Column:
@@ -526,3 +526,23 @@ def product_demand_forecast(
         .select("product_id", (F.greatest("_units", F.lit(0)) / F.least(known, F.lit(history)))
                 .cast("double").alias("forecast_units"))
     )
+
+
+def customer_rfm_scores(invoices: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Recency, frequency and value of each customer up to a date, each scored from 1 to 5.
+
+    A score is 1 plus the whole part of 5 x the share of customers who are strictly worse, so equal
+    customers score alike. Revenue of only null totals is null, and worse than any number.
+    """
+    customers = invoices.where(F.col("customer_id").isNotNull() & (F.col("invoice_date") <= F.lit(as_of))).groupBy(
+        "customer_id").agg(
+        F.datediff(F.lit(as_of), F.max("invoice_date")).alias("days_since_last"),
+        F.count(F.lit(1)).alias("invoices"), F.sum("total").cast("decimal(28,2)").alias("revenue"),
+    ).withColumn("_recent", -F.col("days_since_last"))
+    n = customers.select(F.count(F.lit(1))).scalar()
+    scored = customers
+    for score, value in (("recency_score", "_recent"), ("frequency_score", "invoices"), ("value_score", "revenue")):
+        worse = rows_below(customers, value).withColumnRenamed(value, "_value")
+        scored = scored.join(worse, F.col(value).eqNullSafe(F.col("_value"))).withColumn(
+            score, (1 + F.floor(5 * F.col("below") / n)).cast("int")).drop("_value", "below")
+    return scored.drop("_recent")

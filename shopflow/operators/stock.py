@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -435,3 +435,32 @@ def latest_levels(log: DataFrame) -> DataFrame:
         .groupBy("product_id").agg(F.max(entry).alias("_e"))
         .select("product_id", "_e.on_hand", "_e.changed_at", "_e.entry_id")
     )
+
+
+def low_stock_spells(log: DataFrame, low_below: int = LOW_BELOW) -> DataFrame:
+    """When each product was low on stock: from its first low level to the next that is not.
+
+    The level at a time is that of the largest entry_id, and holds until the product's next one.
+    Levels are joined into runs within a day first, so a product that moves very often is sorted one
+    day at a time. ``ended_at`` is null for a product that is still low.
+    """
+    levels = (
+        log.where(F.col("product_id").isNotNull() & F.col("on_hand").isNotNull())
+        .groupBy("product_id", "changed_at").agg(F.max_by("on_hand", "entry_id").alias("lowest_on_hand"))
+        .select("product_id", F.date_trunc("day", "changed_at").alias("_day"), F.col("changed_at").alias("started_at"),
+                "lowest_on_hand", (F.col("lowest_on_hand") < low_below).alias("_low"))
+    )
+
+    def runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("started_at")
+        turns = F.coalesce(F.col("_low") != F.lag("_low").over(order), F.lit(True))
+        return (
+            rows.withColumn("_turns", turns.cast("int")).withColumn("_no", F.sum("_turns").over(order))
+            .groupBy(*keys, "_no", "_low")
+            .agg(F.min("started_at").alias("started_at"), F.min("lowest_on_hand").alias("lowest_on_hand"))
+        )
+
+    spells = runs(runs(levels, ["product_id", "_day"]).drop("_no"), ["product_id"])
+    ended = F.lead("started_at").over(Window.partitionBy("product_id").orderBy("started_at"))
+    return spells.withColumn("ended_at", ended).where("_low").select(
+        "product_id", "started_at", "ended_at", "lowest_on_hand")

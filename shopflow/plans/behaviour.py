@@ -90,3 +90,7 @@ def active_users_by_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store one summary per day, then count the users of 1, 7 and 30 days up to each day from them."""
     days = audience.daily_users(Tables(spark, base_dir).user_actions).where("day is not null")
     return audience.active_users_by_range(TableStore(spark).write(days, "active_users_daily"))
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.user_sessions(Tables(spark, base_dir).user_actions)

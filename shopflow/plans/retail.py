@@ -13,6 +13,8 @@ from shopflow.sources.store import TableStore
 
 BEST_CUSTOMER_DAY = _dt.date(2024, 12, 24)
 FORECAST_MONTH = _dt.date(2024, 12, 1)
+# Day up to which customers are scored.
+RFM_DAY = _dt.date(2024, 12, 31)
 
 
 def monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,3 +171,7 @@ def customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, base_dir: str, month=FORECAST_MONTH) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.product_demand_forecast(t.invoice_lines, t.invoices, month)
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str, as_of=RFM_DAY) -> DataFrame:
+    return reports.customer_rfm_scores(Tables(spark, base_dir).invoices, as_of)

@@ -181,3 +181,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     store.write(_moved(spark, base_dir, None), "stock")
     report = reports.monthly_report(invoices, lines, catalogue, t.shoppers, t.staff)
     return store.write(report.withColumn("revenue", F.col("revenue").cast("decimal(38,2)")), "monthly_report")
+
+
+def low_stock_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.low_stock_spells(Tables(spark, base_dir).stock_log)

@@ -7,6 +7,7 @@ from shopflow.plans.oracle import statements
 SQL = statements()
 
 JOBS = [
+    "user_sessions",
     "action_rates",
     "action_rates_fractional",
     "net_flow",

@@ -9,6 +9,7 @@ from shopflow.plans.oracle import statements
 SQL = statements()
 
 JOBS = [
+    "customer_rfm_scores",
     "monthly_revenue",
     "monthly_top_product",
     "monthly_top_customer",

@@ -14,6 +14,7 @@ from shopflow.sources.store import TableStore
 SQL = statements()
 
 JOBS = [
+    "low_stock_spells",
     "patch_invoice_totals",
     "recompute_invoice_totals",
     "invoice_total_audit",

@@ -1,8 +1,10 @@
 """Find and cut passages of test items in training texts.
 
 The words of a block of items go into one suffix automaton, which recognises every word sequence
-that occurs in an item. Tasks build it, match their texts, and go on to the next block. Streaming a document through it gives, at each word, the longest match that ends
-there. Where the match covers a whole window of an item, the window's words are hit.
+that occurs in an item. Streaming a document through it gives, at each word, the longest match that
+ends there. Where the match covers a whole window of an item, the window's words are hit.
+
+Each Python worker builds the automata once and keeps them for all its texts, up to `KEPT_BLOCKS`.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
 #: Items are matched in blocks of so many words, which bounds the size of one automaton.
 BLOCK_WORDS = 50_000
+#: A worker holds the automata of so many blocks at a time, about 40 MB each. With more blocks it matches
+#: each batch of texts in turns, and builds the automata again for each.
+KEPT_BLOCKS = 10
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 #: Lower-cases ASCII letters and blanks all other ASCII characters but digits.
@@ -144,9 +149,9 @@ def _cut(text: str, spans: list[int]) -> str:
 
 
 @lru_cache(maxsize=1)
-def _index(block: tuple[tuple[str, str], ...], window: int) -> PassageIndex:
-    """The index of a block, kept between the batches of a task while there is one block only."""
-    return PassageIndex(((name, item_words(text)) for name, text in block), window)
+def _indexes(blocks: tuple[tuple[tuple[str, str], ...], ...], window: int) -> list[PassageIndex]:
+    """One index a block. The last ones are kept between the batches and tasks of a worker."""
+    return [PassageIndex(((name, item_words(text)) for name, text in block), window) for block in blocks]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[int]:
@@ -161,8 +166,9 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
 
 
 def _matcher(items: DataFrame, window: int, with_text: bool):
-    """Finds the passages of all items in a text as it came, with one block's index at a time."""
-    blocks = list(_blocks(items)) or [()]
+    """Finds the passages of all items in a text as it came."""
+    blocks = tuple(_blocks(items)) or ((),)
+    turns = [blocks[i:i + KEPT_BLOCKS] for i in range(0, len(blocks), KEPT_BLOCKS)]
     schema = "n_words long, n_hit long, " + (
         "kept string" if with_text else "starts array<int>, ends array<int>, items array<string>")
 
@@ -171,14 +177,15 @@ def _matcher(items: DataFrame, window: int, with_text: bool):
         sizes = [0] * len(texts)
         found: list[list[tuple[int, int]]] = [[] for _ in sizes]
         names: list[set[str]] = [set() for _ in sizes]
-        for block in blocks:
-            index = _index(block, window)
+        for turn in turns:
+            indexes = _indexes(turn, window)
             for i, text in enumerate(texts):
                 words = item_words(text)
                 sizes[i] = len(words)
-                spans, hit = index.search(words)
-                found[i] += zip(spans[::2], spans[1::2])
-                names[i] |= hit
+                for index in indexes:
+                    spans, hit = index.search(words)
+                    found[i] += zip(spans[::2], spans[1::2])
+                    names[i] |= hit
         rows = []
         for text, size, own, hit in zip(texts, sizes, found, names):
             spans = _merged(own)

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -182,12 +183,24 @@ def test_cut_does_not_depend_on_blocks_of_items(spark, monkeypatch):
     docs = spark.createDataFrame(
         [(1, f"{a} {b} {c} {prose(24, 30)}"), (2, f"{prose(25, 40)} {' '.join(line)} end")],
         "doc_id long, text string")
-    for words in (10, 1000):
+    for words, kept in ((10, 2), (10, 10), (1000, 10)):
         monkeypatch.setattr(decontamination, "BLOCK_WORDS", words)
+        monkeypatch.setattr(decontamination, "KEPT_BLOCKS", kept)
         out = [tuple(r) for r in decontamination.cut_passages(docs, items).collect()]
         assert out == [(2, f"{prose(25, 40)}  end")]
 
 
+def test_indexes_are_built_once_for_all_batches(spark, monkeypatch):
+    built, build = [], decontamination.PassageIndex
+    monkeypatch.setattr(decontamination, "PassageIndex", lambda *a: built.append(1) or build(*a))
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    items = spark.createDataFrame([(i, prose(40 + i, 20)) for i in range(6)], "item_id long, text string")
+    match = decontamination._matcher(items, 10, False).func
+    for i in range(6):
+        assert match(pd.Series([prose(40 + i, 20), None])).n_hit.tolist() == [20, 0]
+    assert len(built) == 6
+
+
 def test_fingerprints_link_at_three_bits(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PIECE", 3)
     pick = random.Random(8)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.functions import sql_functions
-from shopflow.operators import reports
+from shopflow.operators import customers, reports
 from shopflow.sources.reader import Tables, read_table
 from shopflow.sources.store import TableStore
 
@@ -175,3 +175,11 @@ def product_demand_forecast(spark: SparkSession, base_dir: str, month=FORECAST_M
 
 def customer_rfm_scores(spark: SparkSession, base_dir: str, as_of=RFM_DAY) -> DataFrame:
     return reports.customer_rfm_scores(Tables(spark, base_dir).invoices, as_of)
+
+
+def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.resolve_customers(Tables(spark, base_dir).shoppers)
+
+
+def repurchase_probability(spark: SparkSession, base_dir: str, month=FORECAST_MONTH) -> DataFrame:
+    return customers.repurchase_probability(Tables(spark, base_dir).invoices, month)

@@ -199,7 +199,8 @@ class BatchRows:
                                T.StructField(ATTEMPT, T.StringType())])
         stored = self.spark.read.schema(tagged).parquet(self.path)
         newest = stored.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-        return stored.join(newest, [BATCH, ATTEMPT], "left_semi").select(*self.schema.fieldNames())
+        # One row for each batch. A shuffle on the batch would put all of its rows in one task.
+        return stored.join(F.broadcast(newest), [BATCH, ATTEMPT], "left_semi").select(*self.schema.fieldNames())
 
 
 def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame],

@@ -151,6 +151,21 @@ def test_replayed_batch_counts_once_and_unfinished_opening_is_rebuilt(spark, scr
         assert spark.read.parquet(saved_once(spark, path, lambda: spark.range(n))).count() == 7
 
 
+def test_rows_of_a_large_batch_are_read_by_many_tasks(spark, scratch):
+    rows = BatchRows(spark, f"{scratch}/rows-{uuid.uuid4().hex[:8]}", spark.range(1).schema)
+    for _ in range(2):
+        rows.append(spark.range(0, 4000, numPartitions=4), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Tables too large to be broadcast by their size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = rows.rows().groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in read) == 4000
+    assert max(r["count"] for r in read) < 4000
+
+
 def test_log_reads_a_snapshot_and_the_batches_since(spark, scratch, monkeypatch):
     monkeypatch.setattr(changelog, "FOLD_BATCHES", 3)
     path = f"{scratch}/log-{uuid.uuid4().hex[:8]}"

@@ -7,11 +7,10 @@ route rejected rows to a quarantine table with a reason.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.partitions import partitions_for
 from shopflow.operators.dimensions import latest_shoppers
 
 
@@ -36,39 +35,29 @@ def validate_lines(lines: DataFrame, invoices: DataFrame, products: DataFrame) -
     Checks in order: 'unknown_invoice', 'unknown_product' (null or not in the
     catalogue), 'bad_qty' (null, zero or negative), then 'duplicate': of k
     rows equal in every column that pass the other checks, k - 1 get it.
-    The first copy of each group is found with a grouped minimum over a row
-    id, which combines map-side, instead of a window holding the whole group.
+    Copies pass or fail the other checks together, so they are numbered first.
+    One shuffle by invoice serves the numbers and the join with the invoices.
     """
     cols = lines.columns
-    known_inv = invoices.select("invoice_id", F.lit(True).alias("_inv")).distinct()
+    known_inv = (
+        invoices.select("invoice_id").repartition(partitions_for(invoices), "invoice_id")
+        .distinct().withColumn("_inv", F.lit(True))
+    )
     known_prod = products.select("product_id", F.lit(True).alias("_prod")).distinct()
-    # The row id is taken straight from the scan, before any shuffle, so both
-    # uses of ``checked`` below see the same id on the same row.
-    checked = (
-        lines.withColumn("_id", F.monotonically_increasing_id())
+    copies = Window.partitionBy("invoice_id", *[c for c in cols if c != "invoice_id"]).orderBy("invoice_id")
+    reason = (
+        F.when(F.col("_inv").isNull(), F.lit("unknown_invoice"))
+        .when(F.col("_prod").isNull(), F.lit("unknown_product"))
+        .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad_qty"))
+        .when(F.col("_copy") > 1, F.lit("duplicate"))
+    )
+    return (
+        lines.repartition(partitions_for(lines), "invoice_id")
+        .withColumn("_copy", F.row_number().over(copies))
         .join(known_inv, "invoice_id", "left")
         .join(known_prod, "product_id", "left")
-        .withColumn(
-            "_reason",
-            F.when(F.col("_inv").isNull(), F.lit("unknown_invoice"))
-            .when(F.col("_prod").isNull(), F.lit("unknown_product"))
-            .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad_qty")),
-        )
-        .select(*cols, "_reason", "_id")
-    )
-    firsts = (
-        checked.where(F.col("_reason").isNull())
-        .groupBy(*cols)
-        .agg(F.min("_id").alias("_first"))
-    )
-    renamed = firsts.select(*[F.col(c).alias(f"_f_{c}") for c in cols], "_first")
-    cond = reduce(lambda a, b: a & b, [checked[c].eqNullSafe(renamed[f"_f_{c}"]) for c in cols])
-    joined = checked.join(renamed, cond, "left")
-    reason = F.coalesce(
-        F.col("_reason"),
-        F.when(F.col("_id") != F.col("_first"), F.lit("duplicate")),
+        .select(*cols, reason.alias("reason"))
     )
-    return joined.select(*cols, reason.alias("reason"))
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_for
+from shopflow.functions import partitions
+from shopflow.operators import quality
 from shopflow.plans import tables
 from shopflow.plans.oracle import statements
 from shopflow.sources.reader import SchemaMismatch, read_table
@@ -174,3 +177,15 @@ def test_a_change_writes_only_the_partitions_it_touches(spark, fresh_namespace):
     left = store.change_where("split", F.col("name") == "t3", lambda df: df.where("name <> 't3'"))
     assert left.count() == 40 and store.previous("split").count() == 50
     assert store.change_where("split", F.lit(False), rename).count() == 40
+
+
+def test_checking_lines_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    columns = ["id div 4 AS invoice_id", "int(id % 2) AS line_no", "'A' AS product_id", "1 AS qty"]
+    lines = spark.range(0, 4000, numPartitions=1).selectExpr(*columns)
+    invoices = spark.range(900).withColumnRenamed("id", "invoice_id")
+    checked = quality.validate_lines(lines, invoices, spark.createDataFrame([("A",)], "product_id string"))
+    rows = checked.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(r.task for r in rows).values()) < 600
+    # Each line comes twice.
+    assert Counter(r.reason for r in rows) == {None: 1800, "duplicate": 1800, "unknown_invoice": 400}

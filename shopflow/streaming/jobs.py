@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.columns import action_is, month_text, ratio
+from shopflow.functions.partitions import partitions_for
 from shopflow.operators import stock as stock_ops
 from shopflow.sources.reader import Tables
 from shopflow.sources.schemas import LINE_CHANGES, STOCK
@@ -199,9 +200,10 @@ def product_index(t: Tables) -> DataFrame:
     ``total`` is the invoice's value at list prices. Range partitions spread a product that very many
     invoices hold over several files.
     """
+    partitions = partitions_for(t.invoice_lines)
     held = (
         # One shuffle by invoice serves the sums, the join and the totals.
-        t.invoice_lines.select("invoice_id", "product_id", "qty").repartition("invoice_id")
+        t.invoice_lines.select("invoice_id", "product_id", "qty").repartition(partitions, "invoice_id")
         .groupBy("invoice_id", "product_id").agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("units"))
         .join(t.invoices.select("invoice_id"), "invoice_id", "left_semi")
         .join(t.products.select("product_id", "price"), "product_id", "left")
@@ -212,7 +214,7 @@ def product_index(t: Tables) -> DataFrame:
         held.withColumn("total", F.sum(value).over(Window.partitionBy("invoice_id")).cast("decimal(38,2)"))
         .where(F.col("product_id").isNotNull())
         .select(_index_block().alias("block"), "product_id", "invoice_id", "units", "total")
-        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     )
 
 
@@ -263,7 +265,8 @@ def start_invoice_totals_on_price_change(
             batch.join(t.products.select("product_id", "price"), "product_id").join(before, "product_id", "left")
             .select("product_id", (F.col("new_price") - F.coalesce("old_price", "price", F.lit(0))).alias("rise"))
         )
-        risen = holders(index, moved).groupBy("invoice_id").agg(
+        held = holders(index, moved)
+        risen = held.repartition(partitions_for(held), "invoice_id").groupBy("invoice_id").agg(
             F.sum(F.col("units") * F.col("rise")).alias("rise"), F.first("total").alias("opening"))
         totals = risen.join(log.current(before=batch_id), "invoice_id", "left").select(
             "invoice_id", (F.coalesce("total", "opening") + F.col("rise")).cast("decimal(38,2)").alias("total"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_for
+from shopflow.functions import partitions
 from shopflow.plans import streams
 from shopflow.plans.oracle import statements
 from shopflow.sources.reader import Tables, read_table
@@ -219,6 +220,13 @@ def test_index_gives_the_invoices_of_a_product_alone(spark, scratch):
     assert f"GreaterThanOrEqual(product_id,{product})" in plan and "PartitionFilters: [isnotnull(block" in plan
 
 
+def test_index_of_products_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    t = Tables(spark, data_dir("odd"))
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", t.invoice_lines.count() // 40)
+    per_task = jobs.product_index(t).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert max(r["count"] for r in per_task) < sum(r["count"] for r in per_task) / 10
+
+
 @pytest.mark.parametrize("max_delay", ["4000 days", "300 days"])
 def test_lines_out_of_order_give_the_alerts_of_their_order(spark, scratch, max_delay):
     folder = data_dir("odd")
